@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the expected results."""
+
+BY_QUERY: dict[str, str] = {}
