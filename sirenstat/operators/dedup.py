@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, key: str, order: Sequence[Column], largest: bool) -> DataFrame:
+def _pick(df: DataFrame, key: str, order: Sequence[Column | str], largest: bool) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is largest (or
     smallest). Struct comparison orders NULL below any value."""
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
     others = [c for c in df.columns if c != key]
     packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                       *[F.col(c) for c in others])
@@ -21,18 +22,18 @@ def _pick(df: DataFrame, key: str, order: Sequence[Column], largest: bool) -> Da
     return df.groupBy(key).agg(agg.alias("__best")).select(key, *[F.col(f"__best.{c}").alias(c) for c in others])
 
 
-def latest_version(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def latest_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order`` tuple."""
     return _pick(df, key, order, largest=True).select(*df.columns)
 
 
-def first_version(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def first_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Keep, per ``key``, the row with the smallest ``order`` tuple."""
     return _pick(df, key, order, largest=False).select(*df.columns)
 
 
 def upsert_latest(curated: DataFrame | None, delivery: DataFrame, key: str,
-                  order: Sequence[Column]) -> DataFrame:
+                  order: Sequence[Column | str]) -> DataFrame:
     """Merge ``delivery`` into ``curated`` by ``key`` (update or insert),
     keeping the latest version. Merging is associative and idempotent:
     merging deliveries one by one, all at once, or the same one twice gives

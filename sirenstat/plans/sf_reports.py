@@ -20,7 +20,7 @@ from sirenstat.sources.tables import read_raw
 LATE_LOAD_S = 30 * 86400
 
 # Latest version of a call record: newest load, then the latest close text.
-LATEST_ORDER = (F.col("data_loaded_at"), F.col("close_dttm"))
+LATEST_ORDER = ("data_loaded_at", "close_dttm")
 
 
 def sf_battalion_response_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,26 @@
+"""Every report with a stated result agrees with its DuckDB SQL at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from sirenstat.plans import approx, borough, cross_city, quality, sf_reports, traffic, zips  # noqa
+from sirenstat.plans.reference_sql import BY_QUERY
+from tests.compare import assert_same_bag, duckdb_rows
+
+MODULES = (borough, traffic, zips, cross_city, quality, sf_reports)
+
+
+def _report(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_matches_reference_sql(spark, sf001, name):
+    df = _report(name)(spark, sf001)
+    actual = df.collect()
+    expected = duckdb_rows(sf001, BY_QUERY[name])
+    assert_same_bag(actual, expected, df.columns)
