@@ -567,3 +567,72 @@ BY_QUERY: dict[str, str] = {
     "sf_multi_exposure_incidents": SF_MULTI_EXPOSURE_INCIDENTS_SQL,
     "sf_calls_latest_upsert": SF_CALLS_LATEST_SQL,
 }
+
+# ------------------------------------------------------------------ streaming (final state)
+STREAM_BOROUGH_YEAR_SQL = f"""WITH {NY_TIMES_CTE}
+SELECT borough_desc, year, count(*) AS incidents, count(response_s) AS responses,
+  avg(response_s) AS mean_response_s FROM ny_t WHERE alarm_ts IS NOT NULL GROUP BY borough_desc, year"""
+
+STREAM_BOROUGH_RUNNING_STATS_SQL = f"""WITH {NY_TIMES_CTE}
+SELECT regexp_replace(borough_desc, '^[0-9]+ - ', '') AS borough, count(*) AS incidents,
+  avg(response_s) AS mean_response_s, min(response_s) AS min_response_s, max(response_s) AS max_response_s,
+  max(alarm_ts) AS last_alarm_ts
+FROM ny_t WHERE borough_desc IN ({BOROUGHS}) AND response_s IS NOT NULL GROUP BY borough_desc"""
+
+STREAM_SF_ZIP_HOURLY_SQL = f"""WITH {SF_TIMES_CTE}
+SELECT zipcode AS zip_code, date_trunc('hour', alarm_ts) AS window_start,
+  date_trunc('hour', alarm_ts) + INTERVAL 1 HOUR AS window_end, count(*) AS incidents,
+  count(response_s) AS responses, avg(response_s) AS mean_response_s
+FROM sf_t WHERE alarm_ts IS NOT NULL GROUP BY ALL"""
+
+STREAM_SF_FIRST_DELIVERY_SQL = """SELECT id, incident_number, alarm_dttm, arrival_dttm, close_dttm, zipcode, data_loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY data_loaded_at) AS rk FROM sf_fire_calls) WHERE rk = 1"""
+
+STREAM_TRAFFIC_HOURLY_SQL = """WITH t AS (SELECT DISTINCT request_id, segment_id, direction, yr, m, d, hh, mm, vol
+  FROM ny_traffic_counts)
+SELECT segment_id, direction, make_timestamp(yr, m, d, hh, 0, 0) AS hour_start, CAST(sum(vol) AS BIGINT) AS volume,
+  count(*) AS intervals FROM t WHERE vol IS NOT NULL GROUP BY segment_id, direction, yr, m, d, hh"""
+
+STREAM_SF_LATE_LOAD_ALERTS_SQL = f"""WITH {SF_LOAD_LAG_CTE}
+SELECT id, alarm_dttm, data_loaded_at, lag_s FROM lag WHERE lag_s > 2592000"""
+
+STREAM_CRITICAL_ALARM_FEED_SQL = f"""WITH {NY_TIMES_CTE}
+SELECT im_incident_key, highest_level_desc, alarm_ts, borough_desc, zip_code, response_s
+FROM ny_t WHERE highest_level_desc IN ({CRITICAL})"""
+
+STREAM_RESPONSE_BREACHES_SQL = f"""WITH {NY_TIMES_CTE}
+SELECT regexp_replace(borough_desc, '^[0-9]+ - ', '') AS borough, CAST(alarm_ts AS DATE) AS day,
+  count(*) AS incidents, count(*) FILTER (WHERE response_s > 600) AS breaches,
+  count(*) FILTER (WHERE response_s > 600) / count(*) AS breach_share
+FROM ny_t WHERE borough_desc IN ({BOROUGHS}) AND response_s IS NOT NULL GROUP BY ALL"""
+
+STREAM_ZIP_INCIDENT_BURSTS_SQL = f"""WITH a AS (
+  SELECT zipcode AS zip_code, {_parse('alarm_dttm', 'sf')} AS ts FROM sf_fire_calls),
+b AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR date_diff('second', lag(ts) OVER w, ts) >= 1800
+  THEN 1 ELSE 0 END AS st FROM a WHERE zip_code IS NOT NULL AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY zip_code ORDER BY ts)),
+c AS (SELECT *, sum(st) OVER (PARTITION BY zip_code ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+SELECT zip_code, min(ts) AS burst_start, max(ts) + INTERVAL 1800 SECOND AS burst_end, count(*) AS incidents
+FROM c GROUP BY zip_code, sid HAVING count(*) >= 3"""
+
+STREAM_VALIDATED_INGEST_SQL = f"""WITH {NY_TIMES_CTE} {NY_TYPED_SELECT} FROM ny_t WHERE {NY_VALID_ROWS_WHERE}"""
+
+STREAM_ZIP_DAILY_PERCENTILES_SQL = f"""WITH {NY_TIMES_CTE}
+SELECT zip_code, CAST(alarm_ts AS DATE) AS day, count(*) AS n,
+  CAST(quantile_disc(response_s, 0.5) AS BIGINT) AS p50_s, CAST(quantile_disc(response_s, 0.9) AS BIGINT) AS p90_s
+FROM ny_t WHERE zip_code IS NOT NULL AND response_s IS NOT NULL GROUP BY ALL"""
+
+BY_QUERY.update({
+    "ny_borough_year_stream_restart": STREAM_BOROUGH_YEAR_SQL,
+    "stream_ny_borough_running_stats": STREAM_BOROUGH_RUNNING_STATS_SQL,
+    "stream_sf_zip_hourly_counts": STREAM_SF_ZIP_HOURLY_SQL,
+    "stream_sf_first_delivery": STREAM_SF_FIRST_DELIVERY_SQL,
+    "stream_traffic_hourly_volume": STREAM_TRAFFIC_HOURLY_SQL,
+    "stream_sf_late_load_alerts": STREAM_SF_LATE_LOAD_ALERTS_SQL,
+    "stream_ny_critical_alarm_feed": STREAM_CRITICAL_ALARM_FEED_SQL,
+    "stream_ny_response_breaches": STREAM_RESPONSE_BREACHES_SQL,
+    "stream_sf_zip_incident_bursts": STREAM_ZIP_INCIDENT_BURSTS_SQL,
+    "stream_ny_validated_ingest": STREAM_VALIDATED_INGEST_SQL,
+    "stream_ny_zip_daily_percentiles": STREAM_ZIP_DAILY_PERCENTILES_SQL,
+    "sf_calls_stream_upsert": SF_CALLS_LATEST_SQL,
+})

@@ -6,9 +6,10 @@ import pytest
 
 from sirenstat.plans import approx, borough, cross_city, quality, sf_reports, traffic, zips  # noqa
 from sirenstat.plans.reference_sql import BY_QUERY
+from sirenstat.streaming import jobs
 from tests.compare import assert_same_bag, duckdb_rows
 
-MODULES = (borough, traffic, zips, cross_city, quality, sf_reports)
+MODULES = (borough, traffic, zips, cross_city, quality, sf_reports, jobs)
 
 
 def _report(name):
