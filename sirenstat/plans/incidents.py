@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,25 @@ from sirenstat.sources.tables import read_raw
 
 def with_times(df: DataFrame, profile: SourceProfile) -> DataFrame:
     """Add alarm/arrival/close timestamps, whole-second response, handling
-    and total durations (negative values kept) and the alarm year."""
+    and total durations (negative values kept) and the alarm year.
+
+    The parsed frame is observed under a unique name with counts of rows
+    and of parsed alarm times, so a job can report how much of its input
+    had an unusable alarm time. Spark never pushes a
+    filter below an observation, so each time text is parsed exactly once
+    per row rather than once for every later filter term that uses it.
+    """
     p = profile.time_pattern
     df = df.withColumns({
         "alarm_ts": parse_wallclock(profile.alarm, p),
         "arrival_ts": parse_wallclock(profile.arrival, p),
         "close_ts": parse_wallclock(profile.close, p),
     })
+    df = df.observe(
+        f"parsed_times_{uuid.uuid4().hex}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count("alarm_ts").alias("alarm_parsed"),
+    )
     return df.withColumns({
         "response_s": seconds_between("alarm_ts", "arrival_ts"),
         "handling_s": seconds_between("arrival_ts", "close_ts"),
