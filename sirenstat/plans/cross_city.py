@@ -59,15 +59,18 @@ def marker_layer(table: DataFrame, size_max: float = 50.0) -> DataFrame:
 
 
 def map_marker_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Map markers for the cross-city ZIP table."""
-    return marker_layer(cross_city_zip_table(spark, root))
+    """Map markers for the cross-city ZIP table. The table (one row per ZIP,
+    so small whatever the incident volume) is checkpointed first, so its
+    table-wide extremes and the markers read it once instead of
+    recomputing both cities' trims."""
+    return marker_layer(cross_city_zip_table(spark, root).checkpoint(eager=True))
 
 
 def cross_city_yearly_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per city and alarm year: incidents, mean, deviation and exact median
     response under each city's own cleaning policy."""
     ny = ny_clean(ny_raw(spark, root)).select(F.lit("New York").alias("city"), "year", "response_s")
-    sf = sf_trimmed(sf_raw(spark, root)).select(F.lit("San Francisco").alias("city"), "year", "response_s")
+    sf = sf_trimmed(sf_raw(spark, root), materialize=True).select(F.lit("San Francisco").alias("city"), "year", "response_s")
     return ny.unionByName(sf).groupBy("city", "year").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.avg("response_s").alias("mean_response_s"),

@@ -77,7 +77,11 @@ NY_TYPED_COLUMNS = [
 
 def ny_typed(raw: DataFrame) -> DataFrame:
     """One canonical row per raw New York row, bad rows included."""
-    df = with_times(raw, NEW_YORK)
+    return ny_typed_from_times(with_times(raw, NEW_YORK))
+
+
+def ny_typed_from_times(df: DataFrame) -> DataFrame:
+    """Canonical New York columns from raw rows that already carry times."""
     return df.select(
         F.col("im_incident_key").alias("incident_id"),
         F.col("incident_type_desc").alias("incident_type"),
@@ -141,6 +145,18 @@ def sf_positive(raw: DataFrame) -> DataFrame:
     return require_positive(df, ["response_s", "handling_s"])
 
 
-def sf_trimmed(raw: DataFrame, k: float = profiles.TUKEY_K) -> DataFrame:
-    """``sf_positive`` rows after the sequential response-then-handling trim."""
-    return sequential_iqr_filter(sf_positive(raw), ["response_s", "handling_s"], k)
+SF_TRIM_COLUMNS = ["zipcode", "year", "response_s", "handling_s", "longitude", "latitude"]
+
+
+def sf_trimmed(raw: DataFrame, k: float = profiles.TUKEY_K, materialize: bool = False) -> DataFrame:
+    """``sf_positive`` rows after the sequential response-then-handling trim.
+
+    The two trims read their input three times (two quartile passes and
+    the final filter). With ``materialize`` the narrow positive rows
+    (``SF_TRIM_COLUMNS``) are first checkpointed to the shared folder, so
+    the raw calls are scanned and parsed once and the later passes read a
+    compact, lineage-free copy."""
+    positive = sf_positive(raw)
+    if materialize:
+        positive = positive.select(*SF_TRIM_COLUMNS).checkpoint(eager=True)
+    return sequential_iqr_filter(positive, ["response_s", "handling_s"], k)

@@ -7,34 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
-from sirenstat.functions import classify_alarm, normalize_zip, parse_wallclock, zoned_seconds_between
+from sirenstat.functions import classify_alarm, normalize_zip, zoned_seconds_between
 from sirenstat.operators.dedup import duplicate_key_report
 from sirenstat.operators.profiling import column_profile
-from sirenstat.plans.incidents import ny_raw, ny_typed, sf_raw, sf_typed, with_times
+from sirenstat.plans.incidents import ny_raw, ny_typed, ny_typed_from_times, sf_raw, sf_typed, with_times
 from sirenstat.plans.reports import publish_parquet
 from sirenstat.profiles import NEW_YORK
 from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
 
-NY_TIME_COLUMNS = ("incident_date_time", "arrival_date_time", "last_unit_cleared_date_time")
-
-
-def _parses(c: str) -> Column:
-    return parse_wallclock(c, profiles.NY_TIME_PATTERN).isNotNull()
-
-
-def ny_validation_failures(raw: DataFrame) -> Column:
-    """Array of (rule, raw_value) structs for the rules a raw New York row
-    fails: missing_key, bad_alarm_time, bad_arrival_time, bad_close_time,
-    unknown_borough, unknown_alarm_level."""
+def ny_validation_failures() -> Column:
+    """Array of (rule, raw_value) structs for the rules a New York row fails:
+    missing_key, bad_alarm_time, bad_arrival_time, bad_close_time,
+    unknown_borough, unknown_alarm_level. Expects the parsed time columns
+    of ``with_times``."""
     def rule(name: str, failed: Column, value: Column) -> Column:
         return F.struct(F.lit(name).alias("rule"), failed.alias("failed"), value.alias("raw_value"))
 
     arrival, close = F.col("arrival_date_time"), F.col("last_unit_cleared_date_time")
     rules = F.array(
         rule("missing_key", F.col("im_incident_key").isNull(), F.lit(None).cast("string")),
-        rule("bad_alarm_time", ~_parses("incident_date_time"), F.col("incident_date_time")),
-        rule("bad_arrival_time", arrival.isNotNull() & ~_parses("arrival_date_time"), arrival),
-        rule("bad_close_time", close.isNotNull() & ~_parses("last_unit_cleared_date_time"), close),
+        rule("bad_alarm_time", F.col("alarm_ts").isNull(), F.col("incident_date_time")),
+        rule("bad_arrival_time", arrival.isNotNull() & F.col("arrival_ts").isNull(), arrival),
+        rule("bad_close_time", close.isNotNull() & F.col("close_ts").isNull(), close),
         rule("unknown_borough",
              ~F.coalesce(F.col("borough_desc").isin(*profiles.NY_BOROUGH_LABELS), F.lit(False)),
              F.col("borough_desc")),
@@ -47,9 +41,10 @@ def ny_validation_failures(raw: DataFrame) -> Column:
 
 
 def split_validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows passing every rule, one quarantine row per failed rule)."""
-    checked = raw.withColumn("__failures", ny_validation_failures(raw))
-    good = ny_typed(checked.filter(F.size("__failures") == 0).drop("__failures"))
+    """(typed rows passing every rule, one quarantine row per failed rule).
+    Times are parsed once and shared by the rules and the typed columns."""
+    checked = with_times(raw, NEW_YORK).withColumn("__failures", ny_validation_failures())
+    good = ny_typed_from_times(checked.filter(F.size("__failures") == 0))
     bad = checked.filter(F.size("__failures") > 0).select("im_incident_key", F.inline("__failures"))
     return good, bad
 
@@ -100,10 +95,12 @@ def ny_data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def ny_timestamp_parse_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per time column: missing, parsed and failed values, and the number of
     distinct failing texts."""
-    raw = ny_raw(spark, root)
-    long = raw.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"), _parses(c).alias("ok"))
-        for c in NY_TIME_COLUMNS
+    df = with_times(ny_raw(spark, root), NEW_YORK)
+    parsed = {"incident_date_time": "alarm_ts", "arrival_date_time": "arrival_ts",
+              "last_unit_cleared_date_time": "close_ts"}
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"), F.col(ts).isNotNull().alias("ok"))
+        for c, ts in parsed.items()
     ])))
     failed = F.col("text").isNotNull() & ~F.col("ok")
     return long.groupBy("column_name").agg(

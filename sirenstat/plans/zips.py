@@ -105,7 +105,7 @@ def ny_zip_response_untrimmed(spark: SparkSession, root: str) -> DataFrame:
 
 def sf_zip_stats(spark: SparkSession, root: str, min_incidents: int = profiles.MIN_ZIP_INCIDENTS,
                  with_coordinates: bool = False) -> DataFrame:
-    trimmed = sf_trimmed(sf_raw(spark, root)).withColumnRenamed("zipcode", "zip_code")
+    trimmed = sf_trimmed(sf_raw(spark, root), materialize=True).withColumnRenamed("zipcode", "zip_code")
     extra = area_centroid() if with_coordinates else ()
     stats = trimmed_zip_stats(trimmed, min_incidents, extra=extra)
     return full_coverage_join(stats, sf_station_side(spark, root), "zip_code")
@@ -232,7 +232,7 @@ def sf_station_counts_by_zip(spark: SparkSession, root: str) -> DataFrame:
 
 def sf_zip_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean incident position per ZIP over the trimmed San Francisco rows."""
-    trimmed = sf_trimmed(sf_raw(spark, root)).filter(F.col("zipcode").isNotNull())
+    trimmed = sf_trimmed(sf_raw(spark, root), materialize=True).filter(F.col("zipcode").isNotNull())
     located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
     return trimmed.groupBy(F.col("zipcode").alias("zip_code")).agg(
         *area_centroid(), F.count_if(located).alias("located")
