@@ -47,20 +47,53 @@ def response_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def response_time_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a regularised linear model of response time on one-hot borough x
-    hour cells, ZIP, alarm group, weekday and month over 2013-2021; save it;
-    score every 2022-2023 row of the clean population."""
-    feats = response_features(ny_clean(ny_raw(spark, root)))
-    cats = ["borough_hour", "zip", "alarm_group", "weekday", "month"]
-    pipeline = Pipeline(stages=[
-        *_categorical(cats),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"),
+VALID_FIRST_YEAR = 2020
+
+# Candidate feature sets, from coarse to fine, and L2 strengths tried.
+RESPONSE_FEATURE_SETS = (
+    ("borough",),
+    ("borough", "alarm_group"),
+    ("borough_hour",),
+    ("borough_hour", "alarm_group", "weekday", "month"),
+    ("borough_hour", "zip", "alarm_group", "weekday", "month"),
+)
+RESPONSE_REG_PARAMS = (0.01, 1.0, 10.0)
+
+
+def _linear_pipeline(features, reg: float) -> Pipeline:
+    feats = list(features)
+    return Pipeline(stages=[
+        *_categorical(feats),
+        VectorAssembler(inputCols=[f"{c}_vec" for c in feats], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="actual_s", predictionCol="predicted_s",
-                         regParam=0.1, elasticNetParam=0.0, maxIter=50),
+                         regParam=reg, elasticNetParam=0.0, maxIter=50),
     ])
-    train = feats.filter(F.col("year") <= TRAIN_LAST_YEAR)
-    model = pipeline.fit(train)
+
+
+def _rmse(scored: DataFrame, label: str, prediction: str) -> float:
+    return scored.select(F.sqrt(F.avg((F.col(label) - F.col(prediction)) ** 2))).first()[0]
+
+
+def response_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predict response time from borough, ZIP, alarm group, alarm hour,
+    weekday and month.
+
+    Model selection is by time: every candidate (feature set x L2 strength)
+    is fitted on 2013-2019 and scored on 2020-2021; the best one is refitted
+    on 2013-2021, saved, and scores every 2022-2023 row of the clean
+    population."""
+    feats = response_features(ny_clean(ny_raw(spark, root)))
+    train = feats.filter(F.col("year") <= TRAIN_LAST_YEAR).checkpoint(eager=True)
+    fit_part = train.filter(F.col("year") < VALID_FIRST_YEAR)
+    valid_part = train.filter(F.col("year") >= VALID_FIRST_YEAR)
+    best = None
+    for features in RESPONSE_FEATURE_SETS:
+        for reg in RESPONSE_REG_PARAMS:
+            model = _linear_pipeline(features, reg).fit(fit_part)
+            err = _rmse(model.transform(valid_part), "actual_s", "predicted_s")
+            if best is None or err < best[0]:
+                best = (err, features, reg)
+    model = _linear_pipeline(best[1], best[2]).fit(train)
     model.write().overwrite().save(output_path(spark, "models", "response_time"))
     test = feats.filter(F.col("year") > TRAIN_LAST_YEAR)
     return model.transform(test).select(
@@ -68,9 +101,33 @@ def response_time_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+CLASSIFIER_REG_PARAMS = (0.001, 0.01, 0.1, 1.0)
+
+
+def _logistic_pipeline(features, reg: float) -> Pipeline:
+    feats = list(features)
+    return Pipeline(stages=[
+        *_categorical(feats),
+        VectorAssembler(inputCols=[f"{c}_vec" for c in feats], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="critical", regParam=reg, maxIter=50),
+    ])
+
+
+def _log_loss(scored: DataFrame) -> float:
+    from pyspark.ml.functions import vector_to_array
+
+    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
+    y = F.col("critical")
+    return scored.select(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
+
+
 def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic model of escalation to a critical alarm from incident type,
-    borough, ZIP and alarm hour; trained on 2013-2021, scored on 2022-2023."""
+    """Probability that an incident escalates to a critical alarm, from
+    incident type, borough, ZIP and alarm hour (all known at alarm time).
+
+    The L2 strength is chosen by log loss on 2020-2021 after fitting on
+    2013-2019; the chosen model is refitted on 2013-2021, saved, and scores
+    the 2022-2023 incidents."""
     raw = ny_raw(spark, root)
     alarm = parse_wallclock("incident_date_time", NY_TIME_PATTERN)
     df = raw.select(
@@ -83,12 +140,12 @@ def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
         F.hour(alarm).cast("string").alias("hour"),
     ).filter(F.col("year").isNotNull())
     cats = ["incident_type", "borough", "zip", "hour"]
-    pipeline = Pipeline(stages=[
-        *_categorical(cats),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="critical", regParam=0.01, maxIter=50),
-    ])
-    model = pipeline.fit(df.filter(F.col("year") <= TRAIN_LAST_YEAR))
+    train = df.filter(F.col("year") <= TRAIN_LAST_YEAR).checkpoint(eager=True)
+    fit_part = train.filter(F.col("year") < VALID_FIRST_YEAR)
+    valid_part = train.filter(F.col("year") >= VALID_FIRST_YEAR)
+    best = min(((_log_loss(_logistic_pipeline(cats, reg).fit(fit_part).transform(valid_part)), reg)
+                for reg in CLASSIFIER_REG_PARAMS))
+    model = _logistic_pipeline(cats, best[1]).fit(train)
     model.write().overwrite().save(output_path(spark, "models", "critical_alarm"))
     scored = model.transform(df.filter(F.col("year") > TRAIN_LAST_YEAR))
     from pyspark.ml.functions import vector_to_array
