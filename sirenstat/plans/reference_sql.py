@@ -504,10 +504,19 @@ SF_MULTI_EXPOSURE_INCIDENTS_SQL = """SELECT incident_number, count(DISTINCT expo
   list_sort(list_distinct(list(id))) AS record_ids, count(*) AS rows
 FROM sf_fire_calls GROUP BY incident_number HAVING count(DISTINCT exposure_number) > 1"""
 
-SF_CALLS_LATEST_SQL = """SELECT * EXCLUDE (rk) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY data_loaded_at DESC, close_dttm DESC NULLS LAST) AS rk
+_SF_OTHER_COLUMNS = ["incident_number", "exposure_number", "call_number", "address", "incident_date",
+                     "alarm_dttm", "arrival_dttm", "city", "zipcode", "battalion", "station_area",
+                     "suppression_units", "primary_situation", "neighborhood_district", "longitude", "latitude"]
+
+# Latest version per id; rows tied on load time and close text are broken by
+# the remaining columns in table order (NULL lowest), so the choice is
+# deterministic.
+SF_CALLS_LATEST_SQL = f"""SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY data_loaded_at DESC, close_dttm DESC NULLS LAST,
+    {', '.join(c + ' DESC NULLS LAST' for c in _SF_OTHER_COLUMNS)}) AS rk
   FROM sf_fire_calls) WHERE rk = 1"""
 
+
 BY_QUERY: dict[str, str] = {
     "ny_borough_response_report": BOROUGH_RESPONSE_REPORT_SQL,
     "ny_yearly_alarm_trend": YEARLY_ALARM_TREND_SQL,
@@ -586,7 +595,9 @@ SELECT zipcode AS zip_code, date_trunc('hour', alarm_ts) AS window_start,
 FROM sf_t WHERE alarm_ts IS NOT NULL GROUP BY ALL"""
 
 STREAM_SF_FIRST_DELIVERY_SQL = """SELECT id, incident_number, alarm_dttm, arrival_dttm, close_dttm, zipcode, data_loaded_at
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY data_loaded_at) AS rk FROM sf_fire_calls) WHERE rk = 1"""
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY data_loaded_at, incident_number NULLS FIRST,
+  alarm_dttm NULLS FIRST, arrival_dttm NULLS FIRST, close_dttm NULLS FIRST, zipcode NULLS FIRST) AS rk
+  FROM sf_fire_calls) WHERE rk = 1"""
 
 STREAM_TRAFFIC_HOURLY_SQL = """WITH t AS (SELECT DISTINCT request_id, segment_id, direction, yr, m, d, hh, mm, vol
   FROM ny_traffic_counts)

@@ -25,3 +25,13 @@ def test_matches_reference_sql(spark, sf001, name):
     actual = df.collect()
     expected = duckdb_rows(sf001, BY_QUERY[name])
     assert_same_bag(actual, expected, df.columns)
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The same on a copy of the tables with extra NULLs, repeated rows and
+    repeated keys."""
+    df = _report(name)(spark, odd)
+    actual = df.collect()
+    expected = duckdb_rows(odd, BY_QUERY[name])
+    assert_same_bag(actual, expected, df.columns)
