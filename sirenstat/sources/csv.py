@@ -26,23 +26,34 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Read-side stand-in for a quoted empty field, so that "" (empty text) and an
+# empty field (NULL) stay distinct; it is mapped back to "" after reading.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headered CSV folder.
 
     Without a schema, types are inferred. With one, every column is read as
     text and cast by *name* (a CSV schema otherwise binds by position), so
-    the file may hold extra columns or a different order.
+    the file may hold extra columns or a different order. An empty field is
+    NULL, a quoted empty field is empty text.
     """
     reader = (
         spark.read.option("header", True)
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
-    return raw.select(
-        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if f.dataType != T.StringType()
-          else F.col(f"`{f.name}`").alias(f.name) for f in schema.fields]
-    )
+
+    def column(f: T.StructField):
+        c = F.col(f"`{f.name}`")
+        if f.dataType == T.StringType():
+            return F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+        return c.try_cast(f.dataType).alias(f.name)
+
+    return raw.select(*[column(f) for f in schema.fields])
