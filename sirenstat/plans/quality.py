@@ -15,37 +15,45 @@ from sirenstat.plans.reports import publish_parquet
 from sirenstat.profiles import NEW_YORK
 from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
 
-def ny_validation_failures() -> Column:
-    """Array of (rule, raw_value) structs for the rules a New York row fails:
+def ny_validation_rules() -> list[tuple[str, Column, Column]]:
+    """(rule, failed, offending raw text) for each New York validation rule:
     missing_key, bad_alarm_time, bad_arrival_time, bad_close_time,
-    unknown_borough, unknown_alarm_level. Expects the parsed time columns
-    of ``with_times``."""
-    def rule(name: str, failed: Column, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("rule"), failed.alias("failed"), value.alias("raw_value"))
-
+    unknown_borough, unknown_alarm_level. Expects the parsed time columns of
+    ``with_times``."""
     arrival, close = F.col("arrival_date_time"), F.col("last_unit_cleared_date_time")
-    rules = F.array(
-        rule("missing_key", F.col("im_incident_key").isNull(), F.lit(None).cast("string")),
-        rule("bad_alarm_time", F.col("alarm_ts").isNull(), F.col("incident_date_time")),
-        rule("bad_arrival_time", arrival.isNotNull() & F.col("arrival_ts").isNull(), arrival),
-        rule("bad_close_time", close.isNotNull() & F.col("close_ts").isNull(), close),
-        rule("unknown_borough",
-             ~F.coalesce(F.col("borough_desc").isin(*profiles.NY_BOROUGH_LABELS), F.lit(False)),
-             F.col("borough_desc")),
-        rule("unknown_alarm_level",
-             ~F.coalesce(F.col("highest_level_desc").isin(*profiles.RECOGNISED_ALARM_LABELS), F.lit(False)),
-             F.col("highest_level_desc")),
-    )
-    return F.transform(F.filter(rules, lambda r: r["failed"]),
-                       lambda r: F.struct(r["rule"].alias("rule"), r["raw_value"].alias("raw_value")))
+    return [
+        ("missing_key", F.col("im_incident_key").isNull(), F.lit(None).cast("string")),
+        ("bad_alarm_time", F.col("alarm_ts").isNull(), F.col("incident_date_time")),
+        ("bad_arrival_time", arrival.isNotNull() & F.col("arrival_ts").isNull(), arrival),
+        ("bad_close_time", close.isNotNull() & F.col("close_ts").isNull(), close),
+        ("unknown_borough",
+         ~F.coalesce(F.col("borough_desc").isin(*profiles.NY_BOROUGH_LABELS), F.lit(False)),
+         F.col("borough_desc")),
+        ("unknown_alarm_level",
+         ~F.coalesce(F.col("highest_level_desc").isin(*profiles.RECOGNISED_ALARM_LABELS), F.lit(False)),
+         F.col("highest_level_desc")),
+    ]
 
 
 def split_validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows passing every rule, one quarantine row per failed rule).
-    Times are parsed once and shared by the rules and the typed columns."""
-    checked = with_times(raw, NEW_YORK).withColumn("__failures", ny_validation_failures())
-    good = ny_typed_from_times(checked.filter(F.size("__failures") == 0))
-    bad = checked.filter(F.size("__failures") > 0).select("im_incident_key", F.inline("__failures"))
+    Times are parsed once and shared by the rules and the typed columns;
+    each rule is a plain boolean column, so validation stays in generated
+    code."""
+    rules = ny_validation_rules()
+    flags = {f"__fail_{name}": failed for name, failed, _ in rules}
+    checked = with_times(raw, NEW_YORK).withColumns(flags)
+    any_failed = F.lit(False)
+    for flag in flags:
+        any_failed = any_failed | F.col(flag)
+    good = ny_typed_from_times(checked.filter(~any_failed))
+    failures = F.array(*[
+        F.when(F.col(f"__fail_{name}"), F.struct(F.lit(name).alias("rule"), value.alias("raw_value")))
+        for name, _, value in rules
+    ])
+    bad = checked.filter(any_failed).select("im_incident_key", F.explode(failures).alias("f")).filter(
+        F.col("f").isNotNull()
+    ).select("im_incident_key", "f.rule", "f.raw_value")
     return good, bad
 
 
