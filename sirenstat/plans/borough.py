@@ -20,6 +20,7 @@ from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
 from sirenstat.plans.traffic import borough_year_traffic
 from sirenstat.sources.tables import read_raw
+from sirenstat.sources.storage import checkpointed
 
 SEVERITY_COLUMNS = (
     (profiles.INITIAL_ALARM, "initial"),
@@ -80,9 +81,7 @@ def ny_borough_reports_run(spark: SparkSession, root: str) -> DataFrame:
     reports reuse it and a lost executor does not force a re-trim), write
     the borough, traffic and yearly-trend CSV reports, and return how many
     rows each report folder holds."""
-    clean = ny_clean(ny_raw(spark, root)).select(
-        "borough", "year", "alarm_group", "response_s"
-    ).checkpoint(eager=True)
+    clean = checkpointed(ny_clean(ny_raw(spark, root)).select("borough", "year", "alarm_group", "response_s"))
     firehouses = read_raw(spark, root, "ny_firehouses")
     written = {
         "borough_response": publish_csv(spark, borough_response_stats(clean, firehouses), "borough_response"),
@@ -255,11 +254,11 @@ def iterative_iqr_trim_fixpoint(spark: SparkSession, root: str, max_rounds: int
     plan of round k does not grow with k and a lost executor recomputes at
     most one round. The loop reads back one small statistics row per round
     to decide whether to stop."""
-    current = ny_pretrim(ny_raw(spark, root)).select("response_s").checkpoint(eager=True)
+    current = checkpointed(ny_pretrim(ny_raw(spark, root)).select("response_s"))
     rows = []
     for rnd in range(1, max_rounds + 1):
         fences = tukey_fences(current, "response_s", profiles.TUKEY_K)
-        survivors = within_fences(current, "response_s", fences).checkpoint(eager=True)
+        survivors = checkpointed(within_fences(current, "response_s", fences))
         stats = fences.select(
             F.lit(rnd).alias("round"),
             F.col("n").alias("rows_in"),
@@ -288,7 +287,7 @@ def stratified_incident_sample(spark: SparkSession, root: str, fraction: float =
     clean = ny_clean(ny_raw(spark, root)).select(
         F.col("im_incident_key"), "borough", F.col("highest_level_desc").alias("alarm_level"), "response_s"
     ).withColumn("u", F.rand(seed)).withColumn("bucket", F.floor(F.col("u") * 4096).cast("int"))
-    clean = clean.checkpoint(eager=True)  # freeze the random keys
+    clean = checkpointed(clean)  # freeze the random keys
     hist = clean.groupBy("borough", "bucket").agg(F.count(F.lit(1)).alias("c"))
     totals = hist.groupBy("borough").agg(F.sum("c").alias("r"))
     w = Window.partitionBy("borough").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)

@@ -11,6 +11,7 @@ from sirenstat.operators.joins import union_aligned
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import ny_clean, ny_raw, sf_raw, sf_trimmed
 from sirenstat.plans.zips import ZIP_COLUMNS, ny_zip_stats, sf_zip_stats
+from sirenstat.sources.storage import checkpointed
 
 CROSS_CITY_COLUMNS = ["city", *ZIP_COLUMNS, "longitude", "latitude"]
 
@@ -63,7 +64,7 @@ def map_marker_layer(spark: SparkSession, root: str) -> DataFrame:
     so small whatever the incident volume) is checkpointed first, so its
     table-wide extremes and the markers read it once instead of
     recomputing both cities' trims."""
-    return marker_layer(cross_city_zip_table(spark, root).checkpoint(eager=True))
+    return marker_layer(checkpointed(cross_city_zip_table(spark, root)))
 
 
 def cross_city_yearly_comparison(spark: SparkSession, root: str) -> DataFrame:

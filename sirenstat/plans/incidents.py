@@ -30,6 +30,7 @@ from sirenstat.operators.filters import (
 from sirenstat.operators.outliers import iqr_filter, sequential_iqr_filter
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO, SourceProfile
 from sirenstat.sources.tables import read_raw
+from sirenstat.sources.storage import checkpointed
 
 
 def with_times(df: DataFrame, profile: SourceProfile) -> DataFrame:
@@ -158,5 +159,5 @@ def sf_trimmed(raw: DataFrame, k: float = profiles.TUKEY_K, materialize: bool =
     compact, lineage-free copy."""
     positive = sf_positive(raw)
     if materialize:
-        positive = positive.select(*SF_TRIM_COLUMNS).checkpoint(eager=True)
+        positive = checkpointed(positive.select(*SF_TRIM_COLUMNS))
     return sequential_iqr_filter(positive, ["response_s", "handling_s"], k)

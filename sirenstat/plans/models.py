@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sirenstat.functions import is_critical_alarm, parse_wallclock
 from sirenstat.plans.incidents import ny_clean, ny_raw, sf_positive, sf_raw
 from sirenstat.profiles import NY_TIME_PATTERN
-from sirenstat.sources.storage import output_path
+from sirenstat.sources.storage import checkpointed, output_path
 
 TRAIN_LAST_YEAR = 2021
 
@@ -83,7 +83,7 @@ def response_time_model(spark: SparkSession, root: str) -> DataFrame:
     on 2013-2021, saved, and scores every 2022-2023 row of the clean
     population."""
     feats = response_features(ny_clean(ny_raw(spark, root)))
-    train = feats.filter(F.col("year") <= TRAIN_LAST_YEAR).checkpoint(eager=True)
+    train = checkpointed(feats.filter(F.col("year") <= TRAIN_LAST_YEAR))
     fit_part = train.filter(F.col("year") < VALID_FIRST_YEAR)
     valid_part = train.filter(F.col("year") >= VALID_FIRST_YEAR)
     best = None
@@ -140,7 +140,7 @@ def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
         F.hour(alarm).cast("string").alias("hour"),
     ).filter(F.col("year").isNotNull())
     cats = ["incident_type", "borough", "zip", "hour"]
-    train = df.filter(F.col("year") <= TRAIN_LAST_YEAR).checkpoint(eager=True)
+    train = checkpointed(df.filter(F.col("year") <= TRAIN_LAST_YEAR))
     fit_part = train.filter(F.col("year") < VALID_FIRST_YEAR)
     valid_part = train.filter(F.col("year") >= VALID_FIRST_YEAR)
     best = min(((_log_loss(_logistic_pipeline(cats, reg).fit(fit_part).transform(valid_part)), reg)

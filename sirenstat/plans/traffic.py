@@ -9,11 +9,13 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
 from sirenstat.functions import canonical_borough
+from sirenstat.operators.aggregates import group_sum
+from sirenstat.operators.filters import year_range_filter
 from sirenstat.plans.reports import publish_csv, publish_parquet
 from sirenstat.sources.tables import read_raw
 
@@ -46,10 +48,9 @@ def borough_year_traffic(spark: SparkSession, root: str, first: int = profiles.F
                          last: int = profiles.LAST_YEAR) -> DataFrame:
     """Total volume per raw borough text and year, as delivered: repeats are
     summed as often as they occur, and case variants and NULL are groups."""
-    df = traffic_raw(spark, root).filter(F.col("yr").between(first, last))
-    return df.groupBy(F.col("boro").alias("borough"), F.col("yr").alias("year")).agg(
-        F.sum("vol").alias("traffic_volume")
-    )
+    df = year_range_filter(traffic_raw(spark, root), "yr", first, last)
+    df = df.select(F.col("boro").alias("borough"), F.col("yr").alias("year"), "vol")
+    return group_sum(df, ["borough", "year"], "vol", "traffic_volume")
 
 
 def ny_borough_year_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,5 @@ def traffic_segment_top_volume(spark: SparkSession, root: str, n: int = 20) -> D
         F.avg("volume").alias("avg_daily_volume"), F.count(F.lit(1)).alias("days")
     )
     top = seg.orderBy(F.col("avg_daily_volume").desc(), F.col("segment_id").asc()).limit(n)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("avg_daily_volume").desc(), F.col("segment_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "segment_id", "avg_daily_volume", "days")

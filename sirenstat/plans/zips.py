@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
-from sirenstat.operators.aggregates import area_centroid, group_duration_stats, station_counts
+from sirenstat.operators.aggregates import area_centroid, group_duration_stats, station_counts, summary_of_groups
 from sirenstat.operators.filters import min_support_filter, require_complete
 from sirenstat.operators.joins import full_coverage_join, ordered_head
 from sirenstat.operators.outliers import sequential_iqr_filter
@@ -131,10 +131,8 @@ def sf_zip_response_untrimmed(spark: SparkSession, root: str) -> DataFrame:
 def sf_cross_zip_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted centre and spread of mean response across the trimmed
     San Francisco ZIPs (station-only rows ignored)."""
-    return sf_zip_response_trimmed(spark, root).agg(
-        F.avg("mean_response_s").alias("mean_of_zip_means_s"),
-        F.stddev_samp("mean_response_s").alias("stddev_of_zip_means_s"),
-    )
+    return summary_of_groups(sf_zip_response_trimmed(spark, root), "mean_response_s",
+                             "mean_of_zip_means_s", "stddev_of_zip_means_s")
 
 
 def ny_zip_preview_head(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Small dimension tables given as constants (for example a station-to-ZIP
+list maintained by hand)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A DataFrame from a short list of constant rows with an explicit schema."""
+    return spark.createDataFrame(list(rows), schema)

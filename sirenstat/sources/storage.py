@@ -3,13 +3,15 @@
 Everything the library writes lands under one shared folder that every
 executor can reach: the session setting ``spark.sirenstat.output.dir`` if
 present, else a ``sirenstat`` folder inside the cluster's
-``spark.checkpoint.dir``. The library never falls back to a machine-local
-temporary folder.
+``spark.checkpoint.dir``. On a cluster one of them must be set; only a
+local-mode session with neither gets a private scratch folder of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.sirenstat.output.dir"
 
@@ -25,17 +27,38 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder, registered with the SparkContext.
+
+    Taken from the session's ``spark.checkpoint.dir``; when it is unset and
+    Spark runs in local mode (one machine, so a local folder is shared by
+    all tasks), a fresh scratch folder is created and recorded in the
+    session. A cluster session without the setting is an error."""
+    sc = spark.sparkContext
+    ckpt = checkpoint_root(spark)
+    if not ckpt:
+        if not sc.master.startswith("local"):
+            raise ValueError("no shared folder: set spark.checkpoint.dir on the cluster session")
+        ckpt = tempfile.mkdtemp(prefix="sirenstat-")
+        spark.conf.set("spark.checkpoint.dir", ckpt)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(ckpt)
+    return ckpt
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the reliable checkpoint folder,
+    with its lineage cut (survives executor loss, unlike a local checkpoint)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for everything the library writes."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    ckpt = checkpoint_root(spark)
-    if not ckpt:
-        raise ValueError(
-            f"no shared output folder: set {OUTPUT_DIR_CONF} or spark.checkpoint.dir on the session"
-        )
-    return ckpt.rstrip("/") + "/sirenstat"
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/sirenstat"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
