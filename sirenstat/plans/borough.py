@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.operators.aggregates import mean_stddev, pivot_stats, station_counts
 from sirenstat.operators.joins import left_enrich, period_enrich
-from sirenstat.operators.outliers import tukey_fences, within_fences
+from sirenstat.operators.outliers import iqr_filter, tukey_fences, within_fences
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
@@ -76,12 +76,17 @@ def ny_borough_year_alarm_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ny_borough_reports_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the borough study end to end: read the three raw files, clean the
-    incidents once (checkpointed to the shared folder, so both incident
-    reports reuse it and a lost executor does not force a re-trim), write
-    the borough, traffic and yearly-trend CSV reports, and return how many
-    rows each report folder holds."""
-    clean = checkpointed(ny_clean(ny_raw(spark, root)).select("borough", "year", "alarm_group", "response_s"))
+    """Run the borough study end to end and return how many rows each
+    written report folder holds.
+
+    The raw incident file is scanned and parsed once: its narrow pre-trim
+    rows are checkpointed to the shared folder, and the fences, the trim and
+    both incident reports read that copy (which also spares a re-parse if
+    an executor is lost). The firehouse and traffic files are read once
+    each. The borough, traffic and yearly-trend reports are written as CSV
+    folders, replacing earlier output."""
+    pre = checkpointed(ny_pretrim(ny_raw(spark, root)).select("borough", "year", "alarm_group", "response_s"))
+    clean = iqr_filter(pre, "response_s", profiles.TUKEY_K)
     firehouses = read_raw(spark, root, "ny_firehouses")
     written = {
         "borough_response": publish_csv(spark, borough_response_stats(clean, firehouses), "borough_response"),

@@ -517,7 +517,29 @@ SF_CALLS_LATEST_SQL = f"""SELECT * EXCLUDE (rk) FROM (
   FROM sf_fire_calls) WHERE rk = 1"""
 
 
+_NY_REAL_ZIP = ("(CASE WHEN regexp_full_match(trim({c}), '[0-9]{{5}}(-[0-9]{{4}}|\\.0)?') "
+                "AND substr(trim({c}), 1, 5) <> '99999' THEN substr(trim({c}), 1, 5) END)")
+
+ZIP_RESPONSE_NORMALIZED_SQL = f"""WITH {NY_TIMES_CTE},
+r AS (SELECT *, {_NY_REAL_ZIP.format(c='zip_code')} AS zip5 FROM ny_t),
+s AS (SELECT zip5 AS zip_code, {_ZIP_STATS}, count(im_incident_key) AS incident_count FROM r
+  WHERE zip5 IS NOT NULL AND response_s IS NOT NULL AND handling_s IS NOT NULL
+  GROUP BY zip5 HAVING count(im_incident_key) >= 1000),
+t AS (SELECT zip5 AS zip_code, count(*) AS station_count FROM
+  (SELECT {_NY_REAL_ZIP.format(c='postcode')} AS zip5 FROM ny_firehouses) WHERE zip5 IS NOT NULL GROUP BY zip5)
+SELECT {ZIP_OUT} FROM s FULL OUTER JOIN t ON s.zip_code = t.zip_code"""
+
+STATION_COVERAGE_GAPS_SQL = f"""WITH {NY_TIMES_CTE},
+r AS (SELECT {_NY_REAL_ZIP.format(c='zip_code')} AS zip_code, response_s FROM ny_t WHERE alarm_ts IS NOT NULL),
+i AS (SELECT zip_code, count(*) AS incidents, avg(response_s) AS mean_response_s FROM r
+  WHERE zip_code IS NOT NULL GROUP BY zip_code),
+h AS (SELECT DISTINCT {_NORM.replace('raw_zip', 'postcode')} AS zip_code FROM ny_firehouses),
+g AS (SELECT * FROM i WHERE zip_code NOT IN (SELECT zip_code FROM h WHERE zip_code IS NOT NULL))
+SELECT CAST(row_number() OVER (ORDER BY incidents DESC, zip_code) AS INTEGER) AS rank, * FROM g"""
+
 BY_QUERY: dict[str, str] = {
+    "ny_zip_response_normalized": ZIP_RESPONSE_NORMALIZED_SQL,
+    "ny_station_coverage_gaps": STATION_COVERAGE_GAPS_SQL,
     "ny_borough_response_report": BOROUGH_RESPONSE_REPORT_SQL,
     "ny_yearly_alarm_trend": YEARLY_ALARM_TREND_SQL,
     "ny_borough_year_traffic": BOROUGH_YEAR_TRAFFIC_SQL,

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
+from sirenstat.functions import normalize_zip
 from sirenstat.operators.aggregates import area_centroid, group_duration_stats, station_counts, summary_of_groups
 from sirenstat.operators.filters import min_support_filter, require_complete
 from sirenstat.operators.joins import full_coverage_join, ordered_head
@@ -34,6 +35,8 @@ from sirenstat.plans.reports import publish_csv
 from sirenstat.profiles import NEW_YORK
 from sirenstat.sources.tables import read_raw
 
+PLACEHOLDER_ZIP = "99999"  # ZIP keyed in when the real one is unknown
+
 ZIP_COLUMNS = [
     "zip_code", "mean_response_s", "stddev_response_s", "mean_handling_s", "stddev_handling_s",
     "incident_count", "station_count",
@@ -236,3 +239,43 @@ def sf_zip_centroids(spark: SparkSession, root: str) -> DataFrame:
         *area_centroid(), F.count_if(located).alias("located")
     )
 
+
+
+def ny_zip_response_normalized(spark: SparkSession, root: str,
+                               min_incidents: int = profiles.MIN_ZIP_INCIDENTS) -> DataFrame:
+    """New York per-ZIP statistics on normalised five-digit ZIPs.
+
+    Like the untrimmed per-ZIP table, but ZIP+4 and ``.0`` forms are merged
+    into their five-digit ZIP on both the incident and the firehouse side,
+    and the placeholder ``99999`` and unreadable ZIP text are left out, so
+    each real ZIP appears once with all of its incidents and firehouses."""
+    def real_zip(col: str):
+        z = normalize_zip(col)
+        return F.when(z != F.lit(PLACEHOLDER_ZIP), z)
+
+    rows = _ny_rows(spark, root).withColumn("zip_code", real_zip("zip_code"))
+    stats = untrimmed_zip_stats(rows, "im_incident_key", min_incidents)
+    houses = read_raw(spark, root, "ny_firehouses").withColumn("zip_code", real_zip("postcode"))
+    stations = houses.filter(F.col("zip_code").isNotNull()).groupBy("zip_code").agg(
+        F.count(F.lit(1)).alias("station_count")
+    )
+    return full_coverage_join(stats, stations, "zip_code").select(*ZIP_COLUMNS)
+
+
+def ny_station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised New York ZIPs with incidents but no firehouse listed,
+    busiest first: where the station list (or the ZIP coding) leaves
+    incidents without a local firehouse."""
+    rows = _ny_rows(spark, root).filter(F.col("alarm_ts").isNotNull()).withColumn(
+        "zip_code", normalize_zip("zip_code")
+    ).filter(F.col("zip_code").isNotNull() & (F.col("zip_code") != F.lit(PLACEHOLDER_ZIP)))
+    inc = rows.groupBy("zip_code").agg(
+        F.count(F.lit(1)).alias("incidents"), F.avg("response_s").alias("mean_response_s")
+    )
+    listed = read_raw(spark, root, "ny_firehouses").select(normalize_zip("postcode").alias("zip_code")).filter(
+        F.col("zip_code").isNotNull()
+    )
+    gaps = inc.join(listed, "zip_code", "left_anti")
+    order = [F.col("incidents").desc(), F.col("zip_code").asc()]
+    return gaps.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                       "zip_code", "incidents", "mean_response_s")
