@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sirenstat.plans import approx, borough, cross_city, quality, sf_reports, traffic, zips  # noqa
+from sirenstat.plans import borough, cross_city, quality, sf_reports, traffic, zips
 from sirenstat.plans.reference_sql import BY_QUERY
 from sirenstat.streaming import jobs
 from tests.compare import assert_same_bag, duckdb_rows
