@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenstat.operators.quantiles import percentile_disc
+from sirenstat.operators.quantiles import histogram_quantiles, percentile_disc, value_histogram
+from sirenstat.sources.storage import checkpointed
 
 
 def tukey_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
@@ -76,3 +77,39 @@ def trim_stages(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+FIXPOINT_SCHEMA = ("round int, rows_in bigint, q1 double, q3 double, lower double, upper double, "
+                   "rows_out bigint")
+
+
+def iterative_trim(df: DataFrame, column: str, k: float = 1.5, max_rounds: int = 50) -> DataFrame:
+    """Repeat the global Tukey trim of ``column`` until a round removes
+    nothing (or ``max_rounds``); one row per round: round, rows_in, q1, q3,
+    lower, upper, rows_out.
+
+    A trim keeps or drops all rows of one value together, so the rounds run
+    on the (value, rows) histogram: ``df`` is scanned once, the histogram
+    (bounded by the number of distinct values) is checkpointed, and the
+    rows surviving round k are the values inside every fence so far. The
+    driver reads one small statistics row per round to decide whether to
+    stop."""
+    spark = df.sparkSession
+    hist = checkpointed(value_histogram(df, column))
+    low, high = None, None
+    rows = []
+    for rnd in range(1, max_rounds + 1):
+        current = hist if low is None else hist.filter(F.col("value").between(low, high))
+        q = histogram_quantiles(current, [0.25, 0.75], ["q1", "q3"]).first()
+        if q["n"] == 0:
+            rows.append((rnd, 0, None, None, None, None, 0))
+            break
+        iqr = q["q3"] - q["q1"]
+        lo, hi = q["q1"] - k * iqr, q["q3"] + k * iqr
+        kept = current.filter(F.col("value").between(lo, hi)).select(F.sum("n")).first()[0] or 0
+        rows.append((rnd, q["n"], q["q1"], q["q3"], lo, hi, kept))
+        if kept == q["n"]:
+            break
+        low = lo if low is None else max(low, lo)
+        high = hi if high is None else min(high, hi)
+    return spark.createDataFrame(rows, FIXPOINT_SCHEMA)

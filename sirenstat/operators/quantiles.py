@@ -43,3 +43,30 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str,
         q = percentile_disc(column, p)
         aggs.append((q.cast("bigint") if as_long else q).alias(n))
     return df.groupBy(*keys).agg(*aggs)
+
+
+def value_histogram(df: DataFrame, column: str) -> DataFrame:
+    """(value, n) for each distinct non-null value of ``column``. Partial
+    aggregation makes this one cheap pass; its size is the number of
+    distinct values, not of rows."""
+    return df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def histogram_quantiles(hist: DataFrame, probabilities: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """One row: total count ``n`` and the exact nearest-rank quantiles of a
+    (value, n) histogram - the smallest value whose cumulative count reaches
+    ceil(p * total). The running sum spans the histogram in one ordered
+    window, so it suits histograms of bounded size (distinct whole-second
+    durations), not raw rows."""
+    from pyspark.sql import Window
+
+    w = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.select("value", "n", F.sum("n").over(w).alias("cum"))
+    total = hist.select(F.sum("n")).scalar()
+    return cum.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
+        *[F.min(F.when(F.col("cum") >= F.ceil(F.lit(p) * total), F.col("value"))).cast("double").alias(name)
+          for p, name in zip(probabilities, names)],
+    )

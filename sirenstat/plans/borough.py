@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.operators.aggregates import mean_stddev, pivot_stats, station_counts
 from sirenstat.operators.joins import left_enrich, period_enrich
-from sirenstat.operators.outliers import iqr_filter, tukey_fences, within_fences
+from sirenstat.operators.outliers import iqr_filter, iterative_trim, tukey_fences, within_fences
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
@@ -252,31 +252,10 @@ def borough_traffic_response_correlation(spark: SparkSession, root: str) -> Data
 
 
 def iterative_iqr_trim_fixpoint(spark: SparkSession, root: str, max_rounds: int = 50) -> DataFrame:
-    """Repeat the global Tukey trim until a round removes nothing (or
-    ``max_rounds``), one row per round.
-
-    Each round's survivors are checkpointed to the shared folder, so the
-    plan of round k does not grow with k and a lost executor recomputes at
-    most one round. The loop reads back one small statistics row per round
-    to decide whether to stop."""
-    current = checkpointed(ny_pretrim(ny_raw(spark, root)).select("response_s"))
-    rows = []
-    for rnd in range(1, max_rounds + 1):
-        fences = tukey_fences(current, "response_s", profiles.TUKEY_K)
-        survivors = checkpointed(within_fences(current, "response_s", fences))
-        stats = fences.select(
-            F.lit(rnd).alias("round"),
-            F.col("n").alias("rows_in"),
-            "q1", "q3", "lower", "upper",
-            survivors.select(F.count(F.lit(1))).scalar().alias("rows_out"),
-        ).first()
-        rows.append(stats)
-        if stats["rows_out"] == stats["rows_in"]:
-            break
-        current = survivors
-    schema = ("round int, rows_in bigint, q1 double, q3 double, lower double, upper double, "
-              "rows_out bigint")
-    return spark.createDataFrame(rows, schema)
+    """Repeat the global Tukey trim of the borough study's pre-trim
+    responses until a round removes nothing (or ``max_rounds``), reporting
+    each round's quartiles, fences and rows in and out."""
+    return iterative_trim(ny_pretrim(ny_raw(spark, root)), "response_s", profiles.TUKEY_K, max_rounds)
 
 
 def stratified_incident_sample(spark: SparkSession, root: str, fraction: float = 0.01,

@@ -30,14 +30,14 @@ from sirenstat.streaming.sinks import (
 
 
 def _keyed_job(spark, job, root, stream: DataFrame, keys, source_dir=None) -> DataFrame:
-    folder = job_folder(spark, job, root, source_dir)
+    folder = job_folder(spark, job, root, source_dir, stream.schema.json())
     sink = KeyedUpdateSink(f"{folder}/result", keys)
     run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(sink.write), f"{folder}/checkpoint")
     return sink.read(spark)
 
 
 def _append_job(spark, job, root, stream: DataFrame, source_dir=None) -> DataFrame:
-    folder = job_folder(spark, job, root, source_dir)
+    folder = job_folder(spark, job, root, source_dir, stream.schema.json())
     path = f"{folder}/result"
     run_until_caught_up(stream.writeStream.outputMode("append").format("parquet").option("path", path),
                         f"{folder}/checkpoint")
@@ -114,7 +114,7 @@ def stream_sf_first_delivery(spark: SparkSession, root: str, max_files_per_trigg
         F.min(F.struct("data_loaded_at", *[c for c in others if c != "data_loaded_at"])).alias("first"),
         F.min("__seen").alias("first_seen"), F.max("__seen").alias("last_seen"),
     )
-    folder = job_folder(spark, "sf_first_delivery", root, source_dir)
+    folder = job_folder(spark, "sf_first_delivery", root, source_dir, agg.schema.json())
 
     def emit_new(batch: DataFrame) -> DataFrame:
         new = batch.filter(F.col("first_seen") == F.col("last_seen"))
@@ -192,7 +192,7 @@ def stream_ny_validated_ingest(spark: SparkSession, root: str, max_files_per_tri
     """Route each incoming New York row to the typed table or, if it fails a
     validation rule, to the quarantine table; returns the typed table."""
     s = stream_raw(spark, root, "ny_fire_incidents", max_files_per_trigger, source_dir)
-    folder = job_folder(spark, "ny_validated_ingest", root, source_dir)
+    folder = job_folder(spark, "ny_validated_ingest", root, source_dir, s.schema.json())
 
     def route(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_validated(batch)

@@ -43,11 +43,17 @@ def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
-def job_folder(spark: SparkSession, job: str, root: str, source_dir: str | None = None) -> str:
+def job_folder(spark: SparkSession, job: str, root: str, source_dir: str | None = None,
+               fingerprint: str = "") -> str:
     """Shared folder of one job over one input, holding its checkpoint and
-    outputs; reruns over the same input resume from it."""
-    tag = hashlib.sha1((source_dir or root).rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "streams", job, tag)
+    outputs; reruns over the same input resume from it. ``fingerprint``
+    (the job's output schema) and the library version are part of the
+    name, so a changed job starts a fresh checkpoint instead of resuming
+    from state it cannot read."""
+    from sirenstat import __version__
+
+    key = "|".join([(source_dir or root).rstrip("/"), fingerprint, __version__])
+    return output_path(spark, "streams", job, hashlib.sha1(key.encode()).hexdigest()[:16])
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

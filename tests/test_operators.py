@@ -212,3 +212,36 @@ def test_upsert_is_associative_and_idempotent(spark):
     again = upsert_latest(cur, spark.createDataFrame(rows[2:4], schema), "id", order)
     assert sorted(map(tuple, cur.collect())) == once == sorted(map(tuple, again.collect()))
     assert once == [(1, 3, "b"), (2, 2, "c"), (3, 5, "d")]
+
+
+def brute_fixpoint(values, k=1.5, max_rounds=50):
+    out, current = [], sorted(v for v in values if v is not None)
+    for rnd in range(1, max_rounds + 1):
+        if not current:
+            out.append((rnd, 0, None, None, None, None, 0))
+            break
+        q1, q3 = nearest_rank(current, 0.25), nearest_rank(current, 0.75)
+        lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+        kept = [v for v in current if lo <= v <= hi]
+        out.append((rnd, len(current), float(q1), float(q3), lo, hi, len(kept)))
+        if len(kept) == len(current):
+            break
+        current = kept
+    return out
+
+
+def test_iterative_trim_matches_brute_force(spark):
+    from sirenstat.operators.outliers import iterative_trim
+
+    rng = random.Random(23)
+    cases = [
+        [rng.choice([rng.randint(0, 20), rng.randint(0, 2000), None]) for _ in range(300)],
+        # a tight core with a far tail: fences move in both directions
+        [5] * 50 + [6] * 50 + [7] * 5 + [60, 61, 400, -300] + [rng.randint(0, 12) for _ in range(40)],
+        [None, None],
+        [3],
+    ]
+    for values in cases:
+        df = spark.createDataFrame([(v,) for v in values], "v long")
+        got = [tuple(r) for r in iterative_trim(df, "v").orderBy("round").collect()]
+        assert got == brute_fixpoint(values)
