@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.functions import is_critical_alarm, parse_wallclock, strip_code_prefix
 from sirenstat.operators.sessions import gap_sessions
-from sirenstat.plans.incidents import with_times
+from sirenstat.operators.quantiles import percentile_disc
+from sirenstat.plans.incidents import NY_TYPED_COLUMNS, with_times
 from sirenstat.plans.quality import split_validated
 from sirenstat.plans.sf_reports import LATE_LOAD_S, with_load_lag
+from sirenstat.plans.traffic import COUNT_IDENTITY
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO
 from sirenstat.streaming.sinks import (
     BatchFolderSink,
@@ -128,8 +130,6 @@ def stream_sf_first_delivery(spark: SparkSession, root: str, max_files_per_trigg
 def stream_traffic_hourly_volume(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                                  source_dir: str | None = None) -> DataFrame:
     """Hourly volume per segment and direction, each count taken once."""
-    from sirenstat.plans.traffic import COUNT_IDENTITY
-
     s = stream_raw(spark, root, "ny_traffic_counts", max_files_per_trigger, source_dir)
     s = s.select(*COUNT_IDENTITY, "vol").dropDuplicates(COUNT_IDENTITY).filter(F.col("vol").isNotNull())
     hour = F.expr("try_make_timestamp_ntz(yr, m, d, hh, 0, 0)")
@@ -175,8 +175,6 @@ def stream_ny_zip_daily_percentiles(spark: SparkSession, root: str, max_files_pe
                                     source_dir: str | None = None) -> DataFrame:
     """Exact daily median and 90th percentile response per ZIP; the state per
     ZIP-day is a value -> count map, updated as rows arrive."""
-    from sirenstat.operators.quantiles import percentile_disc
-
     s = _ny_times(stream_raw(spark, root, "ny_fire_incidents", max_files_per_trigger, source_dir))
     s = s.filter(F.col("zip_code").isNotNull() & F.col("response_s").isNotNull())
     agg = s.groupBy("zip_code", F.to_date("alarm_ts").alias("day")).agg(
@@ -200,8 +198,6 @@ def stream_ny_validated_ingest(spark: SparkSession, root: str, max_files_per_tri
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
 
     run_until_caught_up(s.writeStream.foreachBatch(route), f"{folder}/checkpoint")
-    from sirenstat.plans.incidents import NY_TYPED_COLUMNS
-
     return spark.read.parquet(f"{folder}/typed").select(*NY_TYPED_COLUMNS)
 
 
