@@ -26,6 +26,7 @@ from sirenstat.streaming.sinks import (
     BatchFolderSink,
     KeyedUpdateSink,
     job_folder,
+    read_folder,
     run_until_caught_up,
     stream_raw,
 )
@@ -33,7 +34,7 @@ from sirenstat.streaming.sinks import (
 
 def _keyed_job(spark, job, root, stream: DataFrame, keys, source_dir=None) -> DataFrame:
     folder = job_folder(spark, job, root, source_dir, stream.schema.json())
-    sink = KeyedUpdateSink(f"{folder}/result", keys)
+    sink = KeyedUpdateSink(f"{folder}/result", keys, stream.schema)
     run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(sink.write), f"{folder}/checkpoint")
     return sink.read(spark)
 
@@ -43,7 +44,7 @@ def _append_job(spark, job, root, stream: DataFrame, source_dir=None) -> DataFra
     path = f"{folder}/result"
     run_until_caught_up(stream.writeStream.outputMode("append").format("parquet").option("path", path),
                         f"{folder}/checkpoint")
-    return spark.read.schema(stream.schema).parquet(path)
+    return read_folder(spark, path, stream.schema)
 
 
 def _ny_times(s: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def stream_sf_first_delivery(spark: SparkSession, root: str, max_files_per_trigg
         new = batch.filter(F.col("first_seen") == F.col("last_seen"))
         return new.select("id", *[F.col(f"first.{c}").alias(c) for c in others])
 
-    sink = BatchFolderSink(f"{folder}/result", emit_new)
+    sink = BatchFolderSink(f"{folder}/result", s.drop("__seen").schema, emit_new)
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(sink.write), f"{folder}/checkpoint")
     return sink.read(spark).select(*FIRST_DELIVERY_COLUMNS)
 
@@ -198,7 +199,8 @@ def stream_ny_validated_ingest(spark: SparkSession, root: str, max_files_per_tri
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
 
     run_until_caught_up(s.writeStream.foreachBatch(route), f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/typed").select(*NY_TYPED_COLUMNS)
+    typed_schema = split_validated(spark.createDataFrame([], s.schema))[0].schema
+    return read_folder(spark, f"{folder}/typed", typed_schema).select(*NY_TYPED_COLUMNS)
 
 
 def sf_calls_stream_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,

@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from sirenstat import __version__
@@ -63,20 +64,30 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows under ``path``, or no rows (with ``schema``) when no
+    micro-batch has written there yet."""
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class KeyedUpdateSink:
     """Sink for update-mode aggregations: each micro-batch's changed rows go
     to ``<path>/batch_id=<n>``, overwritten on replay; the current table is
     the row of the highest batch id per key."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema):
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        logged = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        log = read_folder(spark, self.path, logged)
         others = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in others])).alias("__s")
         return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"__s.{c}").alias(c) for c in others])
@@ -86,14 +97,14 @@ class BatchFolderSink:
     """Append sink writing each micro-batch to ``<path>/batch_id=<n>``
     (overwritten on replay), optionally transformed first."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, path: str, schema, transform: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
+        self.schema = schema
         self.transform = transform
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(self.path)
-        return df.drop("batch_id")
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_folder(spark, self.path, self.schema)

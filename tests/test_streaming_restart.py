@@ -55,3 +55,18 @@ def test_restart_gives_same_result(spark, landed_parts, table, job):
         result = job(spark, scratch, max_files_per_trigger=1, source_dir=step)
     result = job(spark, scratch, max_files_per_trigger=1, source_dir=step)
     assert_same_bag(result.collect(), expected, result.columns)
+
+
+ALL_JOBS = [
+    jobs.ny_borough_year_stream_restart, jobs.stream_ny_borough_running_stats, jobs.stream_sf_zip_hourly_counts,
+    jobs.stream_sf_first_delivery, jobs.stream_traffic_hourly_volume, jobs.stream_sf_late_load_alerts,
+    jobs.stream_ny_critical_alarm_feed, jobs.stream_ny_response_breaches, jobs.stream_sf_zip_incident_bursts,
+    jobs.stream_ny_validated_ingest, jobs.stream_ny_zip_daily_percentiles, jobs.sf_calls_stream_upsert,
+]
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=[j.__name__ for j in ALL_JOBS])
+def test_no_input_yet_gives_empty_table(spark, job):
+    empty = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = job(spark, empty, source_dir=empty)
+    assert result.count() == 0 and len(result.columns) > 0
