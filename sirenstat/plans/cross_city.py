@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from sirenstat.operators.filters import drop_missing, fill_missing
 from sirenstat.operators.joins import union_aligned
 from sirenstat.operators.quantiles import percentile_disc
-from sirenstat.plans.incidents import ny_clean, ny_raw, sf_raw, sf_trimmed
+from sirenstat.operators.outliers import sequential_iqr_filter
+from sirenstat.plans.incidents import ny_clean, ny_raw, sf_positive, sf_raw, sf_trimmed
 from sirenstat.plans.zips import ZIP_COLUMNS, ny_zip_stats, sf_zip_stats
 from sirenstat.sources.storage import checkpointed
 
@@ -78,3 +79,22 @@ def cross_city_yearly_comparison(spark: SparkSession, root: str) -> DataFrame:
         F.stddev_samp("response_s").alias("stddev_response_s"),
         percentile_disc("response_s", 0.5).cast("bigint").alias("p50_response_s"),
     )
+
+
+def cross_city_hourly_response_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Response by hour of the alarm's local wall-clock time for both cities,
+    each under its own cleaning policy (New York: cleaned and trimmed
+    borough population; San Francisco: positive durations and both trims):
+    incidents, mean and exact median per (city, hour)."""
+    ny = ny_clean(ny_raw(spark, root)).select(
+        F.lit("New York").alias("city"), F.hour("alarm_ts").alias("hour"), "response_s"
+    )
+    sf_rows = sf_positive(sf_raw(spark, root)).select("zipcode", "year", "alarm_ts", "response_s", "handling_s")
+    sf = sequential_iqr_filter(sf_rows, ["response_s", "handling_s"]).select(
+        F.lit("San Francisco").alias("city"), F.hour("alarm_ts").alias("hour"), "response_s"
+    )
+    return ny.unionByName(sf).groupBy("city", "hour").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.avg("response_s").alias("mean_response_s"),
+        percentile_disc("response_s", 0.5).cast("bigint").alias("p50_s"),
+    )

@@ -537,7 +537,20 @@ h AS (SELECT DISTINCT {_NORM.replace('raw_zip', 'postcode')} AS zip_code FROM ny
 g AS (SELECT * FROM i WHERE zip_code NOT IN (SELECT zip_code FROM h WHERE zip_code IS NOT NULL))
 SELECT CAST(row_number() OVER (ORDER BY incidents DESC, zip_code) AS INTEGER) AS rank, * FROM g"""
 
+SF_ZIP_RESPONSE_PERCENTILES_SQL = f"""WITH {SF_TIMES_CTE}
+SELECT zipcode AS zip_code, count(*) AS n, CAST(quantile_disc(response_s, 0.5) AS BIGINT) AS p50_s,
+  CAST(quantile_disc(response_s, 0.9) AS BIGINT) AS p90_s, CAST(quantile_disc(response_s, 0.99) AS BIGINT) AS p99_s
+FROM sf_t WHERE zipcode IS NOT NULL AND response_s > 0 AND handling_s > 0 GROUP BY zipcode"""
+
+CROSS_CITY_HOURLY_RESPONSE_PROFILE_SQL = f"""WITH {NY_CLEAN_CTE}, {SF_TRIMMED_CTE},
+u AS (SELECT 'New York' AS city, CAST(hour(alarm_ts) AS INTEGER) AS hour, response_s FROM ny_clean
+  UNION ALL SELECT 'San Francisco', CAST(hour(alarm_ts) AS INTEGER), response_s FROM sf_trim2)
+SELECT city, hour, count(*) AS incidents, avg(response_s) AS mean_response_s,
+  CAST(quantile_disc(response_s, 0.5) AS BIGINT) AS p50_s FROM u GROUP BY city, hour"""
+
 BY_QUERY: dict[str, str] = {
+    "sf_zip_response_percentiles": SF_ZIP_RESPONSE_PERCENTILES_SQL,
+    "cross_city_hourly_response_profile": CROSS_CITY_HOURLY_RESPONSE_PROFILE_SQL,
     "ny_zip_response_normalized": ZIP_RESPONSE_NORMALIZED_SQL,
     "ny_station_coverage_gaps": STATION_COVERAGE_GAPS_SQL,
     "ny_borough_response_report": BOROUGH_RESPONSE_REPORT_SQL,

@@ -27,6 +27,7 @@ from sirenstat.operators.outliers import sequential_iqr_filter
 from sirenstat.operators.quantiles import grouped_quantiles
 from sirenstat.plans.incidents import (
     ny_raw,
+    sf_positive,
     sf_raw,
     sf_trimmed,
     with_times,
@@ -277,3 +278,12 @@ def ny_station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     order = [F.col("incidents").desc(), F.col("zip_code").asc()]
     return gaps.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "zip_code", "incidents", "mean_response_s")
+
+
+def sf_zip_response_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of San Francisco
+    response per ZIP over strictly positive response and handling times,
+    untrimmed (the tail the trimmed table removes stays visible here)."""
+    rows = sf_positive(sf_raw(spark, root)).filter(F.col("zipcode").isNotNull())
+    return grouped_quantiles(rows.withColumnRenamed("zipcode", "zip_code"), ["zip_code"], "response_s",
+                             [0.5, 0.9, 0.99], ["p50_s", "p90_s", "p99_s"])
