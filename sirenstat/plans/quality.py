@@ -62,20 +62,24 @@ def ny_incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
     (one row per failed rule), the rest to the clean typed table. Returns
     the quarantine table."""
     good, bad = split_validated(ny_raw(spark, root))
-    publish_parquet(spark, good, "ny_incidents_validated")
+    publish_parquet(spark, good, "ny_incidents_validated", partition_by=["year"], cluster_by=["year", "alarm_ts"])
     return publish_parquet(spark, bad, "ny_incidents_quarantine")
 
 
 def ny_incident_typed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed canonical New York table, one row per raw row; written as a table."""
+    """Typed canonical New York table, one row per raw row; written as a
+    table partitioned by alarm year and clustered by alarm time."""
     raw = read_raw(spark, root, "ny_fire_incidents", RAW_SCHEMAS["ny_fire_incidents"])
-    return publish_parquet(spark, ny_typed(raw), "ny_incidents_typed")
+    return publish_parquet(spark, ny_typed(raw), "ny_incidents_typed", partition_by=["year"],
+                           cluster_by=["year", "alarm_ts"])
 
 
 def sf_incident_typed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed canonical San Francisco table, one row per raw row; written as a table."""
+    """Typed canonical San Francisco table, one row per raw row; written as a
+    table partitioned by alarm year and clustered by alarm time."""
     raw = read_raw(spark, root, "sf_fire_calls", RAW_SCHEMAS["sf_fire_calls"])
-    return publish_parquet(spark, sf_typed(raw), "sf_incidents_typed")
+    return publish_parquet(spark, sf_typed(raw), "sf_incidents_typed", partition_by=["year"],
+                           cluster_by=["year", "alarm_ts"])
 
 
 def ny_data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:

@@ -20,10 +20,17 @@ def publish_csv(spark: SparkSession, df: DataFrame, name: str,
 
 
 def publish_parquet(spark: SparkSession, df: DataFrame, name: str,
-                    partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite table folder ``name`` with ``df`` as Parquet (optionally
-    partitioned) and return the table read back."""
+                    partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Overwrite table folder ``name`` with ``df`` as Parquet and return the
+    table read back.
+
+    ``partition_by`` gives one folder per value (for folder pruning on
+    filters); ``cluster_by`` range-partitions and sorts the rows by those
+    columns first, so each task writes a few files covering a narrow key
+    range and Parquet min/max statistics can skip row groups."""
     path = output_path(spark, "tables", name)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
