@@ -3,6 +3,8 @@ trim stages, load latency, exposures and the curated latest-version table."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from sirenstat.operators.dedup import upsert_latest
 from sirenstat.operators.outliers import trim_stages
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import sf_positive, sf_raw, with_times
-from sirenstat.plans.reports import publish_parquet
+from sirenstat.sources.storage import output_path, table_versions
 from sirenstat.profiles import SAN_FRANCISCO
 from sirenstat.sources.tables import read_raw
 
@@ -94,8 +96,27 @@ def sf_multi_exposure_incidents(spark: SparkSession, root: str) -> DataFrame:
     return out.filter(F.col("exposures") > 1)
 
 
+def merge_into_curated(spark: SparkSession, delivery: DataFrame, folder: str, key: str,
+                       order) -> DataFrame:
+    """Merge ``delivery`` by ``key`` into the curated table kept as
+    versions ``<folder>/v=<n>`` (update or insert, latest version wins) and
+    return the new version.
+
+    The newest version is read, merged with the delivery, and written as
+    the next version, so a reader never sees a half-written table and a
+    failed merge leaves the previous version current. Merging is
+    associative and idempotent: re-delivering rows changes nothing."""
+    versions = table_versions(spark, folder)
+    current = spark.read.schema(delivery.schema).parquet(f"{folder}/v={versions[-1]}") if versions else None
+    merged = upsert_latest(current, delivery, key, order)
+    target = f"{folder}/v={(versions[-1] + 1) if versions else 1}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.schema(delivery.schema).parquet(target)
+
+
 def sf_calls_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the call deliveries into the curated latest-version-per-id table
-    and return it."""
-    curated = upsert_latest(None, sf_raw(spark, root), "id", LATEST_ORDER)
-    return publish_parquet(spark, curated, "sf_calls_curated")
+    """Merge the call deliveries under ``root`` into the curated
+    latest-version-per-id table for that source and return it."""
+    raw = sf_raw(spark, root)
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return merge_into_curated(spark, raw, output_path(spark, "tables", "sf_calls_curated", tag), "id", LATEST_ORDER)

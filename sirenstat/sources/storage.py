@@ -64,3 +64,28 @@ def work_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """``work_root`` joined with ``parts``."""
     return "/".join([work_root(spark), *parts])
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly remote) file system."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def table_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Version numbers of the ``v=<n>`` sub-folders of ``folder``, ascending."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            out.append(int(name[2:]))
+    return sorted(out)

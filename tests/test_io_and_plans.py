@@ -61,3 +61,17 @@ def test_zip_plan_has_no_python_and_no_cross_join(spark, sf0001):
     plan = _plan(zips.sf_zip_response_trimmed(spark, sf0001)) + _plan(zips.ny_zip_response_untrimmed(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_curated_merge_is_idempotent_and_incremental(spark):
+    from sirenstat.plans.sf_reports import merge_into_curated
+
+    schema = "id long, data_loaded_at long, close_dttm string, zipcode string"
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "curated")
+    first = [(1, 1, "a", "94103"), (2, 1, None, "94110")]
+    second = [(1, 2, "b", "94103"), (3, 1, "c", None), (2, 1, "z", "94110")]
+    merge_into_curated(spark, spark.createDataFrame(first, schema), folder, "id", ["data_loaded_at", "close_dttm"])
+    merge_into_curated(spark, spark.createDataFrame(second, schema), folder, "id", ["data_loaded_at", "close_dttm"])
+    again = merge_into_curated(spark, spark.createDataFrame(second, schema), folder, "id",
+                               ["data_loaded_at", "close_dttm"])
+    assert sorted(map(tuple, again.collect())) == [(1, 2, "b", "94103"), (2, 1, "z", "94110"), (3, 1, "c", None)]
