@@ -38,7 +38,10 @@ def landed_parts(spark, sf001):
 
 
 @pytest.mark.parametrize("table,job", CASES, ids=[j.__name__ for _, j in CASES])
-def test_restart_gives_same_result(spark, landed_parts, table, job):
+def test_restart_gives_same_result(spark, landed_parts, table, job, monkeypatch):
+    # compact keyed results after every run, so reads mix a base snapshot
+    # with the log batches written after it
+    monkeypatch.setattr(jobs, "COMPACT_AFTER_BATCHES", 1)
     scratch, parts = landed_parts
     once = os.path.join(scratch, f"{job.__name__}-once")
     step = os.path.join(scratch, f"{job.__name__}-step")
