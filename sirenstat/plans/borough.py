@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.functions import is_critical_alarm, parse_wallclock, strip_code_prefix
 from sirenstat.operators.aggregates import mean_stddev, pivot_stats, station_counts
+from sirenstat.operators.cubes import cube_quantile, trim_cube, value_cube, weighted_mean_stddev
 from sirenstat.operators.filters import allowlist_filter
 from sirenstat.operators.joins import left_enrich, period_enrich
 from sirenstat.operators.outliers import iqr_filter, iterative_trim, tukey_fences, within_fences
@@ -33,6 +34,36 @@ SEVERITY_COLUMNS = (
 
 
 # ---------------------------------------------------------------- builders
+def clean_cube(raw: DataFrame, keys) -> DataFrame:
+    """The borough study's clean population as a (keys..., response_s, n)
+    cube: pre-trim rows collapsed in one pass and checkpointed (the cube is
+    bounded by keys x distinct response values, so it is small at any
+    volume), then trimmed by the global fences of all pre-trim responses.
+    The raw incidents are scanned once; the fences and the statistics both
+    read the checkpointed cube."""
+    cube = checkpointed(value_cube(ny_pretrim(raw), keys, "response_s"))
+    return trim_cube(cube, "response_s", profiles.TUKEY_K)
+
+
+def borough_response_stats_from_cube(cube: DataFrame, firehouses: DataFrame) -> DataFrame:
+    """``borough_response_stats`` from a (borough, response_s, n) clean cube."""
+    stats = cube.groupBy("borough").agg(*weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s"))
+    stations = station_counts(firehouses, "borough", out_key="station_borough")
+    return left_enrich(stats, stations, "borough", "station_borough").select(
+        "borough", "mean_response_s", "stddev_response_s", "station_count"
+    )
+
+
+def severity_stats_from_cube(cube: DataFrame, keys) -> DataFrame:
+    """Per ``keys``, mean and deviation of response for the three severity
+    groups, from a (keys..., alarm_group, response_s, n) clean cube."""
+    aggs = []
+    for group, prefix in SEVERITY_COLUMNS:
+        aggs += weighted_mean_stddev("response_s", f"{prefix}_mean_s", f"{prefix}_stddev_s",
+                                     where=F.col("alarm_group") == F.lit(group))
+    return cube.groupBy(*keys).agg(*aggs)
+
+
 def borough_response_stats(clean: DataFrame, firehouses: DataFrame) -> DataFrame:
     """Mean and sample deviation of response per borough beside the number of
     firehouse rows listed under exactly that borough name (NULL if none)."""
@@ -59,22 +90,26 @@ def borough_year_alarm_traffic(clean: DataFrame, traffic: DataFrame) -> DataFram
 def ny_borough_response_report(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: how fast each borough is served, and with how many firehouses.
 
-    Written as the ``borough_response`` CSV report."""
-    result = borough_response_stats(ny_clean(ny_raw(spark, root)), read_raw(spark, root, "ny_firehouses"))
+    Computed from the clean (borough, response) cube, so the raw incidents
+    are scanned once. Written as the ``borough_response`` CSV report."""
+    cube = clean_cube(ny_raw(spark, root), ["borough"])
+    result = borough_response_stats_from_cube(cube, read_raw(spark, root, "ny_firehouses"))
     return publish_csv(spark, result, "borough_response", order_by=["borough"])
 
 
 def ny_yearly_alarm_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per year, response for initial, standard and critical alarms; a year
     with only unclassified alarms still gets a row of NULLs."""
-    result = yearly_alarm_trend(ny_clean(ny_raw(spark, root)))
+    result = severity_stats_from_cube(clean_cube(ny_raw(spark, root), ["year", "alarm_group"]), ["year"])
     return publish_csv(spark, result, "yearly_alarm_trend", order_by=["year"])
 
 
 def ny_borough_year_alarm_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Severity statistics per borough and year beside the year's traffic;
     stored partitioned by year so year filters prune folders."""
-    result = borough_year_alarm_traffic(ny_clean(ny_raw(spark, root)), borough_year_traffic(spark, root))
+    cube = clean_cube(ny_raw(spark, root), ["borough", "year", "alarm_group"])
+    result = period_enrich(severity_stats_from_cube(cube, ["borough", "year"]), borough_year_traffic(spark, root),
+                           ["borough", "year"])
     return publish_parquet(spark, result, "borough_year_alarm_traffic", partition_by=["year"])
 
 
@@ -82,19 +117,22 @@ def ny_borough_reports_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the borough study end to end and return how many rows each
     written report folder holds.
 
-    The raw incident file is scanned and parsed once: its narrow pre-trim
-    rows are checkpointed to the shared folder, and the fences, the trim and
-    both incident reports read that copy (which also spares a re-parse if
-    an executor is lost). The firehouse and traffic files are read once
-    each. The borough, traffic and yearly-trend reports are written as CSV
-    folders, replacing earlier output."""
-    pre = checkpointed(ny_pretrim(ny_raw(spark, root)).select("borough", "year", "alarm_group", "response_s"))
-    clean = iqr_filter(pre, "response_s", profiles.TUKEY_K)
+    The raw incident file is scanned and parsed once: the pre-trim rows are
+    collapsed into a (borough, year, alarm group, response) cube, which is
+    checkpointed to the shared folder (small, and safe from executor loss);
+    the fences, the trim and both incident reports read that cube. The
+    firehouse and traffic files are read once each. The borough, traffic
+    and yearly-trend reports are written as CSV folders, replacing earlier
+    output."""
+    keys = ["borough", "year", "alarm_group"]
+    cube = trim_cube(checkpointed(value_cube(ny_pretrim(ny_raw(spark, root)), keys, "response_s")),
+                     "response_s", profiles.TUKEY_K)
     firehouses = read_raw(spark, root, "ny_firehouses")
     written = {
-        "borough_response": publish_csv(spark, borough_response_stats(clean, firehouses), "borough_response"),
+        "borough_response": publish_csv(spark, borough_response_stats_from_cube(cube, firehouses),
+                                        "borough_response"),
         "borough_year_traffic": publish_csv(spark, borough_year_traffic(spark, root), "borough_year_traffic"),
-        "yearly_alarm_trend": publish_csv(spark, yearly_alarm_trend(clean), "yearly_alarm_trend"),
+        "yearly_alarm_trend": publish_csv(spark, severity_stats_from_cube(cube, ["year"]), "yearly_alarm_trend"),
     }
     counts = [df.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"))
               for name, df in written.items()]
@@ -117,10 +155,10 @@ def ny_response_fences(spark: SparkSession, root: str) -> DataFrame:
 
 def ny_borough_alarm_stats(spark: SparkSession, root: str) -> DataFrame:
     """Response per borough and severity group, unclassified included."""
-    clean = ny_clean(ny_raw(spark, root))
-    return clean.groupBy("borough", "alarm_group").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        *mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
+    cube = clean_cube(ny_raw(spark, root), ["borough", "alarm_group"])
+    return cube.groupBy("borough", "alarm_group").agg(
+        F.sum("n").alias("incidents"),
+        *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
     )
 
 
@@ -148,28 +186,37 @@ def ny_alarm_group_handling_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def ny_borough_monthly_response(spark: SparkSession, root: str) -> DataFrame:
     """Monthly response series per borough (months without incidents absent)."""
-    clean = ny_clean(ny_raw(spark, root))
-    return clean.groupBy("borough", F.trunc(F.to_date("alarm_ts"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("incidents"),
-        *mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
+    pre = ny_pretrim(ny_raw(spark, root)).withColumn("month", F.trunc(F.to_date("alarm_ts"), "month"))
+    cube = trim_cube(checkpointed(value_cube(pre, ["borough", "month"], "response_s")), "response_s",
+                     profiles.TUKEY_K)
+    return cube.groupBy("borough", "month").agg(
+        F.sum("n").alias("incidents"),
+        *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
     )
 
 
 def ny_hourly_response_profile(spark: SparkSession, root: str) -> DataFrame:
     """Response by hour of day and borough, with the exact median."""
-    clean = ny_clean(ny_raw(spark, root))
-    return clean.groupBy("borough", F.hour("alarm_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.avg("response_s").alias("mean_response_s"),
-        percentile_disc("response_s", 0.5).cast("bigint").alias("p50_s"),
+    pre = ny_pretrim(ny_raw(spark, root)).withColumn("hour", F.hour("alarm_ts"))
+    cube = trim_cube(checkpointed(value_cube(pre, ["borough", "hour"], "response_s")), "response_s",
+                     profiles.TUKEY_K)
+    stats = cube.groupBy("borough", "hour").agg(
+        F.sum("n").alias("incidents"),
+        (F.sum(F.col("n") * F.col("response_s")) / F.sum("n")).alias("mean_response_s"),
+    )
+    median = cube_quantile(cube, ["borough", "hour"], "response_s", 0.5, "p50_s")
+    return stats.join(median, ["borough", "hour"]).select(
+        "borough", "hour", "incidents", "mean_response_s", F.col("p50_s").cast("bigint")
     )
 
 
 def ny_borough_yoy_change(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of mean response per borough, against the
     calendar year before (NULL when that year has no rows)."""
-    clean = ny_clean(ny_raw(spark, root))
-    yearly = clean.groupBy("borough", "year").agg(F.avg("response_s").alias("mean_response_s"))
+    cube = clean_cube(ny_raw(spark, root), ["borough", "year"])
+    yearly = cube.groupBy("borough", "year").agg(
+        (F.sum(F.col("n") * F.col("response_s")) / F.sum("n")).alias("mean_response_s")
+    )
     prev = yearly.select(
         "borough", (F.col("year") + 1).alias("year"), F.col("mean_response_s").alias("prev_mean_s")
     )
@@ -216,10 +263,10 @@ def ny_critical_alarm_share_by_year(spark: SparkSession, root: str) -> DataFrame
 def ny_borough_year_response_vs_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per borough and year: incidents and response beside the year's traffic
     volume, and responses per million counted vehicles."""
-    clean = ny_clean(ny_raw(spark, root))
-    stats = clean.groupBy("borough", "year").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        *mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
+    cube = clean_cube(ny_raw(spark, root), ["borough", "year"])
+    stats = cube.groupBy("borough", "year").agg(
+        F.sum("n").alias("incidents"),
+        *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
     )
     out = period_enrich(stats, borough_year_traffic(spark, root), ["borough", "year"])
     tv = F.col("traffic_volume")
@@ -233,8 +280,10 @@ def borough_traffic_response_correlation(spark: SparkSession, root: str) -> Data
     """Per borough, Pearson correlation across years of yearly traffic volume
     and yearly mean response (NULL with fewer than three paired years or a
     constant side)."""
-    clean = ny_clean(ny_raw(spark, root))
-    yearly = clean.groupBy("borough", "year").agg(F.avg("response_s").alias("mean_response_s"))
+    cube = clean_cube(ny_raw(spark, root), ["borough", "year"])
+    yearly = cube.groupBy("borough", "year").agg(
+        (F.sum(F.col("n") * F.col("response_s")) / F.sum("n")).alias("mean_response_s")
+    )
     traffic = borough_year_traffic(spark, root).filter(F.col("traffic_volume").isNotNull())
     paired = yearly.join(traffic, ["borough", "year"], "left").withColumn(
         "paired", F.col("traffic_volume").isNotNull()

@@ -245,3 +245,24 @@ def test_iterative_trim_matches_brute_force(spark):
         df = spark.createDataFrame([(v,) for v in values], "v long")
         got = [tuple(r) for r in iterative_trim(df, "v").orderBy("round").collect()]
         assert got == brute_fixpoint(values)
+
+
+def test_cube_statistics_match_row_statistics(spark):
+    from sirenstat.operators.cubes import cube_quantile, trim_cube, value_cube, weighted_mean_stddev
+
+    rng = random.Random(31)
+    rows = [(rng.choice("abc"), rng.choice([None, rng.randint(-20, 200), rng.randint(0, 5000)]))
+            for _ in range(600)] + [("d", 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    cube = trim_cube(value_cube(df, ["g"], "v"), "v")
+    got = {r.g: r for r in cube.groupBy("g").agg(*weighted_mean_stddev("v", "m", "s", count_name="n")).collect()}
+    med = {r.g: r.p for r in cube_quantile(cube, ["g"], "v", 0.5, "p").collect()}
+    trimmed = iqr_filter(df, "v")
+    want = {r.g: r for r in trimmed.groupBy("g").agg(F.avg("v").alias("m"), F.stddev_samp("v").alias("s"),
+                                                     F.count("v").alias("n")).collect()}
+    assert set(got) == set(want)
+    for g, w in want.items():
+        assert got[g].n == w.n and math.isclose(got[g].m, w.m, rel_tol=1e-12)
+        assert (got[g].s is None and w.s is None) or math.isclose(got[g].s, w.s, rel_tol=1e-9)
+        vals = [r.v for r in trimmed.filter(F.col("g") == g).collect()]
+        assert med[g] == nearest_rank(vals, 0.5)
