@@ -81,8 +81,9 @@ def ny_typed(raw: DataFrame) -> DataFrame:
     return ny_typed_from_times(with_times(raw, NEW_YORK))
 
 
-def ny_typed_from_times(df: DataFrame) -> DataFrame:
-    """Canonical New York columns from raw rows that already carry times."""
+def ny_typed_from_times(df: DataFrame, extra=()) -> DataFrame:
+    """Canonical New York columns (plus ``extra`` passthrough columns) from
+    raw rows that already carry times."""
     return df.select(
         F.col("im_incident_key").alias("incident_id"),
         F.col("incident_type_desc").alias("incident_type"),
@@ -91,6 +92,7 @@ def ny_typed_from_times(df: DataFrame) -> DataFrame:
         F.col("highest_level_desc").alias("alarm_level"),
         "zip_code", "response_s", "handling_s", "total_s", "year",
         classify_alarm("highest_level_desc").alias("alarm_group"),
+        *extra,
     )
 
 

@@ -10,7 +10,15 @@ from sirenstat import profiles
 from sirenstat.functions import classify_alarm, normalize_zip, zoned_seconds_between
 from sirenstat.operators.dedup import duplicate_key_report
 from sirenstat.operators.profiling import column_profile
-from sirenstat.plans.incidents import ny_raw, ny_typed, ny_typed_from_times, sf_raw, sf_typed, with_times
+from sirenstat.plans.incidents import (
+    NY_TYPED_COLUMNS,
+    ny_raw,
+    ny_typed,
+    ny_typed_from_times,
+    sf_raw,
+    sf_typed,
+    with_times,
+)
 from sirenstat.plans.reports import publish_parquet
 from sirenstat.profiles import NEW_YORK
 from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
@@ -36,34 +44,47 @@ def ny_validation_rules() -> list[tuple[str, Column, Column]]:
 
 
 def split_validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows passing every rule, one quarantine row per failed rule).
-    Times are parsed once and shared by the rules and the typed columns;
-    each rule is a plain boolean column, so validation stays in generated
-    code."""
-    rules = ny_validation_rules()
-    flags = {f"__fail_{name}": failed for name, failed, _ in rules}
-    checked = with_times(raw, NEW_YORK).withColumns(flags)
-    any_failed = F.lit(False)
-    for flag in flags:
-        any_failed = any_failed | F.col(flag)
-    good = ny_typed_from_times(checked.filter(~any_failed))
-    failures = F.array(*[
-        F.when(F.col(f"__fail_{name}"), F.struct(F.lit(name).alias("rule"), value.alias("raw_value")))
-        for name, _, value in rules
-    ])
-    bad = checked.filter(any_failed).select("im_incident_key", F.explode(failures).alias("f")).filter(
-        F.col("f").isNotNull()
-    ).select("im_incident_key", "f.rule", "f.raw_value")
+    """(typed rows passing every rule, one quarantine row per failed rule)
+    as two lazy frames over one parse of the times."""
+    routed = validated_rows(raw)
+    good = routed.filter(F.col("status") == "clean").select(*NY_TYPED_COLUMNS)
+    bad = routed.filter(F.col("status") == "quarantine").select(
+        F.col("incident_id").alias("im_incident_key"), "rule", "raw_value"
+    )
     return good, bad
 
 
+def validated_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row routed by validation, in one frame: a passing row once
+    with ``status`` 'clean', a failing row once per failed rule with
+    ``status`` 'quarantine', ``rule`` and the offending ``raw_value``; all
+    rows carry the typed columns. Times are parsed once; each rule is a
+    plain boolean column, so validation stays in generated code."""
+    rules = ny_validation_rules()
+    checked = with_times(raw, NEW_YORK)
+    failures = F.array_compact(F.array(*[
+        F.when(failed, F.struct(F.lit(name).alias("rule"), value.alias("raw_value")))
+        for name, failed, value in rules
+    ]))
+    typed = ny_typed_from_times(checked.withColumn("__failures", failures), extra=["__failures"])
+    exploded = typed.select(*NY_TYPED_COLUMNS, F.explode_outer("__failures").alias("__f"))
+    return exploded.select(
+        *NY_TYPED_COLUMNS,
+        F.when(F.col("__f").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
+        F.col("__f.rule").alias("rule"), F.col("__f.raw_value").alias("raw_value"),
+    )
+
+
 def ny_incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Validate raw New York rows: failing rows go to the quarantine table
-    (one row per failed rule), the rest to the clean typed table. Returns
-    the quarantine table."""
-    good, bad = split_validated(ny_raw(spark, root))
-    publish_parquet(spark, good, "ny_incidents_validated", partition_by=["year"], cluster_by=["year", "alarm_ts"])
-    return publish_parquet(spark, bad, "ny_incidents_quarantine")
+    """Validate raw New York rows in one pass and write them as one table
+    partitioned by ``status``: the clean typed rows under ``status=clean``,
+    one row per failed rule under ``status=quarantine``. Returns the
+    quarantine rows."""
+    table = publish_parquet(spark, validated_rows(ny_raw(spark, root)), "ny_incidents_validated",
+                            partition_by=["status"])
+    return table.filter(F.col("status") == "quarantine").select(
+        F.col("incident_id").alias("im_incident_key"), "rule", "raw_value"
+    )
 
 
 def ny_incident_typed_load(spark: SparkSession, root: str) -> DataFrame:

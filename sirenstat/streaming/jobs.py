@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sirenstat import profiles
 from sirenstat.functions import is_critical_alarm, parse_wallclock, strip_code_prefix
 from sirenstat.operators.sessions import gap_sessions
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import NY_TYPED_COLUMNS, with_times
-from sirenstat.plans.quality import split_validated
+from sirenstat.plans.quality import validated_rows
 from sirenstat.plans.sf_reports import LATE_LOAD_S, with_load_lag
 from sirenstat.plans.traffic import COUNT_IDENTITY
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO
@@ -195,18 +196,21 @@ def stream_ny_zip_daily_percentiles(spark: SparkSession, root: str, max_files_pe
 def stream_ny_validated_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                                source_dir: str | None = None) -> DataFrame:
     """Route each incoming New York row to the typed table or, if it fails a
-    validation rule, to the quarantine table; returns the typed table."""
+    validation rule, to the quarantine table (one row per failed rule);
+    returns the typed table. Each micro-batch is validated in one pass and
+    written once, partitioned by status."""
     s = stream_raw(spark, root, "ny_fire_incidents", max_files_per_trigger, source_dir)
     folder = job_folder(spark, "ny_validated_ingest", root, source_dir, s.schema.json())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_validated(batch)
-        good.write.mode("overwrite").parquet(f"{folder}/typed/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+        routed = validated_rows(batch)
+        routed.write.mode("overwrite").partitionBy("status").parquet(f"{folder}/routed/batch_id={batch_id}")
 
     run_until_caught_up(s.writeStream.foreachBatch(route), f"{folder}/checkpoint")
-    typed_schema = split_validated(spark.createDataFrame([], s.schema))[0].schema
-    return read_folder(spark, f"{folder}/typed", typed_schema).select(*NY_TYPED_COLUMNS)
+    schema = T.StructType(validated_rows(spark.createDataFrame([], s.schema)).schema.fields
+                          + [T.StructField("batch_id", T.LongType())])
+    routed = read_folder(spark, f"{folder}/routed", schema)
+    return routed.filter(F.col("status") == "clean").select(*NY_TYPED_COLUMNS)
 
 
 def sf_calls_stream_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,

@@ -47,7 +47,7 @@ def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger:
 
 # Folder layout of the sinks below; part of every job folder name, so that a
 # job never resumes from a checkpoint whose outputs it would misread.
-SINK_LAYOUT = "log-base-v2"
+SINK_LAYOUT = "log-base-v3"
 
 
 def job_folder(spark: SparkSession, job: str, root: str, source_dir: str | None = None,
