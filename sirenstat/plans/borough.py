@@ -231,11 +231,15 @@ def ny_borough_yoy_change(spark: SparkSession, root: str) -> DataFrame:
 def ny_borough_rolling_28d(spark: SparkSession, root: str) -> DataFrame:
     """Daily 28-day rolling mean response per borough, row-weighted.
 
-    Rows are first reduced to one (count, sum) per borough and day, so the
-    window runs over at most one row per calendar day, whatever the volume."""
-    clean = ny_clean(ny_raw(spark, root))
-    daily = clean.groupBy("borough", F.to_date("alarm_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("response_s").alias("total")
+    The pre-trim rows are collapsed once into a (borough, day, response)
+    cube and checkpointed, so the raw incidents are read once; after the
+    trim each borough-day becomes one (count, sum) row, and the window runs
+    over at most one row per calendar day, whatever the volume."""
+    pre = ny_pretrim(ny_raw(spark, root)).withColumn("day", F.to_date("alarm_ts"))
+    cube = trim_cube(checkpointed(value_cube(pre, ["borough", "day"], "response_s")), "response_s",
+                     profiles.TUKEY_K)
+    daily = cube.groupBy("borough", "day").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("response_s")).alias("total")
     )
     w = Window.partitionBy("borough").orderBy(F.unix_date("day")).rangeBetween(-27, 0)
     n = F.sum("n").over(w)
