@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenstat.operators.cubes import cube_quantile, trim_cube, value_cube, weighted_mean_stddev
 from sirenstat.operators.filters import drop_missing, fill_missing
 from sirenstat.operators.joins import union_aligned
-from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.operators.outliers import sequential_iqr_filter
-from sirenstat.plans.incidents import ny_clean, ny_raw, sf_positive, sf_raw, sf_trimmed
+from sirenstat.operators.quantiles import percentile_disc
+from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw, sf_positive, sf_raw, sf_trimmed
 from sirenstat.plans.zips import ZIP_COLUMNS, ny_zip_stats, sf_zip_stats
+from sirenstat.profiles import TUKEY_K
 from sirenstat.sources.storage import checkpointed
 
 CROSS_CITY_COLUMNS = ["city", *ZIP_COLUMNS, "longitude", "latitude"]
@@ -70,14 +72,24 @@ def map_marker_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_city_yearly_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per city and alarm year: incidents, mean, deviation and exact median
-    response under each city's own cleaning policy."""
-    ny = ny_clean(ny_raw(spark, root)).select(F.lit("New York").alias("city"), "year", "response_s")
-    sf = sf_trimmed(sf_raw(spark, root), materialize=True).select(F.lit("San Francisco").alias("city"), "year", "response_s")
-    return ny.unionByName(sf).groupBy("city", "year").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.avg("response_s").alias("mean_response_s"),
-        F.stddev_samp("response_s").alias("stddev_response_s"),
-        percentile_disc("response_s", 0.5).cast("bigint").alias("p50_response_s"),
+    response under each city's own cleaning policy.
+
+    Both populations are reduced to (city, year, response, rows) cubes - New
+    York's from one scan through its trimmed cube, San Francisco's from its
+    checkpointed trimmed rows - and the statistics are weighted sums and
+    per-group cumulative counts over the cubes."""
+    ny = trim_cube(checkpointed(value_cube(ny_pretrim(ny_raw(spark, root)), ["year"], "response_s")),
+                   "response_s", TUKEY_K).withColumn("city", F.lit("New York"))
+    sf = value_cube(sf_trimmed(sf_raw(spark, root), materialize=True), ["year"], "response_s").withColumn(
+        "city", F.lit("San Francisco"))
+    cube = ny.select("city", "year", "response_s", "n").unionByName(sf.select("city", "year", "response_s", "n"))
+    stats = cube.groupBy("city", "year").agg(
+        *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s", count_name="incidents")
+    )
+    median = cube_quantile(cube, ["city", "year"], "response_s", 0.5, "p50_response_s")
+    return stats.join(median, ["city", "year"]).select(
+        "city", "year", "incidents", "mean_response_s", "stddev_response_s",
+        F.col("p50_response_s").cast("bigint"),
     )
 
 

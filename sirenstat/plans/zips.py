@@ -15,6 +15,8 @@ only, stations only, or both all appear.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from sirenstat.plans.incidents import (
 )
 from sirenstat.plans.reports import publish_csv
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO
+from sirenstat.sources.storage import checkpointed
 from sirenstat.sources.tables import read_raw
 
 PLACEHOLDER_ZIP = "99999"  # ZIP keyed in when the real one is unknown
@@ -70,10 +73,16 @@ def untrimmed_zip_stats(df: DataFrame, counted: str, min_incidents: int = profil
     return min_support_filter(stats, "incident_count", min_incidents, inclusive=True)
 
 
-def trimmed_rows(df: DataFrame, k: float = profiles.TUKEY_K) -> DataFrame:
-    """Positive durations, then the sequential response/handling trim."""
+def trimmed_rows(df: DataFrame, k: float = profiles.TUKEY_K, materialize: bool = False,
+                 keep: Sequence[str] = ("zip_code",)) -> DataFrame:
+    """Positive durations, then the sequential response/handling trim. With
+    ``materialize`` the narrow positive rows (``keep`` plus both durations)
+    are checkpointed first, so the raw rows are scanned and parsed once
+    instead of once per trim pass."""
     df = require_complete(df, ["response_s", "handling_s"])
     df = df.filter((F.col("response_s") > 0) & (F.col("handling_s") > 0))
+    if materialize:
+        df = checkpointed(df.select(*keep, "response_s", "handling_s"))
     return sequential_iqr_filter(df, ["response_s", "handling_s"], k)
 
 
@@ -120,7 +129,7 @@ def sf_zip_response_trimmed(spark: SparkSession, root: str) -> DataFrame:
 
 def ny_zip_response_trimmed(spark: SparkSession, root: str) -> DataFrame:
     """The trimmed (San Francisco) policy applied to New York."""
-    stats = trimmed_zip_stats(trimmed_rows(_ny_rows(spark, root)))
+    stats = trimmed_zip_stats(trimmed_rows(_ny_rows(spark, root), materialize=True))
     return full_coverage_join(stats, ny_station_side(spark, root), "zip_code").select(*ZIP_COLUMNS)
 
 
