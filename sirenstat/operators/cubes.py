@@ -20,9 +20,28 @@ from pyspark.sql import functions as F
 from sirenstat.operators.quantiles import histogram_quantiles
 
 
-def value_cube(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """(keys..., value, n) for rows whose ``value`` is not NULL."""
-    return df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+def value_cube(df: DataFrame, keys: Sequence[str], value: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """(keys..., value, n, extra...) for rows whose ``value`` is not NULL;
+    ``extra`` are further aggregates per cell (for example sums of another
+    measure), which stay exact under a trim on ``value`` because a trim
+    keeps or drops whole cells."""
+    return df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"), *extra)
+
+
+def moment_sums(measure: str, prefix: str) -> list[Column]:
+    """Per-cell count, sum and sum of squares of ``measure`` (NULLs skipped),
+    named ``<prefix>_n``, ``<prefix>_s1``, ``<prefix>_s2``."""
+    v = F.col(measure).cast("double")
+    return [F.count(measure).alias(f"{prefix}_n"), F.sum(v).alias(f"{prefix}_s1"), F.sum(v * v).alias(f"{prefix}_s2")]
+
+
+def moments_mean_stddev(prefix: str, mean_name: str, stddev_name: str) -> list[Column]:
+    """Aggregates over cube cells carrying ``moment_sums``: mean and sample
+    deviation of the measure (NULL without rows, deviation NULL for one)."""
+    cnt = F.sum(f"{prefix}_n")
+    s1, s2 = F.sum(f"{prefix}_s1"), F.sum(f"{prefix}_s2")
+    var = F.greatest((s2 - s1 * s1 / cnt) / (cnt - 1), F.lit(0.0))
+    return [F.when(cnt > 0, s1 / cnt).alias(mean_name), F.when(cnt > 1, F.sqrt(var)).alias(stddev_name)]
 
 
 def cube_fences(cube: DataFrame, value: str, k: float = 1.5) -> DataFrame:

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.functions import is_critical_alarm, parse_wallclock, strip_code_prefix
 from sirenstat.operators.aggregates import mean_stddev, pivot_stats, station_counts
-from sirenstat.operators.cubes import cube_quantile, trim_cube, value_cube, weighted_mean_stddev
+from sirenstat.operators.cubes import (
+    cube_quantile,
+    moment_sums,
+    moments_mean_stddev,
+    trim_cube,
+    value_cube,
+    weighted_mean_stddev,
+)
 from sirenstat.operators.filters import allowlist_filter
 from sirenstat.operators.joins import left_enrich, period_enrich
-from sirenstat.operators.outliers import iqr_filter, iterative_trim, tukey_fences, within_fences
-from sirenstat.operators.quantiles import percentile_disc
+from sirenstat.operators.outliers import iterative_trim, tukey_fences, within_fences
 from sirenstat.operators.ranking import top_k_per_group
 from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
@@ -164,24 +170,32 @@ def ny_borough_alarm_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def ny_borough_total_time_stats(spark: SparkSession, root: str) -> DataFrame:
     """Handling and total (alarm to last unit cleared) time per borough over
-    rows whose close time parses."""
-    clean = ny_clean(ny_raw(spark, root))
-    return clean.groupBy("borough").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.count("close_ts").alias("closed"),
-        *mean_stddev("handling_s", "mean_handling_s", "stddev_handling_s"),
-        *mean_stddev("total_s", "mean_total_s", "stddev_total_s"),
+    rows whose close time parses; one raw scan through a response cube
+    whose cells carry handling and total moment sums."""
+    cube = value_cube(ny_pretrim(ny_raw(spark, root)), ["borough"], "response_s",
+                      [*moment_sums("handling_s", "h"), *moment_sums("total_s", "t")])
+    cube = trim_cube(checkpointed(cube), "response_s", profiles.TUKEY_K)
+    return cube.groupBy("borough").agg(
+        F.sum("n").alias("incidents"),
+        F.sum("h_n").alias("closed"),
+        *moments_mean_stddev("h", "mean_handling_s", "stddev_handling_s"),
+        *moments_mean_stddev("t", "mean_total_s", "stddev_total_s"),
     )
 
 
 def ny_alarm_group_handling_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Handling time per severity group and year, over closed incidents."""
-    clean = ny_clean(ny_raw(spark, root)).filter(F.col("close_ts").isNotNull())
-    return clean.groupBy("alarm_group", "year").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        *mean_stddev("handling_s", "mean_handling_s", "stddev_handling_s"),
-        F.max("handling_s").alias("max_handling_s"),
+    """Handling time per severity group and year, over closed incidents; one
+    raw scan through a response cube carrying handling moment sums and
+    maxima."""
+    cube = value_cube(ny_pretrim(ny_raw(spark, root)), ["alarm_group", "year"], "response_s",
+                      [*moment_sums("handling_s", "h"), F.max("handling_s").alias("h_max")])
+    cube = trim_cube(checkpointed(cube), "response_s", profiles.TUKEY_K)
+    out = cube.groupBy("alarm_group", "year").agg(
+        F.sum("h_n").alias("incidents"),
+        *moments_mean_stddev("h", "mean_handling_s", "stddev_handling_s"),
+        F.max("h_max").alias("max_handling_s"),
     )
+    return out.filter(F.col("incidents") > 0)
 
 
 def ny_borough_monthly_response(spark: SparkSession, root: str) -> DataFrame:
