@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from sirenstat.operators.cubes import cube_quantile, trim_cube, value_cube, weighted_mean_stddev
 from sirenstat.operators.filters import drop_missing, fill_missing
 from sirenstat.operators.joins import union_aligned
-from sirenstat.operators.outliers import sequential_iqr_filter
-from sirenstat.operators.quantiles import percentile_disc
-from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw, sf_positive, sf_raw, sf_trimmed
+from sirenstat.plans.incidents import ny_pretrim, ny_raw, sf_raw, sf_trimmed
 from sirenstat.plans.zips import ZIP_COLUMNS, ny_zip_stats, sf_zip_stats
 from sirenstat.profiles import TUKEY_K
 from sirenstat.sources.storage import checkpointed
@@ -97,16 +95,19 @@ def cross_city_hourly_response_profile(spark: SparkSession, root: str) -> DataFr
     """Response by hour of the alarm's local wall-clock time for both cities,
     each under its own cleaning policy (New York: cleaned and trimmed
     borough population; San Francisco: positive durations and both trims):
-    incidents, mean and exact median per (city, hour)."""
-    ny = ny_clean(ny_raw(spark, root)).select(
-        F.lit("New York").alias("city"), F.hour("alarm_ts").alias("hour"), "response_s"
+    incidents, mean and exact median per (city, hour), from (city, hour,
+    response, rows) cubes built in one scan of each city's incidents."""
+    ny_pre = ny_pretrim(ny_raw(spark, root)).withColumn("hour", F.hour("alarm_ts"))
+    ny = trim_cube(checkpointed(value_cube(ny_pre, ["hour"], "response_s")), "response_s", TUKEY_K)
+    sf_rows = sf_trimmed(sf_raw(spark, root), materialize=True).withColumn("hour", F.hour("alarm_ts"))
+    sf = value_cube(sf_rows, ["hour"], "response_s")
+    cube = ny.select(F.lit("New York").alias("city"), "hour", "response_s", "n").unionByName(
+        sf.select(F.lit("San Francisco").alias("city"), "hour", "response_s", "n"))
+    stats = cube.groupBy("city", "hour").agg(
+        F.sum("n").alias("incidents"),
+        (F.sum(F.col("n") * F.col("response_s")) / F.sum("n")).alias("mean_response_s"),
     )
-    sf_rows = sf_positive(sf_raw(spark, root)).select("zipcode", "year", "alarm_ts", "response_s", "handling_s")
-    sf = sequential_iqr_filter(sf_rows, ["response_s", "handling_s"]).select(
-        F.lit("San Francisco").alias("city"), F.hour("alarm_ts").alias("hour"), "response_s"
-    )
-    return ny.unionByName(sf).groupBy("city", "hour").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.avg("response_s").alias("mean_response_s"),
-        percentile_disc("response_s", 0.5).cast("bigint").alias("p50_s"),
+    median = cube_quantile(cube, ["city", "hour"], "response_s", 0.5, "p50_s")
+    return stats.join(median, ["city", "hour"]).select(
+        "city", "hour", "incidents", "mean_response_s", F.col("p50_s").cast("bigint")
     )

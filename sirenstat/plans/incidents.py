@@ -148,7 +148,7 @@ def sf_positive(raw: DataFrame) -> DataFrame:
     return require_positive(df, ["response_s", "handling_s"])
 
 
-SF_TRIM_COLUMNS = ["zipcode", "year", "response_s", "handling_s", "longitude", "latitude"]
+SF_TRIM_COLUMNS = ["zipcode", "year", "alarm_ts", "response_s", "handling_s", "longitude", "latitude"]
 
 
 def sf_trimmed(raw: DataFrame, k: float = profiles.TUKEY_K, materialize: bool = False) -> DataFrame:
