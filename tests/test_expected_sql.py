@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sirenstat.plans import borough, cross_city, quality, sf_reports, traffic, zips
-from sirenstat.plans.reference_sql import BY_QUERY
+from sirenstat.plans.expected_sql import BY_QUERY
 from sirenstat.streaming import jobs
 from tests.compare import assert_same_bag, duckdb_rows
 
@@ -20,7 +20,7 @@ def _report(name):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     df = _report(name)(spark, sf001)
     actual = df.collect()
     expected = duckdb_rows(sf001, BY_QUERY[name])
@@ -28,7 +28,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
     """The same on a copy of the tables with extra NULLs, repeated rows and
     repeated keys."""
     df = _report(name)(spark, odd)
