@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenstat.functions import is_critical_alarm, parse_wallclock
-from sirenstat.plans.incidents import ny_clean, ny_raw, sf_positive, sf_raw
-from sirenstat.profiles import NY_TIME_PATTERN
+from sirenstat.operators.cubes import trim_cube, value_cube
+from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw, sf_positive, sf_raw
+from sirenstat.profiles import NY_TIME_PATTERN, TUKEY_K
 from sirenstat.sources.storage import checkpointed, output_path
 
 TRAIN_LAST_YEAR = 2021
@@ -176,15 +177,17 @@ def sf_station_site_clusters(spark: SparkSession, root: str, k: int = 10, seed:
 def borough_incident_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next year's monthly incidents and mean response per borough.
 
-    Yearly incident totals and mean response per borough get a least-squares
+    The clean population is read once, as a checkpointed (borough, year,
+    month, response) cube. Yearly incident totals and mean response per
+    borough get a least-squares
     linear trend (``regr_slope``/``regr_intercept`` aggregates); each month
     takes its historical share of the year's incidents and its historical
     offset from the yearly mean response."""
-    clean = ny_clean(ny_raw(spark, root)).select("borough", "year", F.month("alarm_ts").alias("m"), "response_s")
-    monthly = clean.groupBy("borough", "year", "m").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("response_s").alias("mean_r")
-    )
-    yearly = clean.groupBy("borough", "year").agg(F.count(F.lit(1)).alias("n"), F.avg("response_s").alias("mean_r"))
+    pre = ny_pretrim(ny_raw(spark, root)).withColumn("m", F.month("alarm_ts"))
+    cube = trim_cube(checkpointed(value_cube(pre, ["borough", "year", "m"], "response_s")), "response_s", TUKEY_K)
+    weighted = (F.sum(F.col("n") * F.col("response_s")) / F.sum("n")).alias("mean_r")
+    monthly = cube.groupBy("borough", "year", "m").agg(F.sum("n").alias("n"), weighted)
+    yearly = cube.groupBy("borough", "year").agg(F.sum("n").alias("n"), weighted)
     trend = yearly.groupBy("borough").agg(
         F.max("year").alias("last_year"),
         F.expr("regr_slope(n, year)").alias("n_slope"), F.expr("regr_intercept(n, year)").alias("n_icpt"),
