@@ -24,7 +24,7 @@ from sirenstat.operators.cubes import (
 )
 from sirenstat.operators.filters import allowlist_filter
 from sirenstat.operators.joins import left_enrich, period_enrich
-from sirenstat.operators.outliers import iterative_trim, tukey_fences, within_fences
+from sirenstat.operators.outliers import iqr_filter, iterative_trim, tukey_fences, within_fences
 from sirenstat.operators.ranking import top_k_per_group
 from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
@@ -335,10 +335,12 @@ def stratified_incident_sample(spark: SparkSession, root: str, fraction: float =
     per-borough histogram of keys bucketed to 1/4096, so no window ever
     spans a whole borough: only the one boundary bucket per borough is
     ranked row by row."""
-    clean = ny_clean(ny_raw(spark, root)).select(
+    pre = ny_pretrim(ny_raw(spark, root)).select(
         F.col("im_incident_key"), "borough", F.col("highest_level_desc").alias("alarm_level"), "response_s"
     ).withColumn("u", F.rand(seed)).withColumn("bucket", F.floor(F.col("u") * 4096).cast("int"))
-    clean = checkpointed(clean)  # freeze the random keys
+    # one raw scan: the narrow pre-trim rows are checkpointed with their
+    # random keys frozen, and the trim reads that copy
+    clean = iqr_filter(checkpointed(pre), "response_s", profiles.TUKEY_K)
     hist = clean.groupBy("borough", "bucket").agg(F.count(F.lit(1)).alias("c"))
     totals = hist.groupBy("borough").agg(F.sum("c").alias("r"))
     w = Window.partitionBy("borough").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
