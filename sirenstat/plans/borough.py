@@ -1,9 +1,11 @@
 """New York borough study: response time per borough, year and severity,
 set beside firehouse counts and road traffic volume.
 
-All reports here share one population, ``incidents.ny_clean``: valid
+All reports here share one population (``incidents.ny_clean``): valid
 borough, complete record, alarm year 2013-2023, response inside the global
-Tukey fences.
+Tukey fences. Reports that only aggregate response build it as a
+checkpointed (keys x response value) cube, so the raw incidents are read
+once; the fences then come from the cube's value histogram.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from sirenstat.operators.filters import allowlist_filter
 from sirenstat.operators.joins import left_enrich, period_enrich
 from sirenstat.operators.outliers import iqr_filter, iterative_trim, tukey_fences, within_fences
 from sirenstat.operators.ranking import top_k_per_group
-from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw
+from sirenstat.plans.incidents import ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
 from sirenstat.plans.traffic import borough_year_traffic
 from sirenstat.sources.tables import read_raw
