@@ -29,9 +29,12 @@ _LENGTHS = np.stack([(np.arange(256) >> (2 * i) & 3) + 1 for i in range(4)], axi
 
 def pack_ranks(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Encode ids as (ids by falling frequency, control bytes, data bytes)."""
-    distinct, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype=np.uint32)
+    distinct, which = np.arange(int(ids.max(initial=0)) + 1, dtype=np.uint32), ids
+    if len(distinct) > 1 << 22:  # no vocabulary is that large
+        distinct, which = np.unique(ids, return_inverse=True)
+    counts = np.bincount(which, minlength=len(distinct))
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(distinct), dtype=np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
     values = rank[which]
     size = 1 + (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
