@@ -41,6 +41,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)  # quoted text may hold line breaks
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)

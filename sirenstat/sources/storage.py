@@ -79,13 +79,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Version numbers of the ``v=<n>`` sub-folders of ``folder``, ascending."""
+    """Version numbers of the finished ``v=<n>`` sub-folders of ``folder``,
+    ascending."""
+    return finished_folders(spark, folder, "v=")
+
+
+def finished_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix><n>`` sub-folders whose write finished, which
+    Spark marks with a ``_SUCCESS`` file. What an interrupted write left is
+    not among them."""
     fs, p = _fs_and_path(spark, folder)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            out.append(int(name[2:]))
-    return sorted(out)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    paths = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(int(q.getName()[len(prefix):]) for q in paths
+                  if q.getName().startswith(prefix) and q.getName()[len(prefix):].isdigit() and fs.exists(done(q, "_SUCCESS")))

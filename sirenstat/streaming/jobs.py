@@ -33,16 +33,10 @@ from sirenstat.streaming.sinks import (
 )
 
 
-# Log batches a keyed result may accumulate before it is compacted.
-COMPACT_AFTER_BATCHES = 50
-
-
 def _keyed_job(spark, job, root, stream: DataFrame, keys, source_dir=None) -> DataFrame:
     folder = job_folder(spark, job, root, source_dir, stream.schema.json())
     sink = KeyedUpdateSink(f"{folder}/result", keys, stream.schema)
     run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(sink.write), f"{folder}/checkpoint")
-    if sink.pending(spark) >= COMPACT_AFTER_BATCHES:
-        sink.compact(spark)
     return sink.read(spark)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from sirenstat import __version__
-from sirenstat.sources.storage import output_path
+from sirenstat.sources.storage import finished_folders, output_path
 from sirenstat.sources.tables import RAW_SCHEMAS, table_path
 
 
@@ -97,7 +97,7 @@ class KeyedUpdateSink:
         batch.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={batch_id}")
 
     def _bases(self, spark: SparkSession) -> list[int]:
-        return _numbered_folders(spark, f"{self.path}/base", "upto=")
+        return finished_folders(spark, f"{self.path}/base", "upto=")
 
     def log_batches(self, spark: SparkSession) -> list[int]:
         return _numbered_folders(spark, f"{self.path}/log", "batch_id=")

@@ -41,7 +41,13 @@ def landed_parts(spark, sf001):
 def test_restart_gives_same_result(spark, landed_parts, table, job, monkeypatch):
     # compact keyed results after every run, so reads mix a base snapshot
     # with the log batches written after it
-    monkeypatch.setattr(jobs, "COMPACT_AFTER_BATCHES", 1)
+    read = jobs.KeyedUpdateSink.read
+
+    def compact_and_read(sink, session):
+        sink.compact(session)
+        return read(sink, session)
+
+    monkeypatch.setattr(jobs.KeyedUpdateSink, "read", compact_and_read)
     scratch, parts = landed_parts
     once = os.path.join(scratch, f"{job.__name__}-once")
     step = os.path.join(scratch, f"{job.__name__}-step")
