@@ -18,9 +18,16 @@ threshold. The join is exact and never compares all pairs:
    sets of *different* components that still share keys are then compared.
    Either comparison is made only if the sets share as many keys as a link
    of their sizes implies.
-
-So a group of thousands of near copies costs as many comparisons as it has
-members, while no link between different components is missed.
+4. Two sets x and y compared with the same representative r are not compared
+   with each other for what they have from r. If they link and share nothing
+   that r lacks, their intersection is within ``x & r`` and their union holds
+   y and ``x - r``, so ``|y| <= |x & r| / t - |x - r|``, and the same the other
+   way round. Few sets meet these bounds; the rest are found by the shingles
+   that they share and r lacks.
+
+So a group of thousands of near copies costs about as many comparisons as it
+has members, linked or not, while no link between different components is
+missed.
 """
 
 from __future__ import annotations
@@ -38,6 +45,9 @@ from sirenstat.llm.text import blocks, mix, shingle_hashes
 from sirenstat.sources.storage import checkpointed
 
 MEMBER_BITS = 24
+#: Share of its keys that a set must have from a leading set to be compared with
+#: it. Links do not depend on it, only how many pairs are left for later.
+LED_SHARE = 0.1
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -190,8 +200,13 @@ def _chosen_sets(width: int, bits: np.ndarray):
     return run
 
 
-def _linked(threshold: float):
-    """Keep the pairs whose sets reach the threshold."""
+COMPARED = "a long, b long, linked boolean, size long, kept long, bound long, added array<long>"
+
+
+def _compared(threshold: float):
+    """For each pair (a, b) with both sets' shingles: whether they link, the
+    size of b, how many shingles it has from a, the largest set that b can link
+    with by those alone, and its other shingles."""
     share = round(threshold * 100)
 
     def unpack(value: bytes) -> np.ndarray:
@@ -201,23 +216,30 @@ def _linked(threshold: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            linked, size, kept, bound, added = [], [], [], [], []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = unpack(x.as_py()), unpack(y.as_py())
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= share * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                more = np.setdiff1d(y, x, assume_unique=True)
+                both = len(y) - len(more)
+                linked.append(100 * both >= share * (len(x) + len(more)))
+                size.append(len(y))
+                kept.append(both)
+                bound.append(100 * both // share - len(more))
+                added.append(more.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), *[pa.array(c, pa.int64()) for c in (size, kept, bound)],
+                 pa.array(added, pa.list_(pa.int64()))], ["a", "b", "linked", "size", "kept", "bound", "added"])
     return run
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Of the candidate pairs (a, b) of set ids, those that link."""
+def _compare(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Compare the candidate pairs (a, b) of set ids, see :func:`_compared`."""
     members = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id")))
     sets = (texts.mapInArrow(_chosen_sets(width, _bitmap(members)), "set_id long, shingles binary")
             .groupBy("set_id").agg(F.min("shingles").alias("shingles")))
     return (pairs.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .select("a", "b", "of_a", "of_b").mapInArrow(_linked(threshold), "a long, b long"))
+            .select("a", "b", "of_a", "of_b").mapInArrow(_compared(threshold), COMPARED))
 
 
 def _enough(rows: DataFrame, threshold: float) -> DataFrame:
@@ -229,6 +251,61 @@ def _enough(rows: DataFrame, threshold: float) -> DataFrame:
             .where(F.col("common") >= F.least("least_a", "least_b") - most))
 
 
+def _representatives(led: DataFrame) -> DataFrame:
+    """For each set b, of the leading sets a that it shares ``common`` keys
+    with, the closest and, among those nearly as close, the one that leads most
+    sets (``hub``), so that a large group has one hub."""
+    closest = led.groupBy("b").agg(F.max("common").alias("best"), F.max_by("a", F.struct("common", "a")).alias("closest"))
+    fans = led.groupBy("a").agg(F.count("*").alias("fans"))
+    return (led.join(closest, "b").where(F.col("common") >= 0.6 * F.col("best")).join(fans, "a")
+            .groupBy("b", "closest").agg(F.max_by("a", F.struct("fans", "a")).alias("hub")))
+
+
+def _sides(rows: DataFrame, *columns: str) -> list[DataFrame]:
+    """The rows twice, for a join with themselves on the first column."""
+    return [rows.select(columns[0], *[F.col(c).alias(f"{c}_{side}") for c in columns[1:]]) for side in "ab"]
+
+
+def _pairs_by_key(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets with different labels under the same key that could link.
+
+    Under each key, the sets compared with its most frequent representative
+    (``own``) meet each other only within the bounds of their sizes."""
+    most = (rows.where("rep is not null").groupBy("key", "rep").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+            .groupBy("key").agg(F.max(F.struct("n", "rep", "smallest")).alias("top")))
+    head = F.col("set_id") == F.col("top.rep")
+    rows = (rows.join(most, "key", "left")
+            .withColumn("own", F.coalesce(head | (F.col("rep") == F.col("top.rep")), F.lit(False)))
+            .withColumn("linked", head | F.col("linked"))
+            .withColumn("bound", F.when(head, F.floor(F.col("size") / threshold + 1e-9)).otherwise(F.col("bound")))
+            .withColumn("open", F.col("own") & ~F.col("linked") & (F.col("bound") >= F.col("top.smallest"))))
+    one, two = _sides(rows, "key", "set_id", "size", "least", "label", "own", "linked", "bound", "open")
+    others = one.where("not own_a").join(two, "key").where("label_a <> label_b and (own_b or label_a < label_b)")
+    within = (one.where("open_a").join(two.where("own_b and (open_b or linked_b)"), "key")
+              .where("label_a <> label_b and size_b <= bound_a and size_a <= bound_b and (linked_b or label_a < label_b)"))
+    side = [F.struct(F.col(f"set_id_{s}").alias("id"), F.col(f"size_{s}").alias("size"), F.col(f"least_{s}").alias("least")) for s in "ab"]
+    met = others.union(within).select(F.least(*side).alias("x"), F.greatest(*side).alias("y"))
+    return _enough(met.select(F.col("x.id").alias("a"), F.col("x.size").alias("size_a"), F.col("x.least").alias("least_a"),
+                              F.col("y.id").alias("b"), F.col("y.size").alias("size_b"), F.col("y.least").alias("least_b")), threshold).select("a", "b")
+
+
+def _pairs_by_addition(near: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets with different labels and the same representative that
+    share shingles it lacks, and enough of them for a link."""
+    rows = (near.join(labels, near.b == labels.node, "left")
+            .select(F.explode("added").alias("shingle"), F.col("a").alias("rep"), F.col("b").alias("set_id"), "size", "kept",
+                    F.coalesce("component", "b").alias("label"))
+            .withColumn("key", F.xxhash64("rep", "shingle")))
+    mixed = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+    one, two = _sides(rows.join(mixed, "key"), "key", "set_id", "size", "kept", "label")
+    total = F.col("size_a") + F.col("size_b")
+    return (one.join(two, "key").where("label_a < label_b")
+            .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+            .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "size_a", "size_b", "kept_a", "kept_b").agg(F.count("*").alias("more"))
+            .where(F.col("more") + F.least("kept_a", "kept_b") >= total * (threshold / (1 + threshold)) - 1e-6)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
 def shingle_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents connected by shingle similarity of ``threshold`` or more.
 
@@ -251,20 +328,23 @@ def shingle_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
         typical = shared.groupBy("set_id", "least").agg((F.count("*") / F.col("least")).alias("part"))
         lead = (shared.join(typical, ["set_id", "least"]).groupBy("key")
                 .agg(F.max(F.struct("part", "set_id", "size", "least")).alias("lead")))
-        near = (_enough(shared.join(lead, "key").where("set_id <> lead.set_id")
-                        .select(F.col("lead.set_id").alias("a"), F.col("lead.size").alias("size_a"), F.col("lead.least").alias("least_a"),
-                                F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("least").alias("least_b")), threshold)
-                .groupBy("b").agg(F.max_by("a", "common").alias("a")).select("a", "b"))
-        links = scratch.save(_verify(scratch.save(near), texts, width, threshold))
+        led = (shared.join(lead, "key").where("set_id <> lead.set_id")
+               .where(F.least("size", "lead.size") >= threshold * F.greatest("size", "lead.size") - 1e-9)
+               .groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b"), "least").agg(F.count("*").alias("common"))
+               .where(F.col("common") >= LED_SHARE * F.col("least")).select("a", "b", "common"))
+        chosen = scratch.save(_representatives(scratch.save(led)))
+        near = chosen.select(F.explode(F.array_distinct(F.array("closest", "hub"))).alias("a"), "b")
+        near = scratch.save(_compare(near, texts, width, threshold))
+        links = near.where("linked").select("a", "b")
         groups = scratch.save(connected_components(links))
         labelled = (shared.join(groups, shared.set_id == groups.node, "left")
                     .select("key", "set_id", "size", "least", F.coalesce("component", "set_id").alias("label")))
         mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        left = scratch.save(labelled.join(mixed, "key").drop("low", "high"))
-        one, two = (left.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "least", "label")]) for side in "ab")
-        pairs = _enough(one.join(two, "key").where("label_a < label_b")
-                        .withColumnsRenamed({"set_id_a": "a", "set_id_b": "b"}), threshold)
-        more = scratch.save(_verify(scratch.save(pairs.select("a", "b").distinct()), texts, width, threshold))
+        near = near.join(chosen.select(F.col("hub").alias("a"), "b"), ["a", "b"])
+        met = near.select(F.col("b").alias("set_id"), F.col("a").alias("rep"), "linked", "bound")
+        left = scratch.save(labelled.join(mixed, "key").drop("low", "high").join(met, "set_id", "left"))
+        pairs = scratch.save(_pairs_by_key(left, threshold).union(_pairs_by_addition(near, groups, threshold)).distinct())
+        more = scratch.save(_compare(pairs, texts, width, threshold).where("linked").select("a", "b"))
         groups = connected_components(links.union(more))
         joined = (described.join(groups, described.set_id == groups.node, "left")
                   .select("doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("group_id")))

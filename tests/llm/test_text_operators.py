@@ -59,6 +59,11 @@ def test_near_duplicates_equal_all_pairs(spark, docs, nothing):
         for _ in range(i % 12):
             words[rng.randrange(120)] = f"edit{rng.randrange(99)}"
         rows.append((100 + i, " ".join(words)))
+    for i in range(60):  # parts of it, some with the same addition, then changed
+        words = prose(50, 120).split()[rng.randrange(30) :] + prose(60 + i % 3, 30).split()[: 10 * (i % 4)]
+        for _ in range(i % 5):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(9)}"
+        rows.append((200 + i, " ".join(words)))
     sets, group = [shingles(t) for _, t in rows], list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
