@@ -17,12 +17,6 @@ def mean_stddev(measure: str, mean_name: str, stddev_name: str) -> list[Column]:
     return [F.avg(measure).alias(mean_name), F.stddev_samp(measure).alias(stddev_name)]
 
 
-def group_mean_stddev(df: DataFrame, keys: Sequence[str], measure: str,
-                      mean_name: str = "mean", stddev_name: str = "stddev") -> DataFrame:
-    """Mean and sample deviation of ``measure`` per group."""
-    return df.groupBy(*keys).agg(*mean_stddev(measure, mean_name, stddev_name))
-
-
 def group_duration_stats(df: DataFrame, key: str, counted: str | None = None,
                          response: str = "response_s", handling: str = "handling_s",
                          extra: Sequence[Column] = ()) -> DataFrame:
@@ -64,17 +58,6 @@ def pivot_stats(df: DataFrame, keys: Sequence[str], category: str,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def pivot_first(stats: DataFrame, keys: Sequence[str], category: str,
-                values: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Reshape long rows (one per key and category) to wide columns
-    ``<value>_<measure>``."""
-    aggs = [
-        F.first(F.when(F.col(category) == F.lit(v), F.col(m)), ignorenulls=True).alias(f"{v}_{m}")
-        for v in values for m in measures
-    ]
-    return stats.groupBy(*keys).agg(*aggs)
-
-
 def summary_of_groups(stats: DataFrame, measure: str, mean_name: str, stddev_name: str) -> DataFrame:
     """Unweighted mean and sample deviation of per-group values (one row)."""
     return stats.agg(*mean_stddev(measure, mean_name, stddev_name))

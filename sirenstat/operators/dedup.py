@@ -27,11 +27,6 @@ def latest_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     return _pick(df, key, order, largest=True).select(*df.columns)
 
 
-def first_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Keep, per ``key``, the row with the smallest ``order`` tuple."""
-    return _pick(df, key, order, largest=False).select(*df.columns)
-
-
 def upsert_latest(curated: DataFrame | None, delivery: DataFrame, key: str,
                   order: Sequence[Column | str]) -> DataFrame:
     """Merge ``delivery`` into ``curated`` by ``key`` (update or insert),

@@ -102,14 +102,14 @@ def ny_borough_response_report(spark: SparkSession, root: str) -> DataFrame:
     are scanned once. Written as the ``borough_response`` CSV report."""
     cube = clean_cube(ny_raw(spark, root), ["borough"])
     result = borough_response_stats_from_cube(cube, read_raw(spark, root, "ny_firehouses"))
-    return publish_csv(spark, result, "borough_response", order_by=["borough"])
+    return publish_csv(spark, root, result, "borough_response", order_by=["borough"])
 
 
 def ny_yearly_alarm_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per year, response for initial, standard and critical alarms; a year
     with only unclassified alarms still gets a row of NULLs."""
     result = severity_stats_from_cube(clean_cube(ny_raw(spark, root), ["year", "alarm_group"]), ["year"])
-    return publish_csv(spark, result, "yearly_alarm_trend", order_by=["year"])
+    return publish_csv(spark, root, result, "yearly_alarm_trend", order_by=["year"])
 
 
 def ny_borough_year_alarm_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +118,7 @@ def ny_borough_year_alarm_traffic(spark: SparkSession, root: str) -> DataFrame:
     cube = clean_cube(ny_raw(spark, root), ["borough", "year", "alarm_group"])
     result = period_enrich(severity_stats_from_cube(cube, ["borough", "year"]), borough_year_traffic(spark, root),
                            ["borough", "year"])
-    return publish_parquet(spark, result, "borough_year_alarm_traffic", partition_by=["year"])
+    return publish_parquet(spark, root, result, "borough_year_alarm_traffic", partition_by=["year"])
 
 
 def ny_borough_reports_run(spark: SparkSession, root: str) -> DataFrame:
@@ -137,10 +137,10 @@ def ny_borough_reports_run(spark: SparkSession, root: str) -> DataFrame:
                      "response_s", profiles.TUKEY_K)
     firehouses = read_raw(spark, root, "ny_firehouses")
     written = {
-        "borough_response": publish_csv(spark, borough_response_stats_from_cube(cube, firehouses),
+        "borough_response": publish_csv(spark, root, borough_response_stats_from_cube(cube, firehouses),
                                         "borough_response"),
-        "borough_year_traffic": publish_csv(spark, borough_year_traffic(spark, root), "borough_year_traffic"),
-        "yearly_alarm_trend": publish_csv(spark, severity_stats_from_cube(cube, ["year"]), "yearly_alarm_trend"),
+        "borough_year_traffic": publish_csv(spark, root, borough_year_traffic(spark, root), "borough_year_traffic"),
+        "yearly_alarm_trend": publish_csv(spark, root, severity_stats_from_cube(cube, ["year"]), "yearly_alarm_trend"),
     }
     counts = [df.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"))
               for name, df in written.items()]

@@ -23,6 +23,7 @@ from sirenstat.plans.reports import publish_parquet
 from sirenstat.profiles import NEW_YORK
 from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
 
+
 def ny_validation_rules() -> list[tuple[str, Column, Column]]:
     """(rule, failed, offending raw text) for each New York validation rule:
     missing_key, bad_alarm_time, bad_arrival_time, bad_close_time,
@@ -43,31 +44,24 @@ def ny_validation_rules() -> list[tuple[str, Column, Column]]:
     ]
 
 
-def split_validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows passing every rule, one quarantine row per failed rule)
-    as two lazy frames over one parse of the times."""
-    routed = validated_rows(raw)
-    good = routed.filter(F.col("status") == "clean").select(*NY_TYPED_COLUMNS)
-    bad = routed.filter(F.col("status") == "quarantine").select(
-        F.col("incident_id").alias("im_incident_key"), "rule", "raw_value"
-    )
-    return good, bad
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row once, typed, with its failed rules and their offending
+    texts in ``failures`` (empty if it passes). Times are parsed once; each
+    rule is a plain boolean column, so validation stays in generated code."""
+    failures = F.array_compact(F.array(*[
+        F.when(failed, F.struct(F.lit(name).alias("rule"), value.alias("raw_value")))
+        for name, failed, value in ny_validation_rules()
+    ]))
+    typed = ny_typed_from_times(with_times(raw, NEW_YORK).withColumn("failures", failures), extra=["failures"])
+    return typed.select(*NY_TYPED_COLUMNS, "failures")
 
 
 def validated_rows(raw: DataFrame) -> DataFrame:
     """Every raw row routed by validation, in one frame: a passing row once
     with ``status`` 'clean', a failing row once per failed rule with
     ``status`` 'quarantine', ``rule`` and the offending ``raw_value``; all
-    rows carry the typed columns. Times are parsed once; each rule is a
-    plain boolean column, so validation stays in generated code."""
-    rules = ny_validation_rules()
-    checked = with_times(raw, NEW_YORK)
-    failures = F.array_compact(F.array(*[
-        F.when(failed, F.struct(F.lit(name).alias("rule"), value.alias("raw_value")))
-        for name, failed, value in rules
-    ]))
-    typed = ny_typed_from_times(checked.withColumn("__failures", failures), extra=["__failures"])
-    exploded = typed.select(*NY_TYPED_COLUMNS, F.explode_outer("__failures").alias("__f"))
+    rows carry the typed columns."""
+    exploded = checked_rows(raw).select(*NY_TYPED_COLUMNS, F.explode_outer("failures").alias("__f"))
     return exploded.select(
         *NY_TYPED_COLUMNS,
         F.when(F.col("__f").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
@@ -80,7 +74,7 @@ def ny_incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
     partitioned by ``status``: the clean typed rows under ``status=clean``,
     one row per failed rule under ``status=quarantine``. Returns the
     quarantine rows."""
-    table = publish_parquet(spark, validated_rows(ny_raw(spark, root)), "ny_incidents_validated",
+    table = publish_parquet(spark, root, validated_rows(ny_raw(spark, root)), "ny_incidents_validated",
                             partition_by=["status"])
     return table.filter(F.col("status") == "quarantine").select(
         F.col("incident_id").alias("im_incident_key"), "rule", "raw_value"
@@ -91,16 +85,16 @@ def ny_incident_typed_load(spark: SparkSession, root: str) -> DataFrame:
     """Typed canonical New York table, one row per raw row; written as a
     table partitioned by alarm year and clustered by alarm time."""
     raw = read_raw(spark, root, "ny_fire_incidents", RAW_SCHEMAS["ny_fire_incidents"])
-    return publish_parquet(spark, ny_typed(raw), "ny_incidents_typed", partition_by=["year"],
-                           cluster_by=["year", "alarm_ts"])
+    return publish_parquet(spark, root, ny_typed(raw), "ny_incidents_typed", partition_by=["year"],
+                           cluster_by=["year", "alarm_ts", "incident_id"])
 
 
 def sf_incident_typed_load(spark: SparkSession, root: str) -> DataFrame:
     """Typed canonical San Francisco table, one row per raw row; written as a
     table partitioned by alarm year and clustered by alarm time."""
     raw = read_raw(spark, root, "sf_fire_calls", RAW_SCHEMAS["sf_fire_calls"])
-    return publish_parquet(spark, sf_typed(raw), "sf_incidents_typed", partition_by=["year"],
-                           cluster_by=["year", "alarm_ts"])
+    return publish_parquet(spark, root, sf_typed(raw), "sf_incidents_typed", partition_by=["year"],
+                           cluster_by=["year", "alarm_ts", "id"])
 
 
 def ny_data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,6 @@ trim stages, load latency, exposures and the curated latest-version table."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from sirenstat.operators.dedup import upsert_latest
 from sirenstat.operators.outliers import trim_stages
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import sf_positive, sf_raw, with_times
-from sirenstat.sources.storage import output_path, table_versions
+from sirenstat.sources.storage import output_path, source_tag, table_versions
 from sirenstat.profiles import SAN_FRANCISCO
 from sirenstat.sources.tables import read_raw
 
@@ -118,5 +116,4 @@ def sf_calls_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the call deliveries under ``root`` into the curated
     latest-version-per-id table for that source and return it."""
     raw = sf_raw(spark, root)
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return merge_into_curated(spark, raw, output_path(spark, "tables", "sf_calls_curated", tag), "id", LATEST_ORDER)
+    return merge_into_curated(spark, raw, output_path(spark, "tables", "sf_calls_curated", source_tag(root)), "id", LATEST_ORDER)

@@ -56,7 +56,7 @@ def borough_year_traffic(spark: SparkSession, root: str, first: int = profiles.F
 def ny_borough_year_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Traffic volume per borough and year 2013-2023, written as the
     ``borough_year_traffic`` CSV report."""
-    return publish_csv(spark, borough_year_traffic(spark, root), "borough_year_traffic")
+    return publish_csv(spark, root, borough_year_traffic(spark, root), "borough_year_traffic")
 
 
 def clean_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,8 +84,8 @@ def traffic_counts_clean_load(spark: SparkSession, root: str) -> DataFrame:
     """Validated traffic load: writes the clean table and the quarantine
     table, returns the clean table."""
     valid, quarantined = clean_counts(traffic_raw(spark, root))
-    publish_parquet(spark, quarantined, "traffic_counts_quarantine")
-    return publish_parquet(spark, valid, "traffic_counts_clean")
+    publish_parquet(spark, root, quarantined, "traffic_counts_quarantine")
+    return publish_parquet(spark, root, valid, "traffic_counts_clean")
 
 
 def _normalised(raw: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def ny_zip_preview_head(spark: SparkSession, root: str, n: int = 20) -> DataFram
 def zip_stats_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Export the New York per-ZIP table as headered CSV and read it back
     with declared types (ZIP text, leading zeros and NULLs preserved)."""
-    return publish_csv(spark, ny_zip_response_untrimmed(spark, root), "ny_zip_stats")
+    return publish_csv(spark, root, ny_zip_response_untrimmed(spark, root), "ny_zip_stats")
 
 
 def slowest_zips_top10(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

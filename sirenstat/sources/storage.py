@@ -9,6 +9,7 @@ local-mode session with neither gets a private scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,18 +67,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def source_tag(root: str) -> str:
+    """Folder name for outputs made from the tables under ``root``, so that
+    one source's outputs never replace another's."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the (possibly remote) file system."""
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def table_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers of the finished ``v=<n>`` sub-folders of ``folder``,
     ascending."""

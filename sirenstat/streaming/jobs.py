@@ -19,7 +19,7 @@ from sirenstat.functions import is_critical_alarm, parse_wallclock, strip_code_p
 from sirenstat.operators.sessions import gap_sessions
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import NY_TYPED_COLUMNS, with_times
-from sirenstat.plans.quality import validated_rows
+from sirenstat.plans.quality import checked_rows
 from sirenstat.plans.sf_reports import LATE_LOAD_S, with_load_lag
 from sirenstat.plans.traffic import COUNT_IDENTITY
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO
@@ -105,28 +105,26 @@ FIRST_DELIVERY_COLUMNS = ["id", "incident_number", "alarm_dttm", "arrival_dttm",
 
 def stream_sf_first_delivery(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                              source_dir: str | None = None) -> DataFrame:
-    """Pass on each call record id once, at its first (earliest-loaded)
-    delivery.
+    """Each call record id once, as its earliest-loaded delivery.
 
-    State per id is the earliest row seen and the first and latest batch
-    time that touched it; a batch emits only ids it saw first, so later
-    deliveries and repeats emit nothing, even after a restart."""
+    State per id is the earliest row seen, with the time of its batch, and the
+    time of the latest batch that touched the id. A batch appends an id's row
+    only if it is new or loaded before the one known so far; later deliveries
+    and repeats append nothing, even after a restart. Readers take the
+    earliest row per id."""
     s = stream_raw(spark, root, "sf_fire_calls", max_files_per_trigger, source_dir)
     s = s.select(*FIRST_DELIVERY_COLUMNS).withColumn("__seen", F.current_timestamp())
-    others = [c for c in FIRST_DELIVERY_COLUMNS if c != "id"]
-    agg = s.groupBy("id").agg(
-        F.min(F.struct("data_loaded_at", *[c for c in others if c != "data_loaded_at"])).alias("first"),
-        F.min("__seen").alias("first_seen"), F.max("__seen").alias("last_seen"),
-    )
+    others = ["data_loaded_at", *[c for c in FIRST_DELIVERY_COLUMNS if c not in ("id", "data_loaded_at")]]
+    agg = s.groupBy("id").agg(F.min(F.struct(*others, "__seen")).alias("first"), F.max("__seen").alias("last_seen"))
     folder = job_folder(spark, "sf_first_delivery", root, source_dir, agg.schema.json())
 
-    def emit_new(batch: DataFrame) -> DataFrame:
-        new = batch.filter(F.col("first_seen") == F.col("last_seen"))
-        return new.select("id", *[F.col(f"first.{c}").alias(c) for c in others])
+    def emit_earlier(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("first.__seen") == F.col("last_seen")).select("id", *[F.col(f"first.{c}").alias(c) for c in others])
 
-    sink = BatchFolderSink(f"{folder}/result", s.drop("__seen").schema, emit_new)
+    sink = BatchFolderSink(f"{folder}/result", s.drop("__seen").schema, emit_earlier)
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(sink.write), f"{folder}/checkpoint")
-    return sink.read(spark).select(*FIRST_DELIVERY_COLUMNS)
+    earliest = sink.read(spark).groupBy("id").agg(F.min(F.struct(*others)).alias("first"))
+    return earliest.select("id", "first.*").select(*FIRST_DELIVERY_COLUMNS)
 
 
 def stream_traffic_hourly_volume(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
@@ -190,21 +188,30 @@ def stream_ny_zip_daily_percentiles(spark: SparkSession, root: str, max_files_pe
 def stream_ny_validated_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                                source_dir: str | None = None) -> DataFrame:
     """Route each incoming New York row to the typed table or, if it fails a
-    validation rule, to the quarantine table (one row per failed rule);
-    returns the typed table. Each micro-batch is validated in one pass and
-    written once, partitioned by status."""
+    validation rule, to the quarantine table (once, with all its failed rules);
+    returns the typed table, see :func:`validated_ingest`."""
+    routed = validated_ingest(spark, root, max_files_per_trigger, source_dir)
+    return routed.filter(F.col("status") == "clean").select(*NY_TYPED_COLUMNS)
+
+
+def validated_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                     source_dir: str | None = None) -> DataFrame:
+    """Every New York row of the stream once, with ``status`` 'clean' or
+    'quarantine' and its ``failures``. Each micro-batch is validated in one
+    pass and written once, partitioned by status."""
     s = stream_raw(spark, root, "ny_fire_incidents", max_files_per_trigger, source_dir)
-    folder = job_folder(spark, "ny_validated_ingest", root, source_dir, s.schema.json())
+
+    def with_status(rows: DataFrame) -> DataFrame:
+        return checked_rows(rows).withColumn("status", F.when(F.size("failures") == 0, "clean").otherwise("quarantine"))
+
+    schema = T.StructType([*with_status(spark.createDataFrame([], s.schema)).schema.fields, T.StructField("batch_id", T.LongType())])
+    folder = job_folder(spark, "ny_validated_ingest", root, source_dir, schema.json())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        routed = validated_rows(batch)
-        routed.write.mode("overwrite").partitionBy("status").parquet(f"{folder}/routed/batch_id={batch_id}")
+        with_status(batch).write.mode("overwrite").partitionBy("status").parquet(f"{folder}/routed/batch_id={batch_id}")
 
     run_until_caught_up(s.writeStream.foreachBatch(route), f"{folder}/checkpoint")
-    schema = T.StructType(validated_rows(spark.createDataFrame([], s.schema)).schema.fields
-                          + [T.StructField("batch_id", T.LongType())])
-    routed = read_folder(spark, f"{folder}/routed", schema)
-    return routed.filter(F.col("status") == "clean").select(*NY_TYPED_COLUMNS)
+    return read_folder(spark, f"{folder}/routed", schema)
 
 
 def sf_calls_stream_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,

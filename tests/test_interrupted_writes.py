@@ -1,9 +1,11 @@
-"""Folders that an interrupted write left behind are never read."""
+"""What an interrupted write left behind is never read, and one source's
+reports never replace another's."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sirenstat.plans import traffic
 from sirenstat.plans.sf_reports import merge_into_curated
 from sirenstat.sources.csv import csv_scan, write_csv
 from sirenstat.streaming.sinks import KeyedUpdateSink
@@ -32,3 +34,11 @@ def test_line_breaks_in_csv_text(spark, tmp_path):
     rows = spark.createDataFrame([(1, "two\nlines"), (2, "one")], "id int, note string")
     path = write_csv(rows, str(tmp_path / "c"))
     assert sorted(map(tuple, csv_scan(spark, path, rows.schema).collect())) == [(1, "two\nlines"), (2, "one")]
+
+
+def test_reports_of_two_sources_stay_apart(spark, sf0001, sf001):
+    first = traffic.ny_borough_year_traffic(spark, sf0001)
+    before = first.collect()
+    second = traffic.ny_borough_year_traffic(spark, sf001)
+    assert first.collect() == before and second.collect() != before
+    assert traffic.ny_borough_year_traffic(spark, sf0001).collect() == before

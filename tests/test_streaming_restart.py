@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirenstat.streaming import jobs
 from tests.compare import assert_same_bag
@@ -79,3 +80,23 @@ def test_no_input_yet_gives_empty_table(spark, job):
     empty = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     result = job(spark, empty, source_dir=empty)
     assert result.count() == 0 and len(result.columns) > 0
+
+
+def test_each_row_goes_to_one_table(spark, landed_parts):
+    scratch, parts = landed_parts
+    source = os.path.dirname(parts["ny_fire_incidents"][0])
+    routed = jobs.validated_ingest(spark, scratch, max_files_per_trigger=1, source_dir=source)
+    assert routed.count() == spark.read.parquet(source).count()
+    assert routed.filter("status = 'quarantine' and size(failures) > 1").count() > 0
+    assert routed.filter("(status = 'clean') <> (size(failures) = 0)").count() == 0
+
+
+def test_first_delivery_is_the_earliest_in_any_order(spark, sf0001):
+    calls = spark.read.parquet(f"{sf0001}/sf_fire_calls.parquet")
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for day in range(3):  # the latest load lands first
+        later = calls.limit(500).withColumn("data_loaded_at", F.col("data_loaded_at") + F.make_interval(days=F.lit(2 - day)))
+        later.coalesce(1).write.mode("append").parquet(source)
+        got = jobs.stream_sf_first_delivery(spark, source, source_dir=source)
+        want = spark.read.parquet(source).groupBy("id").agg(F.min("data_loaded_at").alias("data_loaded_at"))
+        assert_same_bag(got.select("id", "data_loaded_at").collect(), want.collect(), ["id", "data_loaded_at"])
