@@ -108,13 +108,20 @@ class SecretField:
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
         """Viterbi: word ranges (first, after last) tagged as secrets.
 
-        Making one word outside changes two moves at most, so a word whose
-        other tags fall short of outside by more than that is outside in the
-        best path. Only the runs between such words need the recursion.
+        A secret is in the best path only if its words gain more than the same
+        words outside, moves included. So a word is outside for sure if no run
+        of words through it can gain enough; running sums bound that for all
+        words at once. Only the runs between such words need the recursion.
         """
         score = self.weights[features].sum(1)
-        swing = 2 * (self.moves.max() - self.moves.min())
-        open_ = np.flatnonzero(score[:, :OUTSIDE].max(axis=1, initial=-np.inf) + swing > score[:, OUTSIDE]) if len(score) else []
+        if not len(score):
+            return []
+        stay = self.moves[OUTSIDE, OUTSIDE]
+        inner = self.moves[:OUTSIDE, :OUTSIDE].max() - stay
+        edges = max(0.0, self.moves[OUTSIDE, :OUTSIDE].max() - stay) + max(0.0, self.moves[:OUTSIDE, OUTSIDE].max() - stay)
+        total = np.concatenate([[0.0], np.cumsum(score[:, :OUTSIDE].max(axis=1) - score[:, OUTSIDE] + inner)])
+        best = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+        open_ = np.flatnonzero(best + edges - inner >= -1e-6)
         text = np.searchsorted(bounds, open_, side="right")
         found, at = [], 0
         while at < len(open_):
