@@ -25,6 +25,13 @@ threshold. The join is exact and never compares all pairs:
    way round. Few sets meet these bounds; the rest are found by the shingles
    that they share and r lacks.
 
+5. Linked sets share more keys than one: a twelfth of the smaller set's size
+   more. So before step 3 compares sets of different components, each set
+   leaves out that many of its keys, those that most sets have. What is shared
+   and left out is at most what the set with more keys left out has lost, so a
+   key remains in common. A passage in thousands of documents that are
+   otherwise different is thereby no key for most of them.
+
 So a group of thousands of near copies costs about as many comparisons as it
 has members, linked or not, while no link between different components is
 missed.
@@ -36,7 +43,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenstat.llm.components import connected_components
@@ -48,6 +55,8 @@ MEMBER_BITS = 24
 #: Share of its keys that a set must have from a leading set to be compared with
 #: it. Links do not depend on it, only how many pairs are left for later.
 LED_SHARE = 0.1
+#: Linked sets share one key and one more for so many shingles of the smaller.
+SHINGLES_PER_SPARE = 12
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,11 +79,11 @@ def differences(total: float, threshold: float) -> int:
 
 
 def sketch_words(band: int, threshold: float) -> int:
-    """Words in the sketches of a band: more than linked sets can differ in,
-    with some to spare for words that stay empty and for a stricter count."""
+    """Words in the sketches of a band: more than linked sets can differ in and
+    the spare ones, with room for about twice the words that stay empty."""
     largest = 2 ** (band + 1) - 1
-    most = differences(2 * largest, threshold)
-    return most + 3 + most // 20 + largest // 16
+    filled = differences(2 * largest, threshold) + 1 + largest // SHINGLES_PER_SPARE
+    return int(1.06 * filled + 1.2 * filled**0.5) + 4
 
 
 def _bands(size: int, threshold: float) -> list[int]:
@@ -84,10 +93,11 @@ def _bands(size: int, threshold: float) -> list[int]:
     return [band, band + 1] if size >= threshold * 2 ** (band + 1) else [band]
 
 
-def sketch_keys(shingles: np.ndarray, threshold: float) -> list[tuple[np.ndarray, int]]:
+def sketch_keys(shingles: np.ndarray, threshold: float) -> list[tuple[np.ndarray, int, bool]]:
     """The join keys of a set for each of its bands, hashed (band, position,
     word) triples, and their least number without chance gaps: linked sets
-    share at least the smaller such number less their :func:`differences`."""
+    share at least the smaller such number less their :func:`differences`. The
+    last value tells that too many words are empty for the spare keys."""
     size, out = len(shingles), []
     for band in _bands(size, threshold):
         words = sketch_words(band, threshold)
@@ -96,13 +106,14 @@ def sketch_keys(shingles: np.ndarray, threshold: float) -> list[tuple[np.ndarray
         filled, value = place[cuts], np.bitwise_xor.reduceat(mix(shingles), cuts)
         empty = words - len(filled)
         most = differences(size + min(size / threshold, 2 ** (band + 1) - 1), threshold)
-        need = min(words, most + 1 + empty + size // 16)
+        spare = size // SHINGLES_PER_SPARE
+        need = min(words, most + 1 + empty + spare)
         if need - empty <= most:  # too many gaps: they are keys as well
             gaps = np.setdiff1d(np.arange(words, dtype=np.uint64), filled)
             filled, value = np.concatenate([filled, gaps]), np.concatenate([value, np.zeros(len(gaps), dtype=np.uint64)])
         first = filled < np.uint64(need)
         keys = mix(value[first] ^ mix(filled[first] * np.uint64(64) + np.uint64(band + 1)))
-        out.append((keys.view(np.int64), need - empty))
+        out.append((keys.view(np.int64), need - empty, spare > 0 and need - empty < most + 1 + spare))
     return out
 
 
@@ -123,23 +134,25 @@ def _keys(width: int, threshold: float):
         seen: set[int] = set()
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
-                keys, ids, sizes, least = [], [], [], []
+                keys, ids, sizes, least, scant = [], [], [], [], []
                 for _, shingles in _sets(batch.column(0).slice(part, 1000), width):
                     if not len(shingles) or (set_id := _set_id(shingles)) in seen:
                         continue
                     if len(seen) < 1 << 20:  # repeats only cost time
                         seen.add(set_id)
-                    for own, spare in sketch_keys(shingles, threshold):
+                    for own, number, few in sketch_keys(shingles, threshold):
                         keys.append(own)
                         ids.append(set_id)
                         sizes.append(len(shingles))
-                        least.append(spare)
+                        least.append(number)
+                        scant.append(few)
                 lengths = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)),
                      pa.array(np.repeat(np.array(ids, np.int64), lengths)),
                      pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                     pa.array(np.repeat(np.array(least, np.int32), lengths))], ["key", "set_id", "size", "least"])
+                     pa.array(np.repeat(np.array(least, np.int32), lengths)),
+                     pa.array(np.repeat(np.array(scant, bool), lengths))], ["key", "set_id", "size", "least", "scant"])
     return run
 
 
@@ -242,13 +255,27 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -
             .select("a", "b", "of_a", "of_b").mapInArrow(_compared(threshold), COMPARED))
 
 
-def _enough(rows: DataFrame, threshold: float) -> DataFrame:
+def _spare(size: Column, threshold: float) -> Column:
+    """Keys that a set can leave out and still share one with any it links with."""
+    return F.floor(F.ceil(size * threshold - 1e-9) / SHINGLES_PER_SPARE)
+
+
+def _without_frequent(rows: DataFrame, threshold: float) -> DataFrame:
+    """The rows without each set's spare keys, those that most sets have."""
+    held = rows.groupBy("key").agg(F.count("*").alias("held"))
+    order = Window.partitionBy("set_id", "least").orderBy(F.desc("held"), "key")
+    return (rows.join(held, "key").withColumn("place", F.row_number().over(order))
+            .where(F.col("place") > _spare(F.col("size"), threshold)).drop("held", "place"))
+
+
+def _enough(rows: DataFrame, threshold: float, left_out: Column) -> DataFrame:
     """Pairs (a, b) from one row per shared key, with the number they share,
-    if their sizes allow a link and it would leave no fewer shared keys."""
+    if their sizes allow a link and it would leave no fewer shared keys, of
+    which ``left_out`` may be missing."""
     most = F.floor((F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-9)
     return (rows.where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
             .groupBy("a", "b", "size_a", "size_b", "least_a", "least_b").agg(F.count("*").alias("common"))
-            .where(F.col("common") >= F.least("least_a", "least_b") - most))
+            .where(F.col("common") >= F.least("least_a", "least_b") - most - left_out))
 
 
 def _representatives(led: DataFrame) -> DataFrame:
@@ -286,7 +313,17 @@ def _pairs_by_key(rows: DataFrame, threshold: float) -> DataFrame:
     side = [F.struct(F.col(f"set_id_{s}").alias("id"), F.col(f"size_{s}").alias("size"), F.col(f"least_{s}").alias("least")) for s in "ab"]
     met = others.union(within).select(F.least(*side).alias("x"), F.greatest(*side).alias("y"))
     return _enough(met.select(F.col("x.id").alias("a"), F.col("x.size").alias("size_a"), F.col("x.least").alias("least_a"),
-                              F.col("y.id").alias("b"), F.col("y.size").alias("size_b"), F.col("y.least").alias("least_b")), threshold).select("a", "b")
+                              F.col("y.id").alias("b"), F.col("y.size").alias("size_b"), F.col("y.least").alias("least_b")), threshold,
+                   _spare(F.greatest("size_a", "size_b"), threshold)).select("a", "b")
+
+
+def _pairs_of_scant(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs in which a set has too few keys for others to leave any out. Fewer
+    than one set in a million is so, and only these meet all under their keys."""
+    one, two = _sides(rows, "key", "set_id", "size", "least", "label", "scant")
+    met = one.where("scant_a").join(two, "key").where("label_a <> label_b and (not scant_b or label_a < label_b)")
+    return (_enough(met.withColumnsRenamed({"set_id_a": "a", "set_id_b": "b"}), threshold, F.lit(0))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def _pairs_by_addition(near: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
@@ -322,7 +359,7 @@ def shingle_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     with Scratch(docs.sparkSession) as scratch:
         described = scratch.save(docs.select("doc_id", "text").mapInArrow(
             _describe(width), "doc_id long, n_shingles long, set_id long"))
-        columns = "key long, set_id long, size int, least int"
+        columns = "key long, set_id long, size int, least int, scant boolean"
         shared = scratch.save(texts.mapInArrow(_keys(width, threshold), columns)
                               .repartition("key").sortWithinPartitions("key", "set_id", "least").mapInArrow(_shared, columns))
         typical = shared.groupBy("set_id", "least").agg((F.count("*") / F.col("least")).alias("part"))
@@ -338,12 +375,14 @@ def shingle_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
         links = near.where("linked").select("a", "b")
         groups = scratch.save(connected_components(links))
         labelled = (shared.join(groups, shared.set_id == groups.node, "left")
-                    .select("key", "set_id", "size", "least", F.coalesce("component", "set_id").alias("label")))
+                    .select("key", "set_id", "size", "least", "scant", F.coalesce("component", "set_id").alias("label")))
         mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
         near = near.join(chosen.select(F.col("hub").alias("a"), "b"), ["a", "b"])
         met = near.select(F.col("b").alias("set_id"), F.col("a").alias("rep"), "linked", "bound")
-        left = scratch.save(labelled.join(mixed, "key").drop("low", "high").join(met, "set_id", "left"))
-        pairs = scratch.save(_pairs_by_key(left, threshold).union(_pairs_by_addition(near, groups, threshold)).distinct())
+        left = scratch.save(labelled.join(mixed, "key").drop("low", "high"))
+        fewer = scratch.save(_without_frequent(left, threshold).join(met, "set_id", "left"))
+        pairs = scratch.save(_pairs_by_key(fewer, threshold).union(_pairs_of_scant(left, threshold))
+                             .union(_pairs_by_addition(near, groups, threshold)).distinct())
         more = scratch.save(_compare(pairs, texts, width, threshold).where("linked").select("a", "b"))
         groups = connected_components(links.union(more))
         joined = (described.join(groups, described.set_id == groups.node, "left")

@@ -76,6 +76,20 @@ def test_near_duplicates_equal_all_pairs(spark, docs, nothing):
     assert shingle_join.shingle_groups(nothing).count() == 0
 
 
+def test_linked_sets_share_spare_keys():
+    rng = np.random.default_rng(3)
+    scant = 0
+    for size in [5, 12, 30, 63, 64, 100, 127, 128, 200, 255, 500, 1023, 3000] * 8:
+        pool = rng.integers(0, (1 << 64) - 1, 2 * size, dtype=np.uint64)
+        gone = rng.integers(0, shingle_join.differences(2 * size, 0.8) // 2 + 1)
+        x, y = np.unique(pool[:size]), np.unique(pool[gone : size + gone])  # linked
+        keys = [shingle_join.sketch_keys(s, 0.8) for s in (x, y)]
+        scant += sum(few for side in keys for _, _, few in side)
+        shared = max(len(np.intersect1d(a, b)) for a, _, _ in keys[0] for b, _, _ in keys[1])
+        assert shared >= 1 + size // shingle_join.SHINGLES_PER_SPARE
+    assert scant == 0
+
+
 def test_benchmark_items_in_documents(spark, docs, nothing):
     items = spark.createDataFrame([(1, prose(9, 60)), (2, prose(77, 40)), (3, None), (4, "A b C d"), (None, prose(9, 60))], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_contaminated(docs, items).collect()}
