@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from sirenstat.llm.encoding import encode_column, read_spec
+from sirenstat.llm.text import release_memory
 
 SHARD_IDS = 2 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -31,17 +32,20 @@ class BM25Index:
         sizes = np.array([len(x) for x in docs], dtype=np.int64)
         pairs = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes)
         pairs, times = np.unique(pairs, return_counts=True)
-        terms, owner = np.divmod(pairs, len(docs))
+        terms, owner = (pairs // len(docs)).astype(np.int32), (pairs % len(docs)).astype(np.int32)
+        del pairs
         self.terms, first, found = np.unique(terms, return_index=True, return_counts=True)
         rare = found <= max(2, len(docs) // 8)
         idf = np.log1p((len(docs) - found + 0.5) / (found + 0.5))
-        norm = k * (1 - b + b * sizes[owner] / max(1.0, sizes.mean()))
-        weight = np.repeat(idf, found) * times * (k + 1) / (times + norm)
+        norm = (k * (1 - b + b * sizes / max(1.0, sizes.mean()))).astype(np.float32)
+        times = times.astype(np.float32)
+        weight = np.repeat(idf.astype(np.float32), found) * times * np.float32(k + 1) / (times + norm[owner])
+        del times
         keep = np.repeat(rare, found)
         self.owner, self.weight, self.terms = owner[keep], weight[keep], self.terms[rare]
         self.first = np.concatenate([[0], np.cumsum(found[rare])])
         by_doc = np.argsort(self.owner, kind="stable")
-        self.term_of = np.repeat(np.arange(len(self.terms)), found[rare])[by_doc]
+        self.term_of = np.repeat(np.arange(len(self.terms), dtype=np.int32), found[rare])[by_doc]
         self.bounds = np.searchsorted(self.owner[by_doc], np.arange(len(docs) + 1))
 
     def scores(self, doc: int) -> np.ndarray:
@@ -107,8 +111,10 @@ def _pack(spec: str, end_id: int, window: int):
         names, docs, size = [], [], 0
 
         def shard() -> pa.RecordBatch:
+            pieces = fill_windows(docs, window)
+            release_memory()
             rows = [(names[d], start, length, docs[d][start : start + length].astype("<u4").tobytes(), len(docs[d]), sequence + number, offset)
-                    for d, start, length, number, offset in fill_windows(docs, window)]
+                    for d, start, length, number, offset in pieces]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
         for batch in batches:

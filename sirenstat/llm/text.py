@@ -8,13 +8,14 @@ text is an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -83,6 +84,15 @@ class TextBlock:
         return mix((self._sums[ends] - self._sums[starts]) * inverses[starts])
 
 
+def release_memory() -> None:
+    """Return freed memory to the machine. Python workers live on between tasks
+    and would otherwise keep the most that any of them needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def blocks(column: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, TextBlock]]:
     """Cut a column of texts into blocks of about ``size`` bytes (a longer
     text is a block of its own); yields (first row, end row, block)."""
@@ -100,6 +110,7 @@ def blocks(column: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> It
         high = min(high, len(column))
         yield low, high, TextBlock(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], lower)
         low = high
+    release_memory()
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
