@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirenstat.llm.scratch import Scratch
-from sirenstat.llm.text import _BASE, TextBlock, _power_tables, blocks, mix
+from sirenstat.llm.text import _BASE, TextBlock, _power_tables, blocks, mix, release_memory
 from sirenstat.sources.storage import checkpointed
 
 LINES = "doc_id long, text_key long, lines array<long>, sizes array<int>"
@@ -99,14 +99,21 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(cuts, pa.array(sizes.astype(np.int32)))], ["doc_id", "text_key", "lines", "sizes"])
 
 
+def _rows(column: pa.ListArray) -> Iterator[list[int]]:
+    """The lists of a column, one at a time: a long document may be in every row."""
+    cuts, values = np.asarray(column.offsets), np.asarray(column.values)
+    return (values[low:high].tolist() for low, high in zip(cuts[:-1], cuts[1:]))
+
+
 def _align(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = []
-            for earlier, later, sizes in zip(*[c.to_pylist() for c in batch.columns[1:]]):
+            for earlier, later, sizes in zip(*map(_rows, batch.columns[1:])):
                 found = common_blocks(earlier, later)
                 gone.append([i for low, high in found if sum(sizes[low:high]) >= least_words for i in range(low, high)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gone, pa.list_(pa.int32()))], ["key", "gone"])
+            release_memory()
     return run
 
 
@@ -125,6 +132,7 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
         drop[np.asarray(lines, dtype=np.int64)] = True
         kept = raw[: starts[0]] + b"".join(raw[s:e] for s, e, d in zip(starts.tolist(), ends.tolist(), drop.tolist()) if not d)
         out.append((kept.decode(), int(sizes[drop].sum())))
+    release_memory()
     return pd.DataFrame(out, columns=["text", "removed_words"])
 
 
