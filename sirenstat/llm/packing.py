@@ -1,8 +1,11 @@
 """Packing documents into training windows beside lexically similar ones.
 
-The documents of a partition are cut into shards of a few million ids as they
-are read, so nothing is shuffled and memory stays bounded. Each shard has a BM25 inverted index over its token ids. A window starts with the next unused
-document; the unused neighbours that the index returns for it fill the rest,
+Similar documents are first brought together from the whole table: each is
+led to the one with which it shares the rarest word pairs (:func:`place_by_likeness`),
+and the table is sorted along these links. It is then cut into shards of a few
+million ids, which bounds memory, and a large group of copies goes on in the
+next shard. Each shard has a BM25 index over its token ids. A window starts
+with the next unused document; the unused neighbours that the index returns for it fill the rest,
 best first. The last one is cut where the window is full and goes on in the
 next window, so only a shard's last window is short. That one is cut into
 sequences of falling powers of two, which need no padding either.
@@ -16,11 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sirenstat.llm.encoding import encode_column, read_spec
-from sirenstat.llm.text import release_memory
+from sirenstat.llm.scratch import Scratch
+from sirenstat.llm.text import blocks, release_memory, shingle_hashes
+from sirenstat.sources.storage import checkpointed
 
 SHARD_IDS = 2 << 20
+SAMPLED_PAIRS = 12
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -102,6 +109,42 @@ def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, in
     return pieces
 
 
+def _sample_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word pairs of each text with the smallest hashes: texts that have
+    much in common have some of them in common."""
+    for batch in batches:
+        for low, high, block in blocks(batch.column(1), lower=True):
+            starts, ends, bounds = block.words()
+            hashes, cuts = shingle_hashes(block.hashes(starts, ends), bounds, 2)
+            picked = [np.unique(hashes[a:b])[:SAMPLED_PAIRS] for a, b in zip(cuts[:-1], cuts[1:])]
+            rows = np.repeat(np.asarray(batch.column(0))[low:high], [len(x) for x in picked])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(picked).view(np.int64))], ["row", "pair"])
+
+
+def place_by_likeness(docs: DataFrame) -> DataFrame:
+    """Where each document stands in an order that keeps similar ones together.
+
+    Returns row (hash of doc_id and text) and place, an array to sort by, for
+    the documents that have a similar one with a smaller row. Each of them
+    follows the one with which its shared word pairs weigh most by rarity;
+    place lists the rows on the way to it, so a document stands right behind
+    the one it follows, among the others that do.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        pairs = scratch.save(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(_sample_pairs, "row long, pair long"))
+        total = float(pairs.count())
+        first = pairs.groupBy("pair").agg(F.min("row").alias("first"), F.count("*").alias("found")).where("found > 1")
+        follows = (pairs.join(first, "pair").where("row <> first").groupBy("row", "first").agg(F.sum(F.log(total / F.col("found"))).alias("weight"))
+                   .groupBy("row").agg(F.max(F.struct("weight", "first")).alias("best")))
+        places = scratch.save(follows.select("row", F.array("best.first", "row").alias("place"), F.lit(True).alias("grown")))
+        while not places.where("grown").isEmpty():  # each turn doubles the ways
+            above = places.select(F.col("row").alias("head"), F.col("place").alias("above"))
+            longer = F.concat("above", F.slice("place", 2, F.size("place")))
+            places = scratch.save(places.withColumn("head", F.col("place")[0]).join(above, "head", "left")
+                                  .select("row", F.coalesce(longer, "place").alias("place"), F.col("above").isNotNull().alias("grown")))
+        return checkpointed(places.select("row", "place"))
+
+
 def _pack(spec: str, end_id: int, window: int):
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -141,4 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     is empty and has only that. Repeated rows are packed as often as they
     occur. Other columns are left out.
     """
-    return docs.select("doc_id", "text").mapInArrow(_pack(read_spec(tokenizer_path), end_id, window), PIECES)
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"), F.monotonically_increasing_id().alias("at"))
+    placed = rows.join(place_by_likeness(docs), "row", "left").withColumn("place", F.coalesce("place", F.array("row")))
+    near = placed.repartitionByRange("place", "at").sortWithinPartitions("place", "at")
+    return near.select("doc_id", "text").mapInArrow(_pack(read_spec(tokenizer_path), end_id, window), PIECES)

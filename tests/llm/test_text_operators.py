@@ -210,6 +210,17 @@ def test_packed_windows_hold_every_id_once(docs, nothing, tokenizers):
     assert packing.pack_documents(nothing, path, 2).count() == 0
 
 
+def test_similar_documents_of_distant_files_share_windows(spark, tokenizers):
+    rows = [(half * 60 + i, prose(100 + i, 40) + " " + prose(200 + i + 60 * half, 10)) for half in (0, 1) for i in range(60)]
+    parts = spark.sparkContext.parallelize(rows, 2)
+    frame = spark.createDataFrame(parts, "doc_id long, text string")
+    pieces = packing.pack_documents(frame, f"{tokenizers}/word_bpe_49k.json", 2, window=1024).collect()
+    windows: dict[int, set] = {}
+    for r in pieces:
+        windows.setdefault(r.doc_id, set()).add(r.sequence_id)
+    assert sum(bool(windows[i] & windows[i + 60]) for i in range(60)) > 30
+
+
 def test_secrets(spark, docs, nothing):
     # Invented credentials.
     texts = [f"{prose(i, 20)} password=ab12cd34ef{i}x {prose(i + 1, 20)}" for i in range(40)]
