@@ -28,12 +28,14 @@ from sirenstat.sources.storage import checkpointed
 
 SHARD_IDS = 2 << 20
 SAMPLED_PAIRS = 12
+ROWS_AT_ONCE = 64
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class BM25Index:
-    """Postings of token ids over the documents of one shard. An id in over an
-    eighth of them tells little and is left out."""
+    """BM25 weights of token ids in the documents of one shard: postings, and a
+    row over all documents for each id that over an eighth of them have. Such
+    rows take at most eight times the memory of the postings they replace."""
 
     def __init__(self, docs: list[np.ndarray], k: float = 1.2, b: float = 0.75):
         sizes = np.array([len(x) for x in docs], dtype=np.int64)
@@ -49,6 +51,11 @@ class BM25Index:
         weight = np.repeat(idf.astype(np.float32), found) * times * np.float32(k + 1) / (times + norm[owner])
         del times
         keep = np.repeat(rare, found)
+        line = np.repeat(np.cumsum(~rare) - 1, found)[~keep]
+        self.rows = np.zeros((np.count_nonzero(~rare), len(docs)), dtype=np.float32)
+        self.rows[line, owner[~keep]] = weight[~keep]
+        self.row_of = line[np.argsort(owner[~keep], kind="stable")]
+        self.row_bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[~keep], minlength=len(docs)))])
         self.owner, self.weight, self.terms = owner[keep], weight[keep], self.terms[rare]
         self.first = np.concatenate([[0], np.cumsum(found[rare])])
         by_doc = np.argsort(self.owner, kind="stable")
@@ -61,7 +68,11 @@ class BM25Index:
         low, count = self.first[terms], self.first[terms + 1] - self.first[terms]
         ends = np.cumsum(count)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - ends + count, count)
-        return np.bincount(self.owner[at], weights=self.weight[at], minlength=len(self.bounds) - 1)
+        total = np.bincount(self.owner[at], weights=self.weight[at], minlength=len(self.bounds) - 1).astype(np.float64)
+        frequent = self.row_of[self.row_bounds[doc] : self.row_bounds[doc + 1]]
+        for low in range(0, len(frequent), ROWS_AT_ONCE):
+            total += self.rows[frequent[low : low + ROWS_AT_ONCE]].sum(axis=0)
+        return total
 
 
 def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:

@@ -221,6 +221,17 @@ def test_similar_documents_of_distant_files_share_windows(spark, tokenizers):
     assert sum(bool(windows[i] & windows[i + 60]) for i in range(60)) > 30
 
 
+def test_frequent_ids_count_in_similarity():
+    rng = np.random.default_rng(4)
+    docs = [rng.permutation(np.arange(50) + 50 * (i % 2)).astype(np.uint32) for i in range(40)]
+    index = packing.BM25Index(docs)
+    assert all((index.scores(i)[i % 2 :: 2] > 1).all() and not index.scores(i)[1 - i % 2 :: 2].any() for i in range(40))
+    kinds: dict[int, set] = {}
+    for doc, _, _, sequence, _ in packing.fill_windows(docs, 256):
+        kinds.setdefault(sequence, set()).add(doc % 2)
+    assert sum(len(x) > 1 for x in kinds.values()) <= 1
+
+
 def test_secrets(spark, docs, nothing):
     # Invented credentials.
     texts = [f"{prose(i, 20)} password=ab12cd34ef{i}x {prose(i + 1, 20)}" for i in range(40)]
