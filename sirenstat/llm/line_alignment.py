@@ -1,11 +1,11 @@
 """Removing passages that a document shares with an earlier one.
 
 Texts are cut into lines, at line breaks and after sentences, so a passage is
-found wherever it was pasted. Documents that share rare lines are aligned with
-patience diff, and aligned common blocks leave the later document. A line is
-rare if it is long enough not to recur by chance; how many documents hold it
-does not matter, as each is aligned only with the earliest holder of the line.
-So a passage in a third of all documents costs as many alignments as holders.
+found wherever it was pasted. Every line begins and ends a run of lines that is
+just long enough to be a passage. A run that an earlier document has leaves the
+later one, wherever and however often it stands in either. The runs cover each
+longer passage entirely, and only their hashes are compared, each with its
+earliest holder, so the work grows with the number of lines.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from sirenstat.llm.scratch import Scratch
 from sirenstat.llm.text import _BASE, TextBlock, _power_tables, blocks, mix, release_memory
 from sirenstat.sources.storage import checkpointed
 
-LINES = "doc_id long, text_key long, lines array<long>, sizes array<int>"
+RUNS = "doc_id long, key long, run long, start int, stop int"
 
 
 def text_lines(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,79 +88,75 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]
     return out
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low, high, block in blocks(batch.column(2), lower=True):
-            lines, sizes, _, bounds = text_lines(block)
-            cuts = pa.array(bounds, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
-                 pa.ListArray.from_arrays(cuts, pa.array(lines.view(np.int64))),
-                 pa.ListArray.from_arrays(cuts, pa.array(sizes.astype(np.int32)))], ["doc_id", "text_key", "lines", "sizes"])
+def line_runs(lines: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest runs of ``least_words`` words or more from each line on and
+    up to each line, inside its text: hash, first line and line after the last."""
+    words, at = np.concatenate([[0], np.cumsum(sizes)]), np.arange(len(lines))
+    low, high = (np.repeat(x, np.diff(bounds)) for x in (bounds[:-1], bounds[1:]))
+    stop = np.searchsorted(words, words[:-1] + least_words)
+    start = np.searchsorted(words, words[1:] - least_words, side="right") - 1
+    onward, back = stop <= high, start >= low
+    back[onward[start] & (stop[start] == at + 1)] = False  # the same run
+    starts, stops = np.concatenate([at[onward], start[back]]), np.concatenate([stop[onward], at[back] + 1])
+    powers, inverses = _power_tables(len(lines))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * powers[: len(lines)])])
+    return mix((sums[stops] - sums[starts]) * inverses[starts] + _BASE), starts, stops
 
 
-def _rows(column: pa.ListArray) -> Iterator[list[int]]:
-    """The lists of a column, one at a time: a long document may be in every row."""
-    cuts, values = np.asarray(column.offsets), np.asarray(column.values)
-    return (values[low:high].tolist() for low, high in zip(cuts[:-1], cuts[1:]))
-
-
-def _align(least_words: int):
+def _runs(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gone = []
-            for earlier, later, sizes in zip(*map(_rows, batch.columns[1:])):
-                found = common_blocks(earlier, later)
-                gone.append([i for low, high in found if sum(sizes[low:high]) >= least_words for i in range(low, high)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gone, pa.list_(pa.int32()))], ["key", "gone"])
-            release_memory()
+            for low, high, block in blocks(batch.column(2), lower=True):
+                lines, sizes, _, bounds = text_lines(block)
+                if not len(lines):
+                    continue
+                hashes, starts, stops = line_runs(lines, sizes, bounds, least_words)
+                text = np.searchsorted(bounds, starts, side="right") - 1
+                rows = pa.array(text + low)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes.view(np.int64)),
+                     pa.array((starts - bounds[text]).astype(np.int32)), pa.array((stops - bounds[text]).astype(np.int32))],
+                    ["doc_id", "key", "run", "start", "stop"])
     return run
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed_words", T.IntegerType())]))
 def _without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
-    """Texts without the lines numbered in ``gone``; null where that is null."""
+    """Texts without the runs of lines in ``gone`` (start, stop, start, stop
+    and so on); null where that is null."""
     out = []
-    for text, lines in zip(texts, gone):
-        if text is None or lines is None:
+    for text, runs in zip(texts, gone):
+        if text is None or runs is None:
             out.append((None, 0))
             continue
         raw = text.encode()
         _, sizes, starts, _ = text_lines(TextBlock(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), lower=True))
         ends = np.append(starts[1:], len(raw))
         drop = np.zeros(len(starts), dtype=bool)
-        drop[np.asarray(lines, dtype=np.int64)] = True
+        for start, stop in np.asarray(runs, dtype=np.int64).reshape(-1, 2).tolist():
+            drop[start:stop] = True
         kept = raw[: starts[0]] + b"".join(raw[s:e] for s, e, d in zip(starts.tolist(), ends.tolist(), drop.tolist()) if not d)
         out.append((kept.decode(), int(sizes[drop].sum())))
     release_memory()
     return pd.DataFrame(out, columns=["text", "removed_words"])
 
 
-def remove_shared_passages(docs: DataFrame, least_words: int = 20, rare_words: int = 4) -> DataFrame:
+def remove_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """``docs`` with passages removed that an earlier document has as well.
 
     Earlier means a smaller doc_id (null comes last), then a smaller hash of
-    the text. A passage is a block of aligned lines with ``least_words`` words
-    or more; lines of at least ``rare_words`` words lead to it. An exact copy
-    is left without words. Rows equal in doc_id and text are one document: what
+    the text. A passage is a run of lines with ``least_words`` words or more.
+    An exact copy of so many words is left without any. Rows equal in doc_id and text are one document: what
     is removed from one is removed from all. Null, empty and blank texts stay.
     Returns all columns of ``docs``, with ``removed_words`` added (or replaced).
     """
     text_key = F.xxhash64("text")
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.save(docs.select("doc_id", text_key.alias("text_key"), "text").mapInArrow(_lines, LINES)
-                             .withColumn("key", F.xxhash64("doc_id", "text_key")))
-        order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key").alias("rank")
-        rare = (lines.select(order, F.explode(F.arrays_zip("lines", "sizes")).alias("line"))
-                .select("rank", F.col("line.lines").alias("line"), F.col("line.sizes").alias("size")).where(F.col("size") >= rare_words))
-        first = rare.groupBy("line").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first <> last")
-        pairs = (rare.join(first.select("line", "first"), "line").where("rank <> first")
-                 .groupBy(F.col("rank.key").alias("key"), F.col("first.key").alias("earlier")).agg(F.sum("size").alias("words"))
-                 .where(F.col("words") >= least_words // 2).select("key", "earlier"))
-        own = lines.select("key", "lines", "sizes").dropDuplicates(["key"])
-        gone = (pairs.join(own.select(F.col("key").alias("earlier"), F.col("lines").alias("before")), "earlier").join(own, "key")
-                .select("key", "before", "lines", "sizes").mapInArrow(_align(least_words), "key long, gone array<int>")
-                .where(F.size("gone") > 0).groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+        runs = scratch.save(docs.select("doc_id", F.xxhash64("doc_id", text_key).alias("key"), "text").mapInArrow(_runs(least_words), RUNS))
+        ranked = runs.select("run", "start", "stop", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key").alias("rank"))
+        first = ranked.groupBy("run").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first <> last").select("run", "first")
+        gone = (ranked.join(first, "run").where("rank <> first").groupBy(F.col("rank.key").alias("key"))
+                .agg(F.flatten(F.collect_set(F.array("start", "stop"))).alias("gone")))
         gone = checkpointed(gone)
     columns = [c for c in docs.columns if c != "removed_words"]
     keyed = docs.select(*columns, F.xxhash64("doc_id", text_key).alias("__key")).join(

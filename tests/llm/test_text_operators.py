@@ -112,6 +112,18 @@ def test_shared_passages_leave_the_later_document(docs, nothing):
     assert line_alignment.remove_shared_passages(nothing).count() == 0
 
 
+def line(seed: int, words: int = 12) -> str:
+    return prose(500 + seed, words).replace(".", "") + ".\n"
+
+
+def test_moved_and_repeated_passages_leave(spark):
+    p, q = line(1) + line(2), line(3) + line(4)
+    own = [line(20 + i, 15) for i in range(3)]
+    texts = [p + q, own[0] + q + p, own[1] + p + own[2] + p]
+    out = line_alignment.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {0: p + q, 1: own[0], 2: own[1] + own[2]}
+
+
 def test_patience_alignment():
     assert line_alignment.common_blocks([1, 2, 3], [1, 2, 3]) == [(0, 3)]
     assert sorted(line_alignment.common_blocks([9, 1, 2, 7, 3], [1, 2, 8, 3, 5])) == [(0, 2), (3, 4)]
