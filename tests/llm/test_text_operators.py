@@ -124,6 +124,14 @@ def test_moved_and_repeated_passages_leave(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {0: p + q, 1: own[0], 2: own[1] + own[2]}
 
 
+def test_passages_of_lines_known_singly_leave(spark):
+    a, b, c = line(5, 18), line(6, 18), line(7, 18)
+    own = [line(20 + i, 15) for i in range(6)]
+    texts = [a + own[0], b + own[1], c + own[2], own[3] + a + b + c, own[4] + a + b + c + own[5]]
+    out = line_alignment.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(texts)) | {4: own[4] + own[5]}
+
+
 def test_patience_alignment():
     assert line_alignment.common_blocks([1, 2, 3], [1, 2, 3]) == [(0, 3)]
     assert sorted(line_alignment.common_blocks([9, 1, 2, 7, 3], [1, 2, 8, 3, 5])) == [(0, 2), (3, 4)]
