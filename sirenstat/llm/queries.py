@@ -122,11 +122,15 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the smallest id; those
-    without words or id stay."""
-    groups = shingle_join.shingle_groups(docs)
-    surplus = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the smallest id (null comes
+    last), then the smallest hash of id and text. Rows without words stay."""
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.shingle_groups(keyed.select(F.col("__key").alias("doc_id"), "text")).select(F.col("doc_id").alias("__key"), "group_id").distinct()
+    first = (groups.where("group_id is not null").join(keyed.select("__key", "doc_id").distinct(), "__key")
+             .groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key")).alias("first")))
+    kept = first.select("first.__key", F.lit(True).alias("__once")).union(groups.where("group_id is null").select("__key", F.lit(False)))
+    row = F.when(F.col("__once"), F.lit(-1)).otherwise(F.monotonically_increasing_id())
+    return keyed.join(kept, "__key").withColumn("__row", row).dropDuplicates(["__key", "__row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

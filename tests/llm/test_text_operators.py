@@ -14,7 +14,7 @@ import random
 import numpy as np
 import pytest
 
-from sirenstat.llm import (decontamination, graph_search, line_alignment, packing, quality, secret_tags, shingle_join,
+from sirenstat.llm import (decontamination, graph_search, line_alignment, packing, quality, queries, secret_tags, shingle_join,
                            suffix_tree, token_files, warc)
 
 SCHEMA = "doc_id long, text string, key long, score double, removed_words string"
@@ -132,6 +132,14 @@ def test_passages_of_lines_known_singly_leave(spark):
     assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(texts)) | {4: own[4] + own[5]}
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, other = prose(60, 80), prose(61, 80)
+    rows = [(1, same), (1, same), (2, same), (None, same), (2, other), (None, prose(62, 80)), (3, None), (3, None), (4, " ")]
+    kept = queries.keep_one_of_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    want = [(1, same), (2, other), (None, prose(62, 80)), (3, None), (3, None), (4, " ")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
+
+
 def test_patience_alignment():
     assert line_alignment.common_blocks([1, 2, 3], [1, 2, 3]) == [(0, 3)]
     assert sorted(line_alignment.common_blocks([9, 1, 2, 7, 3], [1, 2, 8, 3, 5])) == [(0, 2), (3, 4)]
