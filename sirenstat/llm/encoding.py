@@ -19,7 +19,7 @@ _PLAIN = np.zeros(256, dtype=bool)  # ASCII other than letters and white space
 _PLAIN[:128] = ~_LETTER[:128] & ~SPACE[:128]
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write each byte: printable Latin-1 bytes as
     themselves, the others as the characters from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -33,10 +33,22 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def word_pieces(block: TextBlock) -> np.ndarray:
+def _special_spans(block: TextBlock, raw: bytes, names: list[bytes]):
+    """Byte ranges of the names of special tokens inside texts."""
+    for name in names:
+        at = raw.find(name)
+        while at >= 0:
+            end = at + len(name)
+            if np.searchsorted(block.offsets, at, side="right") == np.searchsorted(block.offsets, end, side="left"):
+                yield at, end
+            at = raw.find(name, end)
+
+
+def word_pieces(block: TextBlock, raw: bytes, special: list[bytes]) -> np.ndarray:
     """Cut texts where byte-level BPE tokenizers always do: before white space
     that follows a word, and between a letter and an ASCII mark or digit. What
-    lies between two cuts is encoded alike wherever it stands. A text with
+    lies between two cuts is encoded alike wherever it stands. The name of a
+    special token is a piece of its own. A text with
     other white space than ASCII's stays in one piece."""
     data = block.data
     space = SPACE[data]
@@ -52,6 +64,10 @@ def word_pieces(block: TextBlock) -> np.ndarray:
            | ((a == 0xE2) & (b == 0x81) & (c == 0x9F)) | ((a == 0xE3) & (b == 0x80) & (c == 0x80)))
     for text in np.unique(np.searchsorted(block.offsets, np.flatnonzero(odd), side="right") - 1):
         cut[block.offsets[text] : block.offsets[text + 1]] = False
+    for start, end in _special_spans(block, raw, special):
+        cut[start:end] = False
+        cut[start] = True
+        cut[end : end + 1] = True
     full = np.diff(block.offsets) > 0
     cut[block.offsets[:-1][full]] = True
     return np.flatnonzero(cut)
@@ -60,16 +76,16 @@ def word_pieces(block: TextBlock) -> np.ndarray:
 class Encoder:
     """Encodes texts to ids, each distinct piece of text only once.
 
-    Remembers up to ``KNOWN_WORDS`` pieces between calls. Special tokens are
-    not added, and their names inside a text are ordinary text.
+    Remembers up to ``KNOWN_WORDS`` pieces between calls. No special tokens are
+    added, but their names inside a text give their ids, as the library does it.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.lowers = "Lowercase" in json.dumps(json.loads(spec)["normalizer"])
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self._forget()
 
     def _forget(self) -> None:
@@ -103,7 +119,8 @@ class Encoder:
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and each text's bounds among them."""
-        starts = word_pieces(block)
+        raw = block.data.tobytes()
+        starts = word_pieces(block, raw, self.special)
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(block) + 1, dtype=np.int64)
         ends = np.append(starts[1:], len(block.data))
@@ -112,7 +129,6 @@ class Encoder:
             self._forget()
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.slots]
-        raw = block.data.tobytes()
         self._learn([keys[i] for i in new], [raw[starts[j] : ends[j]].decode("utf-8", "replace") for j in first[new].tolist()] if new else [])
         slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
         lengths = self.starts[slots + 1] - self.starts[slots]

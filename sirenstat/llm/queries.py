@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenstat.llm import (decontamination, graph_search, line_alignment, packing, quality, secret_tags, shingle_join,
-                           suffix_tree, token_files, warc)
+from sirenstat.llm import (decontamination, fingerprints, graph_search, line_alignment, packing, quality, secret_tags, shingle_join,
+                           suffix_tree, token_alignment, token_files, warc)
 from sirenstat.sources.storage import output_path
 
 END_ID = 2
@@ -87,6 +87,20 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def fingerprint_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the smallest id of its
+    group of similar fingerprints."""
+    return fingerprints.fingerprint_groups(_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual
+    the links between them are in all documents."""
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def _quality_model(spark: SparkSession, docs: DataFrame, root: str) -> quality.QualityModel:
     """Fitted on at most ``LABELLED_ROWS`` labelled documents outside the
     held-out third."""

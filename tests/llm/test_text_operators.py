@@ -31,7 +31,7 @@ def corpus() -> list[tuple]:
     near = base.split()
     near[70] = "changed"
     texts = [base, base, " ".join(near), None, "", " \n\t ", "one", "One", prose(2, 20000), prose(3, 80) + " " + prose(9, 60) + " " + prose(4, 30),
-             prose(5, 70) + " " + prose(9, 60) + "\n" + prose(6, 40), "a b c d", "a b c d"]
+             prose(5, 70) + " " + prose(9, 60) + "\n" + prose(6, 40), "a b c d", "a b c d", "an <|endoftext|> inside"]
     rows = [(i, t, 7, 0.5, "x") for i, t in enumerate(texts)]
     return rows + [rows[0], (None, base, None, None, None), (None, None, None, None, None)]
 
@@ -202,7 +202,6 @@ def encoded(path: str, texts: list[str | None]) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids + [2] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -239,7 +238,12 @@ def test_packed_windows_hold_every_id_once(docs, nothing, tokenizers):
 
 
 def test_similar_documents_of_distant_files_share_windows(spark, tokenizers):
-    rows = [(half * 60 + i, prose(100 + i, 40) + " " + prose(200 + i + 60 * half, 10)) for half in (0, 1) for i in range(60)]
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json").get_vocab()
+    rare = sorted(w[:-4] for w in vocabulary if w.endswith("</w>") and w[:-4].isalpha() and w.isascii() and len(w) > 10)
+    own = lambda i: " ".join(rare[i * 50 : i * 50 + 12])  # words that only the two documents of a pair have
+    rows = [(half * 60 + i, f"{prose(100 + i, 40)} {own(i)} {prose(200 + i + 60 * half, 10)}") for half in (0, 1) for i in range(60)]
     parts = spark.sparkContext.parallelize(rows, 2)
     frame = spark.createDataFrame(parts, "doc_id long, text string")
     pieces = packing.pack_documents(frame, f"{tokenizers}/word_bpe_49k.json", 2, window=1024).collect()
