@@ -1,20 +1,17 @@
 """Aligning the tokens of two tokenizers on the same texts.
 
-Both tokenizers end a token wherever a single space follows a word, so texts
-are first cut there, and each distinct piece is aligned once. Within a piece the
-alignment divides and conquers: it looks for a byte offset near the middle at
-which both tokenizers end a token, and goes on with both halves. A part without
-such an offset is a group; every token of one side in it is linked with every
-token of the other.
+The alignment divides and conquers: in each text it looks for a byte offset near
+the middle at which both tokenizers end a token, and goes on with both halves. A
+part without such an offset is a group; every token of one side in it is linked
+with every token of the other. All texts of a block are divided at once.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,39 +25,62 @@ from sirenstat.llm.scratch import Scratch
 from sirenstat.llm.text import release_memory
 from sirenstat.sources.storage import checkpointed
 
-KNOWN_PIECES = 1 << 18  # pieces of text whose alignment a task remembers
-CHARS_AT_ONCE = 1 << 20
+KNOWN_PIECES = 3 << 17  # pieces of text whose ids a task remembers
+PIECES_AT_ONCE = 1 << 13
+CHARS_AT_ONCE = 1 << 19
+LARGE_GROUP = 1 << 12  # links from which a group's repeated ids are counted first
 FREQUENT_PAIRS = 1 << 19  # most id pairs whose counts are broadcast
 
 _OUTER_OR_WIDE_SPACE = re.compile(r"\A[ ]|\s[ ]|[ ]\Z")
 _CUT = re.compile(r"(?<=\S)[ ](?=.)", re.DOTALL)
 
 
-def _shared_cut(a: Sequence[int], b: Sequence[int], i: int, i_end: int, j: int, j_end: int) -> tuple[int, int] | None:
-    """Tokens before the common end closest to the middle of a[i:i_end], other
-    than the end of both parts; None if there is none."""
-    middle = (i + i_end - 1) // 2
-    for step in range(max(middle - i, i_end - 1 - middle) + 1):
-        for at in {middle - step, middle + step}:
-            if i <= at < i_end - 1:
-                met = bisect_left(b, a[at], j, j_end)
-                if met < j_end and b[met] == a[at]:
-                    return at + 1, met + 1
-    return None
-
-
-def aligned_groups(a: Sequence[int], b: Sequence[int]) -> Iterator[tuple[slice, slice]]:
-    """Groups of tokens between neighbouring common ends, from the ascending
-    byte offsets at which the tokens of both sides end. Both end at the same
-    last offset."""
-    parts = [(0, len(a), 0, len(b))] if a else []
-    while parts:
-        i, i_end, j, j_end = parts.pop()
-        cut = _shared_cut(a, b, i, i_end, j, j_end)
-        if cut is None:
-            yield slice(i, i_end), slice(j, j_end)
-        else:
-            parts += [(cut[0], i_end, cut[1], j_end), (i, cut[0], j, cut[1])]
+def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices start, start + 1, ... of each run, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def group_ends(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts into groups of tokens between neighbouring common ends.
+
+    ``a`` and ``b`` hold the ascending offsets at which the tokens of both sides
+    end; text i has the tokens up to a_ends[i] and b_ends[i] and ends with both.
+    Returns the same two bounds for each group.
+    """
+    low_a, high_a = np.append(0, a_ends)[:-1], a_ends
+    low_b, high_b = np.append(0, b_ends)[:-1], b_ends
+    found = []
+    while len(low_a):
+        middle = (low_a + high_a - 1) // 2
+        cut_a, cut_b = np.zeros((2, len(middle)), dtype=np.int64)
+        left, step = np.flatnonzero(high_a - low_a > 1), 0
+        while len(left):  # from the middle outwards, until a common end is met
+            for at in (middle[left] - step, middle[left] + step):
+                inside = (at >= low_a[left]) & (at < high_a[left] - 1)
+                one, at = left[inside], at[inside]
+                met = np.searchsorted(b, a[at])
+                same = b[met] == a[at]
+                cut_a[one[same]], cut_b[one[same]] = at[same] + 1, met[same] + 1
+            step += 1
+            left = left[(cut_a[left] == 0) & (step <= high_a[left] - 1 - low_a[left] - (middle[left] - low_a[left]))]
+        whole = cut_a == 0
+        found.append((high_a[whole], high_b[whole]))
+        split = ~whole
+        low_a, high_a = np.append(low_a[split], cut_a[split]), np.append(cut_a[split], high_a[split])
+        low_b, high_b = np.append(low_b[split], cut_b[split]), np.append(cut_b[split], high_b[split])
+    ends = np.concatenate([np.stack(x) for x in found], axis=1) if found else np.zeros((2, 0), dtype=np.int64)
+    return ends[0][np.argsort(ends[0])], ends[1][np.argsort(ends[1])]
+
+
+def _decimals(size: int) -> np.ndarray:
+    """The digits of 0 .. size - 1 as characters, right-aligned behind zeros,
+    and room for a mark."""
+    width = len(str(size - 1))
+    table = np.zeros((size, width + 1), dtype=np.uint8)
+    for place in range(width):
+        left = np.arange(size) // 10**place
+        table[:, width - 1 - place] = np.where((left > 0) | (place == 0), 48 + left % 10, 0)
+    return table
 
 
 def _pieces(text: str) -> list[str]:
@@ -88,40 +108,38 @@ class Aligner:
                              for i, p in enumerate(pieces)]
         self.width = len(pieces).bit_length()  # an id pair is first << width | second
         self.room = self.width + max(tokens).bit_length()
+        self.lengths = [np.array([len(self.first_bytes.get(i, b"")) for i in range(max(tokens) + 1)]), np.array(list(map(len, self.second_bytes)))]
+        self.decimals = _decimals(max(max(tokens), len(pieces)) + 1)
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.counts = np.zeros((0, 5), dtype=np.int64)  # tokens of both sides, groups, links, unlike bytes
-        self.starts = np.zeros(1, dtype=np.int64)
-        self.pairs = np.zeros((0, 2), dtype=np.int64)  # id pair, links of it
-
-    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[str, tuple, Counter]:
-        first, second = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        whole = b" " + piece.encode()
-        if b"".join(first) != whole or b"".join(second) != whole:
-            return "", (0, 0, 0, 0, 1), Counter()
-        texts, links = [], Counter()
-        for x, y in aligned_groups(list(accumulate(map(len, first))), list(accumulate(map(len, second)))):
-            texts.append(",".join(map(str, a[x])) + "|" + ",".join(map(str, b[y])))
-            others = Counter(b[y]).items()
-            for i, n in Counter(a[x]).items():
-                for j, m in others:
-                    links[i << self.width | j] += n * m
-        return ";".join(texts), (len(a), len(b), len(texts), links.total(), 0), links
+        self.spelt = np.zeros(0, dtype=bool)  # both sides' tokens give the piece's bytes
+        self.ids = [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)]
+        self.starts = [np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)]
 
     def _learn(self, pieces: list[str]) -> None:
-        first = self.first.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)
-        found = [self._align(p, a.ids, b) for p, a, b in zip(pieces, first, self.second.encode(pieces, num_threads=1))]
+        whole = [" " + p for p in pieces]
+        spelt = np.ones(len(pieces), dtype=bool)
+        first = [e.ids for e in self.first.encode_batch_fast(whole, add_special_tokens=False)]
+        whole = [w.encode() for w in whole]
+        for side, (found, value) in enumerate([(first, self.first_bytes), (self.second.encode(pieces, num_threads=1), self.second_bytes)]):
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = list(chain.from_iterable(found))
+            self.starts[side] = np.append(self.starts[side], self.starts[side][-1] + np.cumsum(sizes))
+            self.ids[side] = np.append(self.ids[side], np.array(ids, dtype=np.int64))
+            if b"".join([value[i] for i in ids]) != b"".join(whole):
+                spelt &= np.array([b"".join([value[i] for i in own]) == w for own, w in zip(found, whole)], dtype=bool)
+        self.spelt = np.append(self.spelt, spelt)
         self.slots.update(zip(pieces, range(len(self.slots), len(self.slots) + len(pieces))))
-        self.groups += [text for text, _, _ in found]
-        self.counts = np.concatenate([self.counts, np.array([counts for _, counts, _ in found])])
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(links) for _, _, links in found]))
-        new = np.array([item for _, _, links in found for item in links.items()], dtype=np.int64).reshape(-1, 2)
-        self.pairs = np.concatenate([self.pairs, new])
 
-    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    def _tokens(self, slots: np.ndarray, bounds: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of one side, the offsets at which they end, and each text's bounds."""
+        sizes = self.starts[side][slots + 1] - self.starts[side][slots]
+        ids = self.ids[side][_expand(self.starts[side][slots], sizes)]
+        return ids, np.cumsum(self.lengths[side][ids]), np.append(0, np.cumsum(sizes))[bounds]
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """Per text: tokens of both sides, groups and links; its groups as text;
         and the bounds of its rows in the last result: ids of both sides and the
         number of links between them. All empty for a text that the tokens of
@@ -129,33 +147,60 @@ class Aligner:
         if len(self.slots) > KNOWN_PIECES:
             self._forget()
         cut = [_pieces(text) for text in texts]
-        new = {p for pieces in cut for p in pieces if p not in self.slots}
-        if new:
-            self._learn(sorted(new))
-        slots = [[self.slots[p] for p in pieces] for pieces in cut]
-        bounds = np.concatenate([[0], np.cumsum([len(s) for s in slots])])
-        flat = np.fromiter((s for found in slots for s in found), np.int64, bounds[-1])
-        sums = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(self.counts[flat], axis=0)])
-        counts = sums[bounds[1:]] - sums[bounds[:-1]]
-        alike = counts[:, 4] == 0
-        groups = [";".join([self.groups[i] for i in found]) if ok else "" for found, ok in zip(slots, alike)]
-        # each text's distinct pieces, then the distinct id pairs in them
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        kept = alike[text]
-        known = max(len(self.groups), 1)
-        distinct, times = np.unique(text[kept] * known + flat[kept], return_counts=True)
-        text, slot = np.divmod(distinct, known)
-        sizes = self.starts[slot + 1] - self.starts[slot]
-        rows = np.arange(sizes.sum()) + np.repeat(self.starts[slot] - (np.cumsum(sizes) - sizes), sizes)
-        keys = np.repeat(text, sizes) << self.room | self.pairs[rows, 0]
+        new = sorted({p for pieces in cut for p in pieces if p not in self.slots})
+        for low in range(0, len(new), PIECES_AT_ONCE):
+            self._learn(new[low : low + PIECES_AT_ONCE])
+        slots = [np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces)) for pieces in cut]
+        slots = [found if self.spelt[found].all() else found[:0] for found in slots]
+        bounds = np.append(0, np.cumsum([len(found) for found in slots]))
+        flat = np.concatenate(slots)
+        (a, ends_a, text_a), (b, ends_b, text_b) = (self._tokens(flat, bounds, side) for side in (0, 1))
+        filled = np.diff(bounds) > 0
+        high_a, high_b = group_ends(ends_a, ends_b, text_a[1:][filled], text_b[1:][filled])
+        low_a, low_b = (np.append(0, high)[:-1] for high in (high_a, high_b))
+        n_a, n_b = high_a - low_a, high_b - low_b
+        text = np.searchsorted(text_a, high_a) - 1
+        text_groups = np.searchsorted(high_a, text_a, side="right")
+        links = np.append(0, np.cumsum(n_a * n_b))[text_groups]
+        counts = np.stack([np.diff(x) for x in (text_a, text_b, text_groups, links)])
+        return counts, self._shown(a, b, low_a, high_a, low_b, high_b, text_a + text_b), *self._linked(a, b, low_a, n_a, low_b, n_b, text, len(texts))
+
+    def _shown(self, a, b, low_a, high_a, low_b, high_b, bounds) -> pa.Array:
+        """The groups of each text, written a1,a2|b1;a3|b2."""
+        ids = np.zeros(len(a) + len(b), dtype=np.int64)
+        marks = np.full(len(ids), ord(","), dtype=np.uint8)
+        ids[np.arange(len(a)) + np.repeat(low_b, high_a - low_a)] = a
+        ids[np.arange(len(b)) + np.repeat(high_a, high_b - low_b)] = b
+        marks[high_a + low_b - 1], marks[high_a + high_b - 1] = ord("|"), ord(";")
+        marks[bounds[1:][np.diff(bounds) > 0] - 1] = 0
+        written = self.decimals[ids]
+        written[:, -1] = marks
+        used = written > 0
+        offsets = np.append(0, np.cumsum(np.count_nonzero(used, axis=1)))[bounds]
+        return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(written[used])).cast(pa.string())
+
+    def _linked(self, a, b, low_a, n_a, low_b, n_b, text, texts) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct id pairs of each text and their numbers of links."""
+        small = n_a * n_b <= LARGE_GROUP
+        links = (n_a * n_b)[small]
+        place = _expand(np.zeros(len(links), np.int64), links)
+        width = np.repeat(n_b[small], links)
+        keys = [np.repeat(text[small], links) << self.room | a[np.repeat(low_a[small], links) + place // width] << self.width
+                | b[np.repeat(low_b[small], links) + place % width]]
+        times = [np.ones(len(place), dtype=np.int64)]
+        for g in np.flatnonzero(~small):
+            (x, n), (y, m) = (np.unique(ids[low : low + size], return_counts=True) for ids, low, size in ((a, low_a[g], n_a[g]), (b, low_b[g], n_b[g])))
+            keys.append((text[g] << self.room | x[:, None] << self.width | y).ravel())
+            times.append((n[:, None] * m).ravel())
+        keys, times = np.concatenate(keys), np.concatenate(times)
         order = np.argsort(keys)
-        keys, links = keys[order], (self.pairs[rows, 1] * np.repeat(times, sizes))[order]
+        keys, times = keys[order], times[order]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
-        links = np.add.reduceat(links, first) if len(first) else links
+        times = np.add.reduceat(times, first) if len(first) else times
         keys = keys[first]
         pair = keys & ((1 << self.room) - 1)
-        linked = np.stack([pair >> self.width, pair & ((1 << self.width) - 1), links], axis=1)
-        return counts[:, :4] * alike[:, None], groups, np.searchsorted(keys >> self.room, np.arange(len(texts) + 1)), linked
+        return (np.searchsorted(keys >> self.room, np.arange(texts + 1)),
+                np.stack([pair >> self.width, pair & ((1 << self.width) - 1), times], axis=1))
 
 
 LINKS = "array<struct<a: int, b: int, links: long>>"
@@ -178,6 +223,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, sentencepiece: str) -> DataFra
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the machine's cores
         aligner = Aligner(spec, model)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
@@ -188,7 +234,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, sentencepiece: str) -> DataFra
                 links = pa.StructArray.from_arrays(
                     [pa.array(linked[:, 0], pa.int32()), pa.array(linked[:, 1], pa.int32()), pa.array(linked[:, 2])], ["a", "b", "links"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:high].cast(pa.int64()), *map(pa.array, counts.T.copy()), pa.array(groups, pa.string()),
+                    [batch.column(0)[low:high].cast(pa.int64()), *map(pa.array, counts), groups,
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), links)],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "linked"])
         del aligner

@@ -136,12 +136,17 @@ def test_alignment_equals_common_ends(spark):
 
 def test_groups_between_common_ends():
     rng = random.Random(5)
+    a, b, ends_a, ends_b, want, at = [], [], [], [], [], 0
     for _ in range(300):
-        total = rng.randrange(1, 40)
-        a, b = (sorted({*rng.sample(range(1, total + 1), rng.randrange(total)), total}) for _ in "ab")
-        groups = list(token_alignment.aligned_groups(a, b))
-        assert [a[x][-1] for x, _ in groups] == sorted(set(a) & set(b)) == [b[y][-1] for _, y in groups]
-    assert list(token_alignment.aligned_groups([], [])) == []
+        size = rng.randrange(1, 40)
+        one, two = (sorted({*rng.sample(range(1, size + 1), rng.randrange(size)), size}) for _ in "ab")
+        want += [at + x for x in sorted(set(one) & set(two))]
+        a, b, at = a + [at + x for x in one], b + [at + x for x in two], at + size
+        ends_a.append(len(a))
+        ends_b.append(len(b))
+    a, b = np.array(a), np.array(b)
+    group_a, group_b = token_alignment.group_ends(a, b, np.array(ends_a), np.array(ends_b))
+    assert a[group_a - 1].tolist() == want == b[group_b - 1].tolist()
 
 
 def tree_of(conversations: dict[int, list[tuple[str, str]]]) -> dict[tuple, tuple]:

@@ -246,7 +246,7 @@ def test_similar_documents_of_distant_files_share_windows(spark, tokenizers):
     rows = [(half * 60 + i, f"{prose(100 + i, 40)} {own(i)} {prose(200 + i + 60 * half, 10)}") for half in (0, 1) for i in range(60)]
     parts = spark.sparkContext.parallelize(rows, 2)
     frame = spark.createDataFrame(parts, "doc_id long, text string")
-    pieces = packing.pack_documents(frame, f"{tokenizers}/word_bpe_49k.json", 2, window=1024).collect()
+    pieces = packing.pack_documents(frame, f"{tokenizers}/word_bpe_49k.json", 2, window=256).collect()
     windows: dict[int, set] = {}
     for r in pieces:
         windows.setdefault(r.doc_id, set()).add(r.sequence_id)
