@@ -26,7 +26,7 @@ _FIELDS = {
     "HH": (r"[0-9]{2}", "hour"),
     "mm": (r"[0-9]{2}", "minute"),
     "ss": (r"[0-9]{2}", "second"),
-    "a": (r"[AaPp][Mm]", "ampm"),
+    "a": (r"[AP]M", "ampm"),
 }
 
 
@@ -61,7 +61,7 @@ def parse_wallclock(column: ColumnLike, pattern: str) -> Column:
     """Parse text in ``pattern`` to a zone-less timestamp; NULL otherwise.
 
     For fixed-width patterns such as ``MM/dd/yyyy hh:mm:ss a`` the text must
-    match the layout exactly (two-digit fields, 12-hour clock 01-12, AM/PM);
+    match the layout exactly (two-digit fields, 12-hour clock 01-12, AM or PM in capitals);
     the fields are cut out by position and assembled with
     ``try_make_timestamp_ntz``, which rejects impossible dates. This stays in
     generated code, costs a fraction of a formatter parse, never raises under
@@ -85,7 +85,7 @@ def parse_wallclock(column: ColumnLike, pattern: str) -> Column:
     if "hour12" in fields:
         h12 = part("hour12")
         start, _ = fields["ampm"]
-        pm = F.upper(F.substring(c, start, 1)) == F.lit("P")
+        pm = F.substring(c, start, 1) == F.lit("P")
         hour = (h12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
         ok = ok & h12.between(1, 12)
     else:

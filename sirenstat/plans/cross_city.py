@@ -9,28 +9,35 @@ from pyspark.sql import functions as F
 from sirenstat.operators.cubes import cube_quantile, trim_cube, value_cube, weighted_mean_stddev
 from sirenstat.operators.filters import drop_missing, fill_missing
 from sirenstat.operators.joins import union_aligned
-from sirenstat.plans.incidents import ny_pretrim, ny_raw, sf_raw, sf_trimmed
+from sirenstat.plans.incidents import ny_pretrim, ny_raw, sf_raw, trimmed_cube, with_times
 from sirenstat.plans.zips import ZIP_COLUMNS, ny_zip_stats, sf_zip_stats
-from sirenstat.profiles import TUKEY_K
+from sirenstat.profiles import SAN_FRANCISCO, TUKEY_K
 from sirenstat.sources.storage import checkpointed
 
 CROSS_CITY_COLUMNS = ["city", *ZIP_COLUMNS, "longitude", "latitude"]
 
 
+def stack_cities(ny: DataFrame, sf: DataFrame) -> DataFrame:
+    """New York ZIP rows on top of San Francisco's, with a ``city`` column."""
+    named = (table.withColumn("city", F.lit(city)).select(*CROSS_CITY_COLUMNS) for table, city in ((ny, "New York"), (sf, "San Francisco")))
+    return union_aligned(list(named))
+
+
 def cross_city_stacked(spark: SparkSession, root: str) -> DataFrame:
-    """New York ZIP rows (untrimmed policy, firehouse-mean coordinates) on
-    top of San Francisco ZIP rows (trimmed policy, mean position of the
-    trimmed incidents), with a ``city`` column; nothing dropped yet."""
-    ny = ny_zip_stats(spark, root, with_coordinates=True).withColumn("city", F.lit("New York"))
-    sf = sf_zip_stats(spark, root, with_coordinates=True).withColumn("city", F.lit("San Francisco"))
-    return union_aligned([ny.select(*CROSS_CITY_COLUMNS), sf.select(*CROSS_CITY_COLUMNS)])
+    """Both cities' ZIP rows: New York's under the untrimmed policy with the mean
+    position of its firehouses, San Francisco's under the trimmed policy with
+    that of its trimmed incidents; nothing dropped yet."""
+    return stack_cities(ny_zip_stats(spark, root, with_coordinates=True), sf_zip_stats(spark, root, with_coordinates=True))
+
+
+def mappable(stacked: DataFrame) -> DataFrame:
+    """ZIP rows with a position, a mean response and an incident count."""
+    return drop_missing(stacked, ["longitude", "latitude", "mean_response_s", "incident_count"])
 
 
 def cross_city_zip_table(spark: SparkSession, root: str) -> DataFrame:
-    """Mappable ZIPs of both cities: rows with a position, a mean response
-    and an incident count."""
-    return drop_missing(cross_city_stacked(spark, root),
-                        ["longitude", "latitude", "mean_response_s", "incident_count"])
+    """Mappable ZIPs of both cities."""
+    return mappable(cross_city_stacked(spark, root))
 
 
 def cross_city_table_zero_filled(spark: SparkSession, root: str) -> DataFrame:
@@ -73,12 +80,11 @@ def cross_city_yearly_comparison(spark: SparkSession, root: str) -> DataFrame:
     response under each city's own cleaning policy.
 
     Both populations are reduced to (city, year, response, rows) cubes - New
-    York's from one scan through its trimmed cube, San Francisco's from its
-    checkpointed trimmed rows - and the statistics are weighted sums and
+    York's after one trim, San Francisco's after two, each from one scan - and the statistics are weighted sums and
     per-group cumulative counts over the cubes."""
     ny = trim_cube(checkpointed(value_cube(ny_pretrim(ny_raw(spark, root)), ["year"], "response_s")),
                    "response_s", TUKEY_K).withColumn("city", F.lit("New York"))
-    sf = value_cube(sf_trimmed(sf_raw(spark, root), materialize=True), ["year"], "response_s").withColumn(
+    sf = trimmed_cube(with_times(sf_raw(spark, root), SAN_FRANCISCO), ["year"]).withColumn(
         "city", F.lit("San Francisco"))
     cube = ny.select("city", "year", "response_s", "n").unionByName(sf.select("city", "year", "response_s", "n"))
     stats = cube.groupBy("city", "year").agg(
@@ -99,8 +105,7 @@ def cross_city_hourly_response_profile(spark: SparkSession, root: str) -> DataFr
     response, rows) cubes built in one scan of each city's incidents."""
     ny_pre = ny_pretrim(ny_raw(spark, root)).withColumn("hour", F.hour("alarm_ts"))
     ny = trim_cube(checkpointed(value_cube(ny_pre, ["hour"], "response_s")), "response_s", TUKEY_K)
-    sf_rows = sf_trimmed(sf_raw(spark, root), materialize=True).withColumn("hour", F.hour("alarm_ts"))
-    sf = value_cube(sf_rows, ["hour"], "response_s")
+    sf = trimmed_cube(with_times(sf_raw(spark, root), SAN_FRANCISCO).withColumn("hour", F.hour("alarm_ts")), ["hour"])
     cube = ny.select(F.lit("New York").alias("city"), "hour", "response_s", "n").unionByName(
         sf.select(F.lit("San Francisco").alias("city"), "hour", "response_s", "n"))
     stats = cube.groupBy("city", "hour").agg(

@@ -19,9 +19,9 @@ def _quoted(values) -> str:
 def _parse(col: str, city: str) -> str:
     """Strict two-digit 12-hour parse of a time text; NULL otherwise."""
     if city == "ny":
-        rx, fmt = r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]", "%m/%d/%Y %I:%M:%S %p"
+        rx, fmt = r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M", "%m/%d/%Y %I:%M:%S %p"
     else:
-        rx, fmt = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]", "%Y/%m/%d %I:%M:%S %p"
+        rx, fmt = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M", "%Y/%m/%d %I:%M:%S %p"
     return f"(CASE WHEN regexp_full_match({col}, '{rx}') THEN try_strptime({col}, '{fmt}') END)"
 
 
@@ -682,3 +682,125 @@ BY_QUERY.update({
     "stream_ny_zip_daily_percentiles": STREAM_ZIP_DAILY_PERCENTILES_SQL,
     "sf_calls_stream_upsert": SF_CALLS_LATEST_SQL,
 })
+
+
+# ------------------------------------------- response in its circumstances
+RESPONSE_UNDER_LOAD_SQL = f"""WITH {NY_TIMES_CTE},
+inc AS (
+  SELECT im_incident_key AS k, regexp_replace(borough_desc, '^[0-9]+ - ', '') AS borough,
+    min(alarm_ts) AS a, min(arrival_ts) AS r, max(close_ts) AS c
+  FROM ny_t WHERE borough_desc IN ({BOROUGHS}) AND im_incident_key IS NOT NULL GROUP BY ALL
+  HAVING a IS NOT NULL AND r IS NOT NULL AND c IS NOT NULL),
+counted AS (
+  SELECT i.k, i.borough, date_diff('second', i.a, i.r) AS s, count(o.k) AS open_others
+  FROM inc i LEFT JOIN inc o ON o.borough = i.borough AND o.k <> i.k AND o.a <= i.a AND o.c > i.a GROUP BY ALL)
+SELECT borough, open_others, count(*) AS incidents, CAST(quantile_disc(s, 0.5) AS BIGINT) AS p50_response_s,
+  CAST(quantile_disc(s, 0.9) AS BIGINT) AS p90_response_s
+FROM counted GROUP BY ALL"""
+
+RESPONSE_BY_TRAFFIC_LEVEL_SQL = f"""WITH {NY_CLEAN_CTE},
+counts AS (
+  SELECT DISTINCT request_id, segment_id, direction, yr, m, d, hh, mm, vol, CASE lower(trim(boro)) WHEN 'manhattan' THEN 'Manhattan'
+    WHEN 'bronx' THEN 'Bronx' WHEN 'brooklyn' THEN 'Brooklyn' WHEN 'queens' THEN 'Queens'
+    WHEN 'staten island' THEN 'Staten Island' ELSE boro END AS borough
+  FROM ny_traffic_counts WHERE vol >= 0 AND boro IS NOT NULL),
+usual AS (SELECT segment_id, direction, avg(vol) AS usual FROM counts GROUP BY ALL),
+ratio AS (
+  SELECT borough, make_timestamp(yr, m, d, hh, 0, 0) AS hour, sum(vol) / nullif(sum(usual), 0) AS ratio
+  FROM counts JOIN usual USING (segment_id, direction) GROUP BY ALL)
+SELECT c.borough, CASE WHEN ratio < 0.5 THEN 'light' WHEN ratio > 1.5 THEN 'heavy' WHEN ratio IS NOT NULL THEN 'usual'
+  ELSE 'not counted' END AS traffic_level, count(*) AS incidents, avg(response_s) AS mean_response_s,
+  stddev_samp(response_s) AS stddev_response_s
+FROM ny_clean c LEFT JOIN ratio r ON r.borough = c.borough AND r.hour = date_trunc('hour', c.alarm_ts) GROUP BY ALL"""
+
+
+def _variance(rows: str, key: str, city: str) -> str:
+    """Analysis of variance of response over the ZIPs of trimmed rows. The tail
+    of the F distribution is one less Simpson's rule over its density."""
+    return f"""(WITH g AS (SELECT {key} AS z, count(*) AS n, avg(response_s) AS m FROM {rows} WHERE {key} IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1000),
+  r AS (SELECT response_s AS v, m FROM {rows} JOIN g ON {key} = z),
+  t AS (SELECT (SELECT count(*) FROM g) AS zips, count(*) AS incidents, sum((v - m) ** 2) AS within_zips,
+    sum((m - (SELECT avg(v) FROM r)) ** 2) AS between_zips FROM r),
+  f AS (SELECT *, CASE WHEN zips > 1 AND within_zips > 0 THEN (between_zips / (zips - 1)) / (within_zips / (incidents - zips)) END AS f,
+    (zips - 1) / 2.0 AS a, (incidents - zips) / 2.0 AS b FROM t),
+  density AS (SELECT f / 20000 * CASE WHEN i IN (0, 20000) THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END / 3 *
+    CASE WHEN i = 0 THEN CASE WHEN a = 1 THEN 1 ELSE 0 END ELSE exp(lgamma(a + b) - lgamma(a) - lgamma(b) + a * ln(a / b)
+      + (a - 1) * ln(f * i / 20000) - (a + b) * ln(1 + a / b * f * i / 20000)) END AS part FROM f, range(20001) s(i) WHERE f IS NOT NULL)
+  SELECT '{city}' AS city, zips, incidents, f AS f_statistic,
+    CASE WHEN f IS NOT NULL THEN between_zips / (between_zips + within_zips) END AS eta_squared,
+    1 - (SELECT sum(part) FROM density) AS p_value FROM f)"""
+
+
+ZIP_RESPONSE_SIGNIFICANCE_SQL = f"""WITH {NY_TRIMMED_CTE}, {SF_TRIMMED_CTE}
+SELECT * FROM {_variance('ny_trim2', 'zip_code', 'New York')} UNION ALL SELECT * FROM {_variance('sf_trim2', 'zipcode', 'San Francisco')}"""
+
+ALARM_LEVEL_TRANSITIONS_SQL = f"""WITH {NY_TIMES_CTE},
+v AS (SELECT DISTINCT im_incident_key, close_ts, highest_level_desc, {ALARM_GROUP} AS g FROM ny_t WHERE im_incident_key IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY im_incident_key ORDER BY close_ts NULLS FIRST, highest_level_desc NULLS FIRST) AS i FROM v)
+SELECT a.im_incident_key, CAST(a.i AS INTEGER) AS step, a.highest_level_desc AS from_level, b.highest_level_desc AS to_level,
+  a.g AS from_group, b.g AS to_group, CASE WHEN 'Unclassified Alarm' IN (a.g, b.g) THEN 'unknown' WHEN a.g = b.g THEN 'same'
+    WHEN a.g = 'Initial Alarm' OR b.g = 'Critical Alarm' THEN 'raised' ELSE 'lowered' END AS change
+FROM o a JOIN o b ON a.im_incident_key = b.im_incident_key AND b.i = a.i + 1"""
+
+
+# ----------------------------------------------------- distance to stations
+def _usable(t: str) -> str:
+    return f"({t}.longitude BETWEEN -180 AND 180 AND {t}.latitude BETWEEN -90 AND 90 AND NOT ({t}.longitude = 0 AND {t}.latitude = 0))"
+
+
+def _km(a: str, b: str) -> str:
+    return (f"12742 * asin(sqrt(least(1, sin(radians({b}.latitude - {a}.latitude) / 2) ** 2 + cos(radians({a}.latitude)) "
+            f"* cos(radians({b}.latitude)) * sin(radians({b}.longitude - {a}.longitude) / 2) ** 2)))")
+
+
+NEAREST_STATION_RESPONSE_SQL = f"""WITH {SF_TRIMMED_CTE},
+s AS (SELECT DISTINCT fire_station, longitude, latitude FROM sf_station_sites s WHERE {_usable('s')}),
+i AS (SELECT row_number() OVER () AS id, * FROM sf_trim2 t WHERE {_usable('t')}),
+d AS (SELECT id, station_area, response_s, fire_station, {_km('i', 's')} AS km FROM i, s
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, fire_station) = 1)
+SELECT s.fire_station, count(id) AS incidents, avg(km) AS mean_distance_km,
+  count(*) FILTER (WHERE station_area = s.fire_station) AS own_incidents,
+  avg(response_s) FILTER (WHERE station_area = s.fire_station) AS own_mean_response_s,
+  avg(response_s) FILTER (WHERE station_area IS DISTINCT FROM s.fire_station) AS other_mean_response_s
+FROM (SELECT DISTINCT fire_station FROM s) s LEFT JOIN d ON d.fire_station = s.fire_station GROUP BY ALL"""
+
+ZIP_DISTANCE_TO_STATION_SQL = f"""WITH s AS (
+  SELECT 'New York' AS city, facility_name AS station, longitude, latitude FROM ny_firehouses
+  UNION ALL SELECT 'San Francisco', CAST(fire_station AS VARCHAR), longitude, latitude FROM sf_station_sites),
+z AS (SELECT DISTINCT * FROM zip_areas)
+SELECT z.city, z.zip_code, s.station AS nearest_station, CASE WHEN s.station IS NOT NULL THEN {_km('z', 's')} END AS distance_km
+FROM z LEFT JOIN s ON s.city = z.city AND {_usable('s')} AND {_usable('z')}
+QUALIFY row_number() OVER (PARTITION BY z.zip_code ORDER BY distance_km, station) = 1"""
+
+BATTALION_TRIMMED_STATS_SQL = f"""WITH {SF_TRIMMED_CTE},
+k AS (SELECT battalion, year, count(*) AS n, avg(response_s) AS r, stddev_samp(response_s) AS rs, avg(handling_s) AS h,
+  stddev_samp(handling_s) AS hs, CAST(quantile_disc(response_s, 0.9) AS BIGINT) AS p FROM sf_trim2 GROUP BY ALL),
+a AS (SELECT battalion, year, count(*) AS n FROM sf_pos GROUP BY ALL)
+SELECT a.battalion, a.year, coalesce(k.n, 0) AS incidents, a.n - coalesce(k.n, 0) AS removed, r AS mean_response_s, rs AS stddev_response_s,
+  h AS mean_handling_s, hs AS stddev_handling_s, p AS p90_response_s
+FROM a LEFT JOIN k ON a.battalion IS NOT DISTINCT FROM k.battalion AND a.year = k.year"""
+
+BY_QUERY.update({
+    "ny_response_under_load": RESPONSE_UNDER_LOAD_SQL,
+    "ny_response_by_traffic_level": RESPONSE_BY_TRAFFIC_LEVEL_SQL,
+    "zip_response_significance": ZIP_RESPONSE_SIGNIFICANCE_SQL,
+    "ny_alarm_level_transitions": ALARM_LEVEL_TRANSITIONS_SQL,
+    "sf_nearest_station_response": NEAREST_STATION_RESPONSE_SQL,
+    "cross_city_zip_distance_to_station": ZIP_DISTANCE_TO_STATION_SQL,
+    "sf_battalion_trimmed_stats": BATTALION_TRIMMED_STATS_SQL,
+})
+
+# ------------------------------------------------------------ runs of several
+CITY_REPORTS_SQL = f"""SELECT 'ny_borough' AS report, borough AS area, mean_response_s, stddev_response_s, NULL AS mean_handling_s,
+  NULL AS stddev_handling_s, NULL AS incident_count, station_count FROM ({BOROUGH_RESPONSE_REPORT_SQL})
+UNION ALL SELECT 'ny_zip', * FROM ({BY_QUERY["ny_zip_response_untrimmed"]})
+UNION ALL SELECT 'sf_zip', * FROM ({BY_QUERY["sf_zip_response_trimmed"]})"""
+
+ZIP_REPORTS_RUN_SQL = " UNION ALL ".join(
+    f"""SELECT '{report}' AS report, count(*) AS row_count, CAST(coalesce(sum(incident_count), 0) AS BIGINT) AS incident_total,
+  CAST(coalesce(sum(station_count), 0) AS BIGINT) AS station_total FROM ({BY_QUERY[query]})"""
+    for report, query in (("new_york_zips", "ny_zip_response_untrimmed"), ("san_francisco_zips", "sf_zip_response_trimmed"),
+                          ("map_markers", "map_marker_layer")))
+
+BY_QUERY.update({"city_reports": CITY_REPORTS_SQL, "zip_reports_run": ZIP_REPORTS_RUN_SQL})

@@ -4,13 +4,15 @@
 * ``ny_typed`` / ``sf_typed`` - one canonical row per raw row
 * ``ny_pretrim`` / ``ny_clean`` - the New York borough-study population
 * ``sf_positive`` / ``sf_trimmed`` - the San Francisco ZIP-study population
+* ``trimmed_cube``            - either city's rows under that policy, as counts
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
@@ -21,13 +23,14 @@ from sirenstat.functions import (
     seconds_between,
     strip_code_prefix,
 )
+from sirenstat.operators.cubes import cube_fences, mark_sequential_trim, value_cube
 from sirenstat.operators.filters import (
     allowlist_filter,
     require_complete,
     require_positive,
     year_range_filter,
 )
-from sirenstat.operators.outliers import iqr_filter, sequential_iqr_filter
+from sirenstat.operators.outliers import iqr_filter, within_fences
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO, SourceProfile
 from sirenstat.sources.tables import read_raw
 from sirenstat.sources.storage import checkpointed
@@ -140,26 +143,39 @@ def ny_clean(raw: DataFrame, k: float = profiles.TUKEY_K) -> DataFrame:
     return iqr_filter(ny_pretrim(raw), "response_s", k)
 
 
+def positive_times(df: DataFrame) -> DataFrame:
+    """Rows with computable, strictly positive response and handling times."""
+    return require_positive(require_complete(df, ["response_s", "handling_s"]), ["response_s", "handling_s"])
+
+
 def sf_positive(raw: DataFrame) -> DataFrame:
-    """San Francisco rows with computable, strictly positive response and
-    handling times (any ZIP, NULL included)."""
-    df = with_times(raw, SAN_FRANCISCO)
-    df = require_complete(df, ["response_s", "handling_s"])
-    return require_positive(df, ["response_s", "handling_s"])
+    """San Francisco rows with positive times (any ZIP, NULL included)."""
+    return positive_times(with_times(raw, SAN_FRANCISCO))
+
+
+TRIMMED_TIMES = ["response_s", "handling_s"]
+
 
+def marked_cube(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = (), k: float = profiles.TUKEY_K) -> DataFrame:
+    """Rows with positive times, counted per ``keys``, response and handling
+    time, with ``kept`` telling which survive the sequential trim of response
+    and then handling. The rows are read once; what is checkpointed are counts,
+    bounded by keys x distinct times."""
+    cube = value_cube(positive_times(df), [*keys, "handling_s"], "response_s", extra)
+    return mark_sequential_trim(checkpointed(cube), TRIMMED_TIMES, k)
 
-SF_TRIM_COLUMNS = ["zipcode", "year", "alarm_ts", "response_s", "handling_s", "longitude", "latitude"]
 
+def trimmed_cube(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = (), k: float = profiles.TUKEY_K) -> DataFrame:
+    """The cells of ``marked_cube`` that survive both trims."""
+    return marked_cube(df, keys, extra, k).where("kept").drop("kept")
 
-def sf_trimmed(raw: DataFrame, k: float = profiles.TUKEY_K, materialize: bool = False) -> DataFrame:
-    """``sf_positive`` rows after the sequential response-then-handling trim.
 
-    The two trims read their input three times (two quartile passes and
-    the final filter). With ``materialize`` the narrow positive rows
-    (``SF_TRIM_COLUMNS``) are first checkpointed to the shared folder, so
-    the raw calls are scanned and parsed once and the later passes read a
-    compact, lineage-free copy."""
+def sf_trimmed(raw: DataFrame, k: float = profiles.TUKEY_K) -> DataFrame:
+    """``sf_positive`` rows after the sequential response-then-handling trim,
+    for reports that need more than counts. The fences come from a first pass
+    that only counts rows per pair of times."""
     positive = sf_positive(raw)
-    if materialize:
-        positive = checkpointed(positive.select(*SF_TRIM_COLUMNS))
-    return sequential_iqr_filter(positive, ["response_s", "handling_s"], k)
+    counts = checkpointed(value_cube(positive, ["handling_s"], "response_s"))
+    fences = cube_fences(counts, "response_s", k)
+    inner = cube_fences(within_fences(counts, "response_s", fences), "handling_s", k)
+    return within_fences(within_fences(positive, "response_s", fences), "handling_s", inner)

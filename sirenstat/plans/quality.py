@@ -3,11 +3,11 @@ profiles, duplicate keys, ZIP normalisation and clock-change effects."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
-from sirenstat.functions import classify_alarm, normalize_zip, zoned_seconds_between
+from sirenstat.functions import classify_alarm, normalize_zip, parse_wallclock, zoned_seconds_between
 from sirenstat.operators.dedup import duplicate_key_report
 from sirenstat.operators.profiling import column_profile
 from sirenstat.plans.incidents import (
@@ -23,6 +23,9 @@ from sirenstat.plans.reports import publish_parquet
 from sirenstat.profiles import NEW_YORK
 from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
 
+# Logs and lists that the cities deliver anew; positions and areas are fixed.
+DELIVERED_TABLES = ("ny_fire_incidents", "sf_fire_calls", "ny_traffic_counts", "ny_firehouses", "sf_fire_stations")
+
 
 def ny_validation_rules() -> list[tuple[str, Column, Column]]:
     """(rule, failed, offending raw text) for each New York validation rule:
@@ -169,7 +172,7 @@ def ny_duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Name, position, type and non-null count of every raw column beside
     its table's row count."""
-    frames = [column_profile(read_raw(spark, root, name), name) for name in RAW_SCHEMAS]
+    frames = [column_profile(read_raw(spark, root, name), name) for name in DELIVERED_TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -187,3 +190,22 @@ def ny_dst_affected_incidents(spark: SparkSession, root: str) -> DataFrame:
         "im_incident_key", "incident_date_time", "arrival_date_time",
         F.col("response_s").alias("wall_response_s"), zoned.alias("zoned_response_s"),
     ).filter(F.col("wall_response_s") != F.col("zoned_response_s"))
+
+
+def ny_alarm_level_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How the alarm level of corrected New York incidents changed from each
+    version to the next.
+
+    The versions of a key are its distinct pairs of close time and label, in
+    that order, NULL first, so exact repeats change nothing."""
+    versions = ny_raw(spark, root).where("im_incident_key is not null").select(
+        "im_incident_key", parse_wallclock(NEW_YORK.close, NEW_YORK.time_pattern).alias("close_ts"), "highest_level_desc").distinct()
+    order = Window.partitionBy("im_incident_key").orderBy(F.col("close_ts").asc_nulls_first(), F.col("highest_level_desc").asc_nulls_first())
+    steps = versions.select("im_incident_key", F.lag(F.struct("highest_level_desc")).over(order).alias("before"),
+                            (F.row_number().over(order) - 1).alias("step"), F.col("highest_level_desc").alias("to_level")).where("step > 0")
+    steps = steps.select("im_incident_key", "step", F.col("before.highest_level_desc").alias("from_level"), "to_level")
+    steps = steps.withColumns({"from_group": classify_alarm("from_level"), "to_group": classify_alarm("to_level")})
+    severity = F.array(*[F.lit(name) for name, _ in profiles.ALARM_GROUPS])
+    before, after = (F.array_position(severity, F.col(c)) for c in ("from_group", "to_group"))
+    change = (F.when((before == 0) | (after == 0), "unknown").when(after > before, "raised").when(after < before, "lowered").otherwise("same"))
+    return steps.withColumn("change", change)

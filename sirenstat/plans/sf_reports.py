@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.functions import parse_wallclock
 from sirenstat.operators.aggregates import mean_stddev
+from sirenstat.operators.cubes import cube_quantile, weighted_mean_stddev
 from sirenstat.operators.dedup import upsert_latest
 from sirenstat.operators.outliers import trim_stages
 from sirenstat.operators.quantiles import percentile_disc
-from sirenstat.plans.incidents import sf_positive, sf_raw, with_times
+from sirenstat.plans.incidents import marked_cube, sf_positive, sf_raw, with_times
 from sirenstat.sources.storage import output_path, source_tag, table_versions
 from sirenstat.profiles import SAN_FRANCISCO
 from sirenstat.sources.tables import read_raw
@@ -34,6 +35,23 @@ def sf_battalion_response_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sf_battalion_trimmed_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Response and handling per battalion and year after both city-wide outlier
+    trims, beside how many rows the trims removed."""
+    keys = ["battalion", "year"]
+    cube = marked_cube(with_times(sf_raw(spark, root), SAN_FRANCISCO), keys)
+    kept = F.col("kept")
+    # each response once per group, for the percentile
+    responses = cube.groupBy(*keys, "response_s").agg(F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("n")).where("n > 0")
+    p90 = cube_quantile(responses, keys, "response_s", 0.9, "p90").withColumnsRenamed({"battalion": "b", "year": "y"})
+    stats = cube.groupBy(*keys).agg(
+        F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("incidents"), F.sum(F.when(kept, 0).otherwise(F.col("n"))).alias("removed"),
+        *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s", where=kept),
+        *weighted_mean_stddev("handling_s", "mean_handling_s", "stddev_handling_s", where=kept))
+    same = F.col("battalion").eqNullSafe(F.col("b")) & (F.col("year") == F.col("y"))
+    return stats.join(p90, same, "left").drop("b", "y").withColumn("p90_response_s", F.col("p90").cast("bigint")).drop("p90")
+
+
 def sf_station_area_response(spark: SparkSession, root: str) -> DataFrame:
     """Response per station area beside the station's listed ZIP (smallest
     when listed with several), flagging areas with no listed station."""

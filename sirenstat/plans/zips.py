@@ -15,28 +15,25 @@ only, stations only, or both all appear.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
 from sirenstat.functions import normalize_zip
 from sirenstat.operators.aggregates import area_centroid, group_duration_stats, station_counts, summary_of_groups
+from sirenstat.operators.cubes import weighted_mean_stddev
 from sirenstat.operators.filters import min_support_filter, require_complete
 from sirenstat.operators.joins import full_coverage_join, ordered_head
-from sirenstat.operators.outliers import sequential_iqr_filter
 from sirenstat.operators.quantiles import grouped_quantiles
 from sirenstat.plans.incidents import (
     ny_raw,
     sf_positive,
     sf_raw,
-    sf_trimmed,
+    trimmed_cube,
     with_times,
 )
 from sirenstat.plans.reports import publish_csv
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO
-from sirenstat.sources.storage import checkpointed
 from sirenstat.sources.tables import read_raw
 
 PLACEHOLDER_ZIP = "99999"  # ZIP keyed in when the real one is unknown
@@ -73,24 +70,25 @@ def untrimmed_zip_stats(df: DataFrame, counted: str, min_incidents: int = profil
     return min_support_filter(stats, "incident_count", min_incidents, inclusive=True)
 
 
-def trimmed_rows(df: DataFrame, k: float = profiles.TUKEY_K, materialize: bool = False,
-                 keep: Sequence[str] = ("zip_code",)) -> DataFrame:
-    """Positive durations, then the sequential response/handling trim. With
-    ``materialize`` the narrow positive rows (``keep`` plus both durations)
-    are checkpointed first, so the raw rows are scanned and parsed once
-    instead of once per trim pass."""
-    df = require_complete(df, ["response_s", "handling_s"])
-    df = df.filter((F.col("response_s") > 0) & (F.col("handling_s") > 0))
-    if materialize:
-        df = checkpointed(df.select(*keep, "response_s", "handling_s"))
-    return sequential_iqr_filter(df, ["response_s", "handling_s"], k)
-
-
-def trimmed_zip_stats(trimmed: DataFrame, min_incidents: int = profiles.MIN_ZIP_INCIDENTS,
-                      extra=()) -> DataFrame:
-    """Trimmed policy: statistics of surviving rows per non-null ZIP with more
-    than ``min_incidents`` rows."""
-    stats = group_duration_stats(trimmed, "zip_code", counted=None, extra=extra)
+def position_sums() -> list[Column]:
+    """Aggregates from which ``mean_position`` of coarser groups follows."""
+    return [agg(c).alias(f"{c}_{name}") for c in ("longitude", "latitude") for name, agg in (("sum", F.sum), ("rows", F.count))]
+
+
+def mean_position() -> list[Column]:
+    """Aggregates over cells with ``position_sums``: the mean position."""
+    return [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_rows")).alias(c) for c in ("longitude", "latitude")]
+
+
+def trimmed_zip_stats(df: DataFrame, min_incidents: int = profiles.MIN_ZIP_INCIDENTS, with_coordinates: bool = False) -> DataFrame:
+    """Trimmed policy over canonical rows: statistics of the surviving rows per
+    non-null ZIP with more than ``min_incidents`` of them, and optionally their
+    mean position."""
+    cube = trimmed_cube(df, ["zip_code"], position_sums() if with_coordinates else ())
+    stats = cube.groupBy("zip_code").agg(
+        *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
+        *weighted_mean_stddev("handling_s", "mean_handling_s", "stddev_handling_s", count_name="incident_count"),
+        *(mean_position() if with_coordinates else ()))
     return min_support_filter(stats, "incident_count", min_incidents, inclusive=False, key="zip_code")
 
 
@@ -116,9 +114,7 @@ def ny_zip_response_untrimmed(spark: SparkSession, root: str) -> DataFrame:
 
 def sf_zip_stats(spark: SparkSession, root: str, min_incidents: int = profiles.MIN_ZIP_INCIDENTS,
                  with_coordinates: bool = False) -> DataFrame:
-    trimmed = sf_trimmed(sf_raw(spark, root), materialize=True).withColumnRenamed("zipcode", "zip_code")
-    extra = area_centroid() if with_coordinates else ()
-    stats = trimmed_zip_stats(trimmed, min_incidents, extra=extra)
+    stats = trimmed_zip_stats(_sf_rows(spark, root), min_incidents, with_coordinates)
     return full_coverage_join(stats, sf_station_side(spark, root), "zip_code")
 
 
@@ -129,7 +125,7 @@ def sf_zip_response_trimmed(spark: SparkSession, root: str) -> DataFrame:
 
 def ny_zip_response_trimmed(spark: SparkSession, root: str) -> DataFrame:
     """The trimmed (San Francisco) policy applied to New York."""
-    stats = trimmed_zip_stats(trimmed_rows(_ny_rows(spark, root), materialize=True))
+    stats = trimmed_zip_stats(_ny_rows(spark, root))
     return full_coverage_join(stats, ny_station_side(spark, root), "zip_code").select(*ZIP_COLUMNS)
 
 
@@ -241,12 +237,9 @@ def sf_station_counts_by_zip(spark: SparkSession, root: str) -> DataFrame:
 
 def sf_zip_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean incident position per ZIP over the trimmed San Francisco rows."""
-    trimmed = sf_trimmed(sf_raw(spark, root), materialize=True).filter(F.col("zipcode").isNotNull())
-    located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    return trimmed.groupBy(F.col("zipcode").alias("zip_code")).agg(
-        *area_centroid(), F.count_if(located).alias("located")
-    )
-
+    located = F.count_if(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    cube = trimmed_cube(_sf_rows(spark, root), ["zip_code"], [*position_sums(), located.alias("located")])
+    return cube.where("zip_code is not null").groupBy("zip_code").agg(*mean_position(), F.sum("located").alias("located"))
 
 
 def ny_zip_response_normalized(spark: SparkSession, root: str,

@@ -19,6 +19,7 @@ def write_csv(df: DataFrame, path: str) -> str:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')  # a quote inside a field is doubled
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -42,6 +43,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     reader = (
         spark.read.option("header", True)
         .option("multiLine", True)  # quoted text may hold line breaks
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)

@@ -79,6 +79,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can read."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.exists(p)
+
+
 def table_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers of the finished ``v=<n>`` sub-folders of ``folder``,
     ascending."""

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sirenstat.sources.city_csv import PUBLISHED_COLUMNS, csv_path, read_published_csv
+from sirenstat.sources.storage import path_exists
+
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
 
@@ -86,12 +89,28 @@ SF_STATIONS = _schema(
     ("battalion", S),
 )
 
+SF_STATION_SITES = _schema(
+    ("fire_station", L),
+    ("address", S),
+    ("longitude", D),
+    ("latitude", D),
+)
+
+ZIP_AREAS = _schema(
+    ("zip_code", S),
+    ("city", S),
+    ("longitude", D),
+    ("latitude", D),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "ny_fire_incidents": NY_INCIDENTS,
     "sf_fire_calls": SF_CALLS,
     "ny_traffic_counts": NY_TRAFFIC,
     "ny_firehouses": NY_FIREHOUSES,
     "sf_fire_stations": SF_STATIONS,
+    "sf_station_sites": SF_STATION_SITES,
+    "zip_areas": ZIP_AREAS,
 }
 
 
@@ -101,7 +120,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read raw table ``name`` from ``root`` with its declared schema."""
+    """Read raw table ``name`` from ``root`` with its declared schema: from
+    Parquet, or from the city's own CSV file where that is what ``root`` holds."""
     schema = schema or RAW_SCHEMAS.get(name)
+    if name in PUBLISHED_COLUMNS and path_exists(spark, csv_path(root, name)):
+        return read_published_csv(spark, csv_path(root, name), name, schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(root, name))

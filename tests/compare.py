@@ -6,7 +6,8 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-RAW_TABLES = ("ny_fire_incidents", "sf_fire_calls", "ny_traffic_counts", "ny_firehouses", "sf_fire_stations")
+RAW_TABLES = ("ny_fire_incidents", "sf_fire_calls", "ny_traffic_counts", "ny_firehouses", "sf_fire_stations", "sf_station_sites",
+              "zip_areas")
 
 
 def _norm(v):
