@@ -12,10 +12,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +27,18 @@ from sirenstat.functions import is_critical_alarm, parse_wallclock
 from sirenstat.operators.cubes import trim_cube, value_cube
 from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw, sf_positive, sf_raw
 from sirenstat.profiles import NY_TIME_PATTERN, TUKEY_K
-from sirenstat.sources.storage import checkpointed, output_path
+from sirenstat.sources.storage import checkpointed, output_path, source_tag
 
 TRAIN_LAST_YEAR = 2021
 
 
-def _categorical(cols: list[str]) -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
-                        handleInvalid="keep")
-    return [*idx, enc]
+HASHED_FEATURES = 1 << 12  # room for the categories of a model, all columns together
+
+
+def _hashed(columns: Sequence[str]) -> FeatureHasher:
+    """Text categories as positions in a fixed vector, found by hashing. No list
+    of the distinct texts is made, however many free-text types there are."""
+    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=HASHED_FEATURES)
 
 
 def response_features(clean: DataFrame) -> DataFrame:
@@ -63,12 +67,10 @@ RESPONSE_REG_PARAMS = (0.01, 1.0, 10.0)
 
 
 def _linear_pipeline(features, reg: float) -> Pipeline:
-    feats = list(features)
     return Pipeline(stages=[
-        *_categorical(feats),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in feats], outputCol="features"),
+        _hashed(features),
         LinearRegression(featuresCol="features", labelCol="actual_s", predictionCol="predicted_s",
-                         regParam=reg, elasticNetParam=0.0, maxIter=50),
+                         regParam=reg, elasticNetParam=0.0, maxIter=50, solver="l-bfgs"),
     ])
 
 
@@ -96,7 +98,7 @@ def response_time_model(spark: SparkSession, root: str) -> DataFrame:
             if best is None or err < best[0]:
                 best = (err, features, reg)
     model = _linear_pipeline(best[1], best[2]).fit(train)
-    model.write().overwrite().save(output_path(spark, "models", "response_time"))
+    model.write().overwrite().save(output_path(spark, "models", "response_time", source_tag(root)))
     test = feats.filter(F.col("year") > TRAIN_LAST_YEAR)
     return model.transform(test).select(
         "im_incident_key", "year", "actual_s", F.col("predicted_s").cast("double")
@@ -107,10 +109,8 @@ CLASSIFIER_REG_PARAMS = (0.001, 0.01, 0.1, 1.0)
 
 
 def _logistic_pipeline(features, reg: float) -> Pipeline:
-    feats = list(features)
     return Pipeline(stages=[
-        *_categorical(feats),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in feats], outputCol="features"),
+        _hashed(features),
         LogisticRegression(featuresCol="features", labelCol="critical", regParam=reg, maxIter=50),
     ])
 
@@ -146,7 +146,7 @@ def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
     best = min(((_log_loss(_logistic_pipeline(cats, reg).fit(fit_part).transform(valid_part)), reg)
                 for reg in CLASSIFIER_REG_PARAMS))
     model = _logistic_pipeline(cats, best[1]).fit(train)
-    model.write().overwrite().save(output_path(spark, "models", "critical_alarm"))
+    model.write().overwrite().save(output_path(spark, "models", "critical_alarm", source_tag(root)))
     scored = model.transform(df.filter(F.col("year") > TRAIN_LAST_YEAR))
     return scored.select(
         "im_incident_key", "year", F.col("critical").cast("boolean").alias("actual_critical"),
@@ -164,7 +164,7 @@ def sf_station_site_clusters(spark: SparkSession, root: str, k: int = 10, seed:
     ).select("longitude", "latitude", "response_s")
     vec = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    model.write().overwrite().save(output_path(spark, "models", "sf_site_clusters"))
+    model.write().overwrite().save(output_path(spark, "models", "sf_site_clusters", source_tag(root)))
     assigned = model.transform(vec)
     return assigned.groupBy("cluster").agg(
         F.avg("longitude").alias("center_longitude"),

@@ -28,18 +28,23 @@ SF_MAP_HEADINGS = {
 }
 
 
-def city_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The borough report and both cities' ZIP reports in one long table, from
-    Parquet tables or from the cities' CSV files under ``root``."""
-    reports = {"ny_borough": (ny_borough_response_report(spark, root), "borough"),
-               "ny_zip": (ny_zip_response_untrimmed(spark, root), "zip_code"),
-               "sf_zip": (sf_zip_response_trimmed(spark, root), "zip_code")}
+def long_table(reports: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Reports below each other, with the name of each and its area column;
+    figures that a report lacks are NULL."""
     return union_aligned([
         df.select(F.lit(report).alias("report"), F.col(area).alias("area"),
                   *[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in FIGURES.items()])
         for report, (df, area) in reports.items()])
 
 
+def city_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The borough report and both cities' ZIP reports in one long table, from
+    Parquet tables or from the cities' CSV files under ``root``."""
+    return long_table({"ny_borough": (ny_borough_response_report(spark, root), "borough"),
+                       "ny_zip": (ny_zip_response_untrimmed(spark, root), "zip_code"),
+                       "sf_zip": (sf_zip_response_trimmed(spark, root), "zip_code")})
+
+
 def zip_reports_run(spark: SparkSession, root: str) -> DataFrame:
     """Write both cities' ZIP tables with coordinates and the marker table drawn
     from them, and return the rows, incidents and stations in each folder.

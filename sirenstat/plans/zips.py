@@ -84,7 +84,11 @@ def trimmed_zip_stats(df: DataFrame, min_incidents: int = profiles.MIN_ZIP_INCID
     """Trimmed policy over canonical rows: statistics of the surviving rows per
     non-null ZIP with more than ``min_incidents`` of them, and optionally their
     mean position."""
-    cube = trimmed_cube(df, ["zip_code"], position_sums() if with_coordinates else ())
+    return trimmed_cube_stats(trimmed_cube(df, ["zip_code"], position_sums() if with_coordinates else ()), min_incidents, with_coordinates)
+
+
+def trimmed_cube_stats(cube: DataFrame, min_incidents: int = profiles.MIN_ZIP_INCIDENTS, with_coordinates: bool = False) -> DataFrame:
+    """``trimmed_zip_stats`` from rows already trimmed and counted."""
     stats = cube.groupBy("zip_code").agg(
         *weighted_mean_stddev("response_s", "mean_response_s", "stddev_response_s"),
         *weighted_mean_stddev("handling_s", "mean_handling_s", "stddev_handling_s", count_name="incident_count"),

@@ -85,6 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder``, ascending; none if it is missing."""
+    fs, p = _fs_and_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def table_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers of the finished ``v=<n>`` sub-folders of ``folder``,
     ascending."""

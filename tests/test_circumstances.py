@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from sirenstat.functions.distributions import f_tail
 from sirenstat.operators.cubes import value_cube
 from sirenstat.operators.intervals import with_open_others
 from sirenstat.operators.nearest import with_nearest
-from sirenstat.plans import borough, context, quality, traffic
+from sirenstat.plans import borough, context, models, quality, refresh, reports_run, traffic
 from sirenstat.sources.city_csv import PUBLISHED_COLUMNS, csv_path
 from sirenstat.sources.csv import write_csv
+from sirenstat.sources.storage import output_path, source_tag
 from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
 
 
@@ -128,3 +130,35 @@ def test_reports_stay_readable_after_a_rerun(spark, sf0001):
         first = report(spark, sf0001)
         report(spark, sf0001)
         assert first.count() > 0 and first.collect()
+
+
+def test_refresh_counts_each_delivery_once(spark, sf001, tmp_path, monkeypatch):
+    tables = ("ny_fire_incidents", "sf_fire_calls")
+    inbox = str(tmp_path / "inbox")
+    read = []
+    counted = {report: (table, lambda raw, count=count: read.append(1) or count(raw)) for report, (table, count) in refresh.COUNTED.items()}
+    monkeypatch.setattr(refresh, "COUNTED", counted)
+    rows = lambda df: sorted(((r.report, str(r.area), *(None if v is None else float(f"{v:.8g}") for v in r[2:])) for r in df.collect()))
+    for part, cut in enumerate(("r < 0.2", "r >= 0.2 and r < 0.7", "r >= 0.7")):
+        for name in tables:
+            table = read_raw(spark, sf001, name)
+            table.withColumn("r", F.rand(3)).where(cut).drop("r").write.parquet(f"{inbox}/{part}/{name}.parquet")
+        found = refresh.refresh_city_reports(spark, inbox, sf001)
+        if part == 0:  # as if the write had been stopped
+            (state,) = [p.parent for p in Path(output_path(spark, "deliveries", source_tag(inbox))).glob("sf_zip/0/_SUCCESS")]
+            (state / "_SUCCESS").unlink()
+    assert len(read) == 10  # three deliveries, and one report's part of the first again
+    assert rows(found) == rows(reports_run.city_reports(spark, sf001))
+    assert rows(refresh.refresh_city_reports(spark, inbox, sf001)) == rows(found) and len(read) == 10
+
+
+def test_classifier_finds_a_planted_type(spark, incidents):
+    rng = random.Random(4)
+    rows = []
+    for i in range(3000):  # one of many invented types always escalates
+        kind = rng.randrange(300) if i % 5 else 7
+        rows.append({"im_incident_key": i, "incident_type_desc": f"{kind} - type", "borough_desc": "2 - Bronx", "zip_code": "10453",
+                     "incident_date_time": f"01/02/{2013 + i % 11} 01:00:00 PM", "highest_level_desc": "33 - Third Alarm" if kind == 7 else "0 - Initial alarm"})
+    scored = models.critical_alarm_classifier(spark, incidents(rows)).groupBy("actual_critical").agg(F.avg("critical_probability")).collect()
+    means = dict(map(tuple, scored))
+    assert means[True] > 0.9 and means[False] < 0.1
