@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.functions import strip_code_prefix
 from sirenstat.functions.distributions import f_tail
-from sirenstat.operators.cubes import trim_cube, value_cube, weighted_mean_stddev
+from sirenstat.operators.cubes import cube_fences, trim_cube, value_cube, weighted_mean_stddev
 from sirenstat.operators.filters import allowlist_filter, require_complete
 from sirenstat.operators.intervals import with_open_others
+from sirenstat.operators.outliers import within_fences
 from sirenstat.operators.quantiles import percentile_disc
+from sirenstat.operators.regression import fit_cells
 from sirenstat.plans.incidents import ny_pretrim, ny_raw, sf_raw, trimmed_cube, with_times
 from sirenstat.plans.traffic import clean_counts, traffic_raw
 from sirenstat.sources.storage import checkpointed
@@ -93,3 +95,25 @@ def zip_response_significance(spark: SparkSession, root: str) -> DataFrame:
               .select(F.lit(city.city).alias("city"), F.col("groups").alias("zips"), F.col("rows").alias("incidents"), "f_statistic", "eta_squared", "p_value")
               for city, raw in cities]
     return tested[0].unionByName(tested[1])
+
+
+FACTORS = ("borough", "alarm_group", "hour")
+
+
+def ny_response_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Which factors slow New York response while the others are held equal:
+    least squares over the cleaned, trimmed incidents on borough, alarm group,
+    alarm hour and the mean traffic of the incident's street.
+
+    Incidents are first counted per combination of factors, so the fit sees a
+    table that stays small however many incidents there are."""
+    street = lambda c: F.upper(F.trim(c)).alias("street")
+    counts = clean_counts(traffic_raw(spark, root), "street")[0]
+    traffic = counts.groupBy("borough", street("street")).agg(F.avg("vol").alias("traffic"))
+    rows = ny_pretrim(ny_raw(spark, root)).select("borough", "alarm_group", F.hour("alarm_ts").alias("hour"), street("street_highway"), "response_s")
+    rows = within_fences(rows, "response_s", cube_fences(checkpointed(value_cube(rows, [], "response_s")), "response_s", profiles.TUKEY_K))
+    y = F.col("response_s").cast("double")
+    streets = rows.groupBy(*FACTORS, "street").agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("total"), F.sum(y * y).alias("squares"))
+    cells = streets.join(traffic, ["borough", "street"], "left").select(
+        *FACTORS, F.col("traffic").isNotNull().cast("int").alias("counted"), F.coalesce("traffic", F.lit(0.0)).alias("traffic"), "n", "total", "squares")
+    return fit_cells(cells, FACTORS, ("counted", "traffic"))

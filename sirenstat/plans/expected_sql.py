@@ -804,3 +804,26 @@ ZIP_REPORTS_RUN_SQL = " UNION ALL ".join(
                           ("map_markers", "map_marker_layer")))
 
 BY_QUERY.update({"city_reports": CITY_REPORTS_SQL, "zip_reports_run": ZIP_REPORTS_RUN_SQL})
+
+# -------------------------------------------------- filled ZIPs and revisions
+ZIP_FROM_ALARM_BOX_SQL = f"""WITH {NY_TIMES_CTE},
+r AS (SELECT response_s, fire_box AS box, regexp_replace(trim(borough_desc), '^[0-9]+ - ', '') AS b,
+  nullif(CASE WHEN regexp_full_match(trim(zip_code), '[0-9]{{5}}(-[0-9]{{4}}|\\.0)?') THEN left(trim(zip_code), 5) END, '99999') AS own FROM ny_t),
+z AS (SELECT box, b, own AS z FROM r WHERE box IS NOT NULL AND b IS NOT NULL AND own IS NOT NULL GROUP BY box, b, own
+  QUALIFY row_number() OVER (PARTITION BY box, b ORDER BY count(*) DESC, own) = 1)
+SELECT coalesce(own, z) AS zip_code, count(*) AS incidents, count(*) FILTER (WHERE own IS NULL AND z IS NOT NULL) AS filled,
+  avg(response_s) AS mean_response_s, avg(response_s) FILTER (WHERE own IS NOT NULL) AS own_mean_response_s
+FROM r LEFT JOIN z USING (box, b) GROUP BY ALL"""
+
+MONTHLY_FIGURE_REVISIONS_SQL = f"""WITH {SF_TIMES_CTE},
+l AS (SELECT DISTINCT CAST(date_trunc('month', data_loaded_at) AS DATE) AS load_month FROM sf_fire_calls),
+s AS (SELECT load_month, CAST(date_trunc('month', alarm_ts) AS DATE) AS alarm_month, response_s AS r, handling_s AS h
+  FROM l JOIN sf_t ON date_trunc('month', data_loaded_at) <= load_month
+  QUALIFY row_number() OVER (PARTITION BY load_month, id ORDER BY data_loaded_at DESC, close_dttm DESC NULLS LAST,
+    alarm_dttm DESC NULLS LAST, arrival_dttm DESC NULLS LAST) = 1),
+f AS (SELECT alarm_month, load_month, count(*) AS incidents, avg(r) FILTER (WHERE r > 0 AND h > 0) AS mean_response_s,
+  avg(h) FILTER (WHERE r > 0 AND h > 0) AS mean_handling_s FROM s WHERE alarm_month IS NOT NULL GROUP BY ALL)
+SELECT f.*, f.incidents / e.incidents AS completeness FROM f
+LEFT JOIN f e ON e.alarm_month = f.alarm_month AND e.load_month = (SELECT max(load_month) FROM l)"""
+
+BY_QUERY.update({"ny_zip_from_alarm_box": ZIP_FROM_ALARM_BOX_SQL, "sf_monthly_figure_revisions": MONTHLY_FIGURE_REVISIONS_SQL})

@@ -3,7 +3,7 @@ trim stages, load latency, exposures and the curated latest-version table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
@@ -14,7 +14,7 @@ from sirenstat.operators.dedup import upsert_latest
 from sirenstat.operators.outliers import trim_stages
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.plans.incidents import marked_cube, sf_positive, sf_raw, with_times
-from sirenstat.sources.storage import output_path, source_tag, table_versions
+from sirenstat.sources.storage import checkpointed, output_path, source_tag, table_versions
 from sirenstat.profiles import SAN_FRANCISCO
 from sirenstat.sources.tables import read_raw
 
@@ -135,3 +135,37 @@ def sf_calls_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     latest-version-per-id table for that source and return it."""
     raw = sf_raw(spark, root)
     return merge_into_curated(spark, raw, output_path(spark, "tables", "sf_calls_curated", source_tag(root)), "id", LATEST_ORDER)
+
+
+def sf_monthly_figure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """San Francisco's monthly figures as they stood after each load month, to
+    tell when a month's figures can be trusted.
+
+    A record counts for its latest version loaded so far. So each version adds
+    its figures to its alarm month when it is loaded and takes away those of the
+    version before it; the figures after a load month are running sums of these
+    changes. Only one row per pair of months is carried on."""
+    raw = sf_raw(spark, root)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("data_loaded_at") / 86400).cast("int"))
+    dated = raw.select("id", "data_loaded_at", "close_dttm", "alarm_dttm", "arrival_dttm", F.trunc(utc_day, "month").alias("load_month"))
+    last = F.max(F.struct("data_loaded_at", "close_dttm", "alarm_dttm", "arrival_dttm")).alias("last")
+    versions = with_times(dated.groupBy("id", "load_month").agg(last).select("id", "load_month", "last.*"), SAN_FRANCISCO)
+    timed = (F.col("response_s") > 0) & (F.col("handling_s") > 0)
+    state = F.struct(F.trunc(F.to_date("alarm_ts"), "month").alias("alarm_month"), F.lit(1).alias("incidents"),
+                     *[F.when(timed, c).otherwise(0).cast("bigint").alias(name) for name, c in
+                       (("timed", F.lit(1)), ("response", F.col("response_s")), ("handling", F.col("handling_s")))])
+    by_id = Window.partitionBy("id").orderBy("load_month")
+    versions = versions.select("load_month", state.alias("now"), F.lag(state).over(by_id).alias("before"))
+    sums = ("incidents", "timed", "response", "handling")
+    added = versions.select("load_month", "now.*")
+    removed = versions.where("before is not null").select("load_month", "before.alarm_month", *[(-F.col(f"before.{c}")).alias(c) for c in sums])
+    changes = checkpointed(added.union(removed).where("alarm_month is not null").groupBy("alarm_month", "load_month").agg(*[F.sum(c).alias(c) for c in sums]))
+    months = raw.select(F.trunc(utc_day, "month").alias("load_month")).distinct()
+    started = changes.groupBy("alarm_month").agg(F.min("load_month").alias("first"))
+    every = started.join(F.broadcast(months), F.col("load_month") >= F.col("first")).select("alarm_month", "load_month")
+    so_far = Window.partitionBy("alarm_month").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    figures = every.join(changes, ["alarm_month", "load_month"], "left").select("alarm_month", "load_month", *[F.sum(c).over(so_far).alias(c) for c in sums])
+    final = F.last("incidents").over(Window.partitionBy("alarm_month").orderBy("load_month").rowsBetween(0, Window.unboundedFollowing))
+    return figures.withColumn("final", final).where("incidents > 0").select(
+        "alarm_month", "load_month", "incidents", F.try_divide("response", "timed").alias("mean_response_s"),
+        F.try_divide("handling", "timed").alias("mean_handling_s"), F.try_divide("incidents", "final").alias("completeness"))

@@ -59,17 +59,17 @@ def ny_borough_year_traffic(spark: SparkSession, root: str) -> DataFrame:
     return publish_csv(spark, root, borough_year_traffic(spark, root), "borough_year_traffic")
 
 
-def clean_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct counts into (valid, quarantined).
+def clean_counts(raw: DataFrame, *extra: str) -> tuple[DataFrame, DataFrame]:
+    """Split distinct counts, with ``extra`` columns, into (valid, quarantined).
 
     Quarantined: NULL or negative volume, or time fields that do not form a
     real date and quarter-hour time. Valid rows get the canonical borough
     and the interval start."""
-    df = distinct_counts(raw, "boro", "vol").withColumn("interval_start", interval_start())
+    df = distinct_counts(raw, "boro", "vol", *extra).withColumn("interval_start", interval_start())
     bad = F.col("vol").isNull() | (F.col("vol") < 0) | F.col("interval_start").isNull()
     valid = df.filter(~bad).select(
         "request_id", "segment_id", "direction", "interval_start",
-        canonical_borough("boro").alias("borough"), "vol",
+        canonical_borough("boro").alias("borough"), "vol", *extra,
     )
     quarantined = df.filter(bad).withColumn(
         "reason",

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenstat import profiles
-from sirenstat.functions import normalize_zip
+from sirenstat.functions import normalize_zip, strip_code_prefix
 from sirenstat.operators.aggregates import area_centroid, group_duration_stats, station_counts, summary_of_groups
 from sirenstat.operators.cubes import weighted_mean_stddev
 from sirenstat.operators.filters import min_support_filter, require_complete
@@ -32,9 +32,9 @@ from sirenstat.plans.incidents import (
     trimmed_cube,
     with_times,
 )
-from sirenstat.plans.reports import publish_csv
+from sirenstat.plans.reports import publish_csv, publish_parquet
 from sirenstat.profiles import NEW_YORK, SAN_FRANCISCO
-from sirenstat.sources.tables import read_raw
+from sirenstat.sources.tables import RAW_SCHEMAS, read_raw
 
 PLACEHOLDER_ZIP = "99999"  # ZIP keyed in when the real one is unknown
 
@@ -293,3 +293,27 @@ def sf_zip_response_percentiles(spark: SparkSession, root: str) -> DataFrame:
     rows = sf_positive(sf_raw(spark, root)).filter(F.col("zipcode").isNotNull())
     return grouped_quantiles(rows.withColumnRenamed("zipcode", "zip_code"), ["zip_code"], "response_s",
                              [0.5, 0.9, 0.99], ["p50_s", "p90_s", "p99_s"])
+
+
+def ny_zip_from_alarm_box(spark: SparkSession, root: str) -> DataFrame:
+    """New York incidents per ZIP when those filed without a real ZIP take that
+    of their alarm box, and how response changes with them.
+
+    A box is an alarm box number within a borough, and its ZIP the most frequent
+    real one among its rows (the lowest on ties). All rows are also written with
+    the ZIP taken and whether it is their own, their box's or missing."""
+    own = normalize_zip("zip_code")
+    named = F.when(F.col("fire_box").isNotNull(), strip_code_prefix(F.trim("borough_desc")))
+    rows = _ny_rows(spark, root).withColumns({"own_zip": F.when(own != PLACEHOLDER_ZIP, own), "box_borough": named})
+    box = ["fire_box", "box_borough"]
+    counted = rows.where("own_zip is not null and box_borough is not null").groupBy(*box, "own_zip").agg(F.count(F.lit(1)).alias("rows"))
+    # the most rows, then the lowest ZIP
+    best = counted.groupBy(*box).agg(F.min(F.struct(-F.col("rows"), "own_zip")).alias("best")).select(*box, F.col("best.own_zip").alias("box_zip"))
+    taken = rows.join(best, box, "left").withColumns({
+        "zip_taken": F.coalesce("own_zip", "box_zip"),
+        "zip_source": F.when(F.col("own_zip").isNotNull(), "own").when(F.col("box_zip").isNotNull(), "box").otherwise("missing")})
+    raw = [c for c in RAW_SCHEMAS["ny_fire_incidents"].names if c in taken.columns]
+    table = publish_parquet(spark, root, taken.select(*raw, "response_s", "zip_taken", "zip_source"), "ny_incidents_with_zip")
+    return table.groupBy(F.col("zip_taken").alias("zip_code")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("zip_source") == "box").alias("filled"),
+        F.avg("response_s").alias("mean_response_s"), F.avg(F.when(F.col("zip_source") == "own", F.col("response_s"))).alias("own_mean_response_s"))

@@ -8,11 +8,13 @@ import math
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sirenstat.functions.distributions import f_tail
 from sirenstat.operators.cubes import value_cube
+from sirenstat.operators import regression
 from sirenstat.operators.intervals import with_open_others
 from sirenstat.operators.nearest import with_nearest
 from sirenstat.plans import borough, context, models, quality, refresh, reports_run, traffic
@@ -162,3 +164,27 @@ def test_classifier_finds_a_planted_type(spark, incidents):
     scored = models.critical_alarm_classifier(spark, incidents(rows)).groupBy("actual_critical").agg(F.avg("critical_probability")).collect()
     means = dict(map(tuple, scored))
     assert means[True] > 0.9 and means[False] < 0.1
+
+
+@pytest.mark.parametrize("size", [400, 3, 0])
+def test_least_squares_on_counted_rows(spark, size):
+    rng = random.Random(size)
+    rows = []
+    for _ in range(size):
+        kind, hour, load = rng.choice("abc"), rng.randrange(3), rng.choice([0.0, 1.5, 40.0])
+        rows.append((kind, hour, int(kind == "b"), load, 100.0 + 7 * hour + load + rng.random()))
+    df = spark.createDataFrame(rows, "kind string, hour int, same int, load double, y double")
+    cells = df.groupBy("kind", "hour", "same", "load").agg(F.count("*").alias("n"), F.sum("y").alias("total"), F.sum(F.col("y") ** 2).alias("squares"))
+    found = regression.fit_cells(cells, ["kind", "hour"], ["same", "load"]).collect()
+    kinds, hours = sorted({r[0] for r in rows})[1:], sorted({r[1] for r in rows})[1:]
+    assert [r.term for r in found] == ["intercept", *(f"kind={k}" for k in kinds), *(f"hour={h}" for h in hours), "same", "load"]
+    x = np.array([[1.0, *(r[0] == k for k in kinds), *(r[1] == h for h in hours), r[2], r[3]] for r in rows]).reshape(size, len(found))
+    assert [r.incidents for r in found] == np.count_nonzero(x, axis=0).tolist()
+    rank = lambda columns: np.linalg.matrix_rank(x[:, :columns]) if columns and size else 0
+    kept = [i for i in range(len(found)) if rank(i + 1) > rank(i)]
+    assert [i for i, r in enumerate(found) if r.coefficient_s is not None] == kept
+    if size == 400:
+        y = np.array([r[4] for r in rows])
+        best, rest, *_ = np.linalg.lstsq(x[:, kept], y)
+        errors = np.sqrt(np.diag(np.linalg.inv(x[:, kept].T @ x[:, kept])) * rest[0] / (size - len(kept)))
+        assert np.allclose([found[i].coefficient_s for i in kept], best) and np.allclose([found[i].std_error_s for i in kept], errors)
