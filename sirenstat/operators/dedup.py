@@ -42,11 +42,13 @@ def duplicate_key_report(df: DataFrame, key: str) -> DataFrame:
     (distinct rows, NULL equal to NULL), conflicting, and the sorted names
     of columns taking more than one value (NULL counted as a value).
 
-    Exact copies are collapsed first (group by every column), then each key
+    Repeated keys are found first, from the key column alone, so only their rows
+    are shuffled whole. Exact copies are collapsed (group by every column), then each key
     is summarised with min/max/count per column: a column varies when its
     min and max differ or when it holds both NULL and non-NULL values."""
     cols = [c for c in df.columns if c != key]
-    versions = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
+    versions = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     aggs = [F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("version_count")]
     for i, c in enumerate(cols):
         aggs += [F.min(c).alias(f"__min{i}"), F.max(c).alias(f"__max{i}"), F.count(c).alias(f"__cnt{i}")]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirenstat.operators.cubes import cube_fences
 from sirenstat.operators.quantiles import histogram_quantiles, percentile_disc, value_histogram
 from sirenstat.sources.storage import checkpointed
 
@@ -57,21 +58,16 @@ def sequential_iqr_filter(df: DataFrame, columns: Sequence[str], k: float = 1.5)
 def trim_stages(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                 stage_names: Sequence[str] | None = None) -> DataFrame:
     """One row per stage of a sequential trim: stage, rows_in, q1, q3,
-    lower, upper, rows_out."""
-    stage_names = list(stage_names or columns)
+    lower, upper, rows_out. ``df`` is read once, into row counts per combination
+    of values; all stages work on these."""
+    current = checkpointed(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")))
+    total = lambda cube: F.coalesce(cube.select(F.sum("n")).scalar(), F.lit(0)).cast("bigint")
     rows = []
-    current = df
-    for name, c in zip(stage_names, columns):
-        fences = tukey_fences(current, c, k)
+    for name, c in zip(stage_names or columns, columns):
+        fences = cube_fences(current.where(F.col(c).isNotNull()), c, k)
         survivors = within_fences(current, c, fences)
-        rows.append(
-            fences.select(
-                F.lit(name).alias("stage"),
-                current.select(F.count(F.lit(1))).scalar().alias("rows_in"),
-                "q1", "q3", "lower", "upper",
-                survivors.select(F.count(F.lit(1))).scalar().alias("rows_out"),
-            )
-        )
+        rows.append(fences.select(F.lit(name).alias("stage"), total(current).alias("rows_in"), "q1", "q3", "lower", "upper",
+                                  total(survivors).alias("rows_out")))
         current = survivors
     out = rows[0]
     for r in rows[1:]:

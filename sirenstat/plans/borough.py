@@ -17,6 +17,7 @@ from sirenstat import profiles
 from sirenstat.functions import is_critical_alarm, parse_wallclock, strip_code_prefix
 from sirenstat.operators.aggregates import mean_stddev, pivot_stats, station_counts
 from sirenstat.operators.cubes import (
+    cube_fences,
     cube_quantile,
     moment_sums,
     moments_mean_stddev,
@@ -26,7 +27,7 @@ from sirenstat.operators.cubes import (
 )
 from sirenstat.operators.filters import allowlist_filter
 from sirenstat.operators.joins import left_enrich, period_enrich
-from sirenstat.operators.outliers import iqr_filter, iterative_trim, tukey_fences, within_fences
+from sirenstat.operators.outliers import iqr_filter, iterative_trim, within_fences
 from sirenstat.operators.ranking import top_k_per_group
 from sirenstat.plans.incidents import ny_pretrim, ny_raw
 from sirenstat.plans.reports import publish_csv, publish_parquet
@@ -153,9 +154,9 @@ def ny_borough_reports_run(spark: SparkSession, root: str) -> DataFrame:
 def ny_response_fences(spark: SparkSession, root: str) -> DataFrame:
     """The exact quartiles and Tukey fences of the borough study's trim,
     with the number of responses kept."""
-    pre = ny_pretrim(ny_raw(spark, root))
-    fences = tukey_fences(pre, "response_s", profiles.TUKEY_K)
-    kept = within_fences(pre, "response_s", fences).select(F.count(F.lit(1))).scalar()
+    counts = checkpointed(value_cube(ny_pretrim(ny_raw(spark, root)), [], "response_s"))
+    fences = cube_fences(counts, "response_s", profiles.TUKEY_K)
+    kept = within_fences(counts, "response_s", fences).select(F.sum("n")).scalar()
     return fences.select(
         "n", "q1", "q3", "iqr", "lower", "upper", F.coalesce(kept, F.lit(0)).cast("bigint").alias("kept")
     )

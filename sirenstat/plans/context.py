@@ -16,7 +16,7 @@ from sirenstat.operators.outliers import within_fences
 from sirenstat.operators.quantiles import percentile_disc
 from sirenstat.operators.regression import fit_cells
 from sirenstat.plans.incidents import ny_pretrim, ny_raw, sf_raw, trimmed_cube, with_times
-from sirenstat.plans.traffic import clean_counts, traffic_raw
+from sirenstat.plans.traffic import checked_counts, clean_counts, traffic_raw
 from sirenstat.sources.storage import checkpointed
 
 
@@ -55,7 +55,7 @@ def ny_response_by_traffic_level(spark: SparkSession, root: str, light: float =
     """New York response in hours of light, usual and heavy traffic of the same
     borough, over the cleaned, trimmed incidents; hours without counts are a
     level of their own."""
-    ratio = hourly_traffic_ratio(clean_counts(traffic_raw(spark, root))[0])
+    ratio = hourly_traffic_ratio(clean_counts(checked_counts(traffic_raw(spark, root))))
     level = (F.when(F.col("ratio") < light, "light").when(F.col("ratio") > heavy, "heavy").when(F.col("ratio").isNotNull(), "usual")
              .otherwise("not counted"))
     rows = ny_pretrim(ny_raw(spark, root)).select("borough", F.date_trunc("hour", "alarm_ts").cast("timestamp_ntz").alias("hour"), "response_s")
@@ -108,7 +108,7 @@ def ny_response_factors(spark: SparkSession, root: str) -> DataFrame:
     Incidents are first counted per combination of factors, so the fit sees a
     table that stays small however many incidents there are."""
     street = lambda c: F.upper(F.trim(c)).alias("street")
-    counts = clean_counts(traffic_raw(spark, root), "street")[0]
+    counts = clean_counts(checked_counts(traffic_raw(spark, root), "street"), "street")
     traffic = counts.groupBy("borough", street("street")).agg(F.avg("vol").alias("traffic"))
     rows = ny_pretrim(ny_raw(spark, root)).select("borough", "alarm_group", F.hour("alarm_ts").alias("hour"), street("street_highway"), "response_s")
     rows = within_fences(rows, "response_s", cube_fences(checkpointed(value_cube(rows, [], "response_s")), "response_s", profiles.TUKEY_K))

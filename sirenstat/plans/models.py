@@ -28,6 +28,7 @@ from sirenstat.operators.cubes import trim_cube, value_cube
 from sirenstat.plans.incidents import ny_clean, ny_pretrim, ny_raw, sf_positive, sf_raw
 from sirenstat.profiles import NY_TIME_PATTERN, TUKEY_K
 from sirenstat.sources.storage import checkpointed, output_path, source_tag
+from sirenstat.sources.tables import read_raw
 
 TRAIN_LAST_YEAR = 2021
 
@@ -157,21 +158,27 @@ def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def sf_station_site_clusters(spark: SparkSession, root: str, k: int = 10, seed: int = 7) -> DataFrame:
     """k-means of located San Francisco incidents (positive durations); one
-    row per cluster with its centre, incident count and mean response."""
+    row per cluster with its centre, incident count and mean response, beside the
+    stations listed in the ZIPs that have most of their incidents in it."""
     df = sf_positive(sf_raw(spark, root)).filter(
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
         & (F.col("longitude") != 0.0) & (F.col("latitude") != 0.0)
-    ).select("longitude", "latitude", "response_s")
+    ).select("longitude", "latitude", "response_s", F.col("zipcode").alias("zip"))
     vec = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     model.write().overwrite().save(output_path(spark, "models", "sf_site_clusters", source_tag(root)))
     assigned = model.transform(vec)
-    return assigned.groupBy("cluster").agg(
+    clusters = assigned.groupBy("cluster").agg(
         F.avg("longitude").alias("center_longitude"),
         F.avg("latitude").alias("center_latitude"),
         F.count(F.lit(1)).alias("incidents"),
         F.avg("response_s").alias("mean_response_s"),
     )
+    areas = assigned.where("zip is not null").groupBy("zip", "cluster").agg(F.count(F.lit(1)).alias("n")).groupBy("zip").agg(
+        F.max_by("cluster", F.struct("n", "cluster")).alias("cluster"))
+    listed = read_raw(spark, root, "sf_fire_stations").select(F.col("zipcode").cast("string").alias("zip"), "fire_station")
+    stations = listed.join(areas, "zip").groupBy("cluster").agg(F.array_sort(F.collect_set("fire_station")).alias("stations"))
+    return clusters.join(stations, "cluster", "left").withColumn("stations", F.coalesce("stations", F.array().cast("array<bigint>")))
 
 
 def borough_incident_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sirenstat import profiles
 from sirenstat.functions import parse_wallclock
 from sirenstat.operators.aggregates import mean_stddev
-from sirenstat.operators.cubes import cube_quantile, weighted_mean_stddev
+from sirenstat.operators.cubes import cube_quantile, value_cube, weighted_mean_stddev
 from sirenstat.operators.dedup import upsert_latest
 from sirenstat.operators.outliers import trim_stages
 from sirenstat.operators.quantiles import percentile_disc
@@ -92,13 +92,12 @@ def sf_load_latency_report(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("alarm_ts").isNotNull())
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("data_loaded_at") / 86400).cast("int"))
     df = with_load_lag(df).select(F.trunc(utc_day, "month").alias("load_month"), "lag_s")
-    return df.groupBy("load_month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        percentile_disc("lag_s", 0.5).cast("bigint").alias("p50_lag_s"),
-        percentile_disc("lag_s", 0.99).cast("bigint").alias("p99_lag_s"),
-        F.max("lag_s").alias("max_lag_s"),
-        F.count_if(F.col("lag_s") > LATE_LOAD_S).alias("late_rows"),
-    )
+    counts = checkpointed(value_cube(df, ["load_month"], "lag_s"))
+    stats = counts.groupBy("load_month").agg(F.sum("n").alias("rows"), F.max("lag_s").alias("max_lag_s"),
+                                             F.sum(F.when(F.col("lag_s") > LATE_LOAD_S, F.col("n")).otherwise(0)).alias("late_rows"))
+    for p, name in ((0.5, "p50_lag_s"), (0.99, "p99_lag_s")):
+        stats = stats.join(cube_quantile(counts, ["load_month"], "lag_s", p, name), "load_month")
+    return stats.select("load_month", "rows", "p50_lag_s", "p99_lag_s", "max_lag_s", "late_rows")
 
 
 def sf_multi_exposure_incidents(spark: SparkSession, root: str) -> DataFrame:

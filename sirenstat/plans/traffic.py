@@ -59,33 +59,31 @@ def ny_borough_year_traffic(spark: SparkSession, root: str) -> DataFrame:
     return publish_csv(spark, root, borough_year_traffic(spark, root), "borough_year_traffic")
 
 
-def clean_counts(raw: DataFrame, *extra: str) -> tuple[DataFrame, DataFrame]:
-    """Split distinct counts, with ``extra`` columns, into (valid, quarantined).
+CLEAN = "clean"
 
-    Quarantined: NULL or negative volume, or time fields that do not form a
-    real date and quarter-hour time. Valid rows get the canonical borough
-    and the interval start."""
+
+def checked_counts(raw: DataFrame, *extra: str) -> DataFrame:
+    """Distinct counts, with ``extra`` columns, their interval start and
+    ``status``: 'clean', or why the count is set aside. That is for a NULL or
+    negative volume, or time fields that do not form a real date and
+    quarter-hour time."""
     df = distinct_counts(raw, "boro", "vol", *extra).withColumn("interval_start", interval_start())
-    bad = F.col("vol").isNull() | (F.col("vol") < 0) | F.col("interval_start").isNull()
-    valid = df.filter(~bad).select(
-        "request_id", "segment_id", "direction", "interval_start",
-        canonical_borough("boro").alias("borough"), "vol", *extra,
-    )
-    quarantined = df.filter(bad).withColumn(
-        "reason",
-        F.when(F.col("vol").isNull(), "missing_volume")
-        .when(F.col("vol") < 0, "negative_volume")
-        .otherwise("invalid_time"),
-    )
-    return valid, quarantined
+    return df.withColumn("status", F.when(F.col("vol").isNull(), "missing_volume").when(F.col("vol") < 0, "negative_volume")
+                         .when(F.col("interval_start").isNull(), "invalid_time").otherwise(CLEAN))
+
+
+def clean_counts(checked: DataFrame, *extra: str) -> DataFrame:
+    """The clean rows of ``checked_counts``, with the canonical borough."""
+    return checked.where(F.col("status") == CLEAN).select(
+        "request_id", "segment_id", "direction", "interval_start", canonical_borough("boro").alias("borough"), "vol", *extra)
 
 
 def traffic_counts_clean_load(spark: SparkSession, root: str) -> DataFrame:
-    """Validated traffic load: writes the clean table and the quarantine
-    table, returns the clean table."""
-    valid, quarantined = clean_counts(traffic_raw(spark, root))
-    publish_parquet(spark, root, quarantined, "traffic_counts_quarantine")
-    return publish_parquet(spark, root, valid, "traffic_counts_clean")
+    """Validated traffic load: reads the counts once and writes one table
+    partitioned by ``status``, the faulty ones beside the clean ones. Returns
+    the clean counts."""
+    checked = checked_counts(traffic_raw(spark, root))
+    return clean_counts(publish_parquet(spark, root, checked, "traffic_counts_checked", partition_by=["status"]))
 
 
 def _normalised(raw: DataFrame) -> DataFrame:

@@ -104,6 +104,8 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 def test_clusters_and_forecast_shapes(spark, sf001):
     clusters = models.sf_station_site_clusters(spark, sf001, k=5).collect()
     assert 1 <= len(clusters) <= 5 and all(c.incidents > 0 for c in clusters)
+    placed = [station for c in clusters for station in c.stations]
+    assert placed and len(placed) == len(set(placed))  # a station's ZIP belongs to one cluster
     forecast = models.borough_incident_forecast(spark, sf001)
     per_borough = {r.borough: r["count"] for r in forecast.groupBy("borough").count().collect()}
     assert set(per_borough) == {"Bronx", "Brooklyn", "Manhattan", "Queens", "Staten Island"}
