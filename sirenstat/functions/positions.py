@@ -20,3 +20,10 @@ def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column)
     half = lambda x, y: F.sin(F.radians(y - x) / 2)
     chord = half(lat_a, lat_b) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b) ** 2
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def earth_axes(longitude: str = "longitude", latitude: str = "latitude") -> list[Column]:
+    """The position as kilometres along three axes from the earth's centre. No
+    axis differs by more than the distance of two positions."""
+    lon, lat = F.radians(F.col(longitude)), F.radians(F.col(latitude))
+    return [EARTH_RADIUS_KM * part for part in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]

@@ -827,3 +827,14 @@ SELECT f.*, f.incidents / e.incidents AS completeness FROM f
 LEFT JOIN f e ON e.alarm_month = f.alarm_month AND e.load_month = (SELECT max(load_month) FROM l)"""
 
 BY_QUERY.update({"ny_zip_from_alarm_box": ZIP_FROM_ALARM_BOX_SQL, "sf_monthly_figure_revisions": MONTHLY_FIGURE_REVISIONS_SQL})
+
+SAME_EVENT_CALLS_SQL = f"""WITH RECURSIVE {SF_TIMES_CTE},
+p AS (SELECT DISTINCT id, incident_number, alarm_ts, longitude, latitude, {_usable('t')} AND alarm_ts IS NOT NULL AS placed FROM sf_t t),
+l AS (SELECT DISTINCT a.id AS x, b.id AS y FROM p a JOIN p b ON a.incident_number = b.incident_number
+  UNION SELECT a.id, b.id FROM p a JOIN p b ON b.alarm_ts BETWEEN a.alarm_ts - INTERVAL 900 SECOND AND a.alarm_ts + INTERVAL 900 SECOND
+    WHERE a.placed AND b.placed AND {_km('a', 'b')} <= 0.3),
+r AS (SELECT DISTINCT id, id AS other FROM p UNION SELECT r.id, l.y FROM r JOIN l ON l.x = r.other)
+SELECT r.id, min(other) AS event_id, count(DISTINCT other) AS event_records, count(DISTINCT incident_number) AS event_incidents
+FROM r JOIN p ON p.id = r.other GROUP BY r.id"""
+
+BY_QUERY["sf_same_event_calls"] = SAME_EVENT_CALLS_SQL

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from sirenstat.functions.distributions import f_tail
 from sirenstat.operators.cubes import value_cube
-from sirenstat.operators import regression
+from sirenstat.operators import components, regression
 from sirenstat.operators.intervals import with_open_others
 from sirenstat.operators.nearest import with_nearest
-from sirenstat.plans import borough, context, models, quality, refresh, reports_run, traffic
+from sirenstat.plans import borough, context, events, models, quality, refresh, reports_run, traffic
 from sirenstat.sources.city_csv import PUBLISHED_COLUMNS, csv_path
 from sirenstat.sources.csv import write_csv
 from sirenstat.sources.storage import output_path, source_tag
@@ -188,3 +188,19 @@ def test_least_squares_on_counted_rows(spark, size):
         best, rest, *_ = np.linalg.lstsq(x[:, kept], y)
         errors = np.sqrt(np.diag(np.linalg.inv(x[:, kept].T @ x[:, kept])) * rest[0] / (size - len(kept)))
         assert np.allclose([found[i].coefficient_s for i in kept], best) and np.allclose([found[i].std_error_s for i in kept], errors)
+
+
+def test_links_nearby_connect_like_all_pairs(spark):
+    rng = random.Random(8)
+    spots = [(-122.4 + rng.uniform(0, 0.02), 37.75 + rng.uniform(0, 0.02)) for _ in range(60)]
+    rows = [(i, rng.randrange(20000), *rng.choice(spots)) for i in range(300)] + [(i, rng.randrange(4000), *spots[0]) for i in range(300, 400)]
+    group = list(range(len(rows)))
+    for i, second, *at in rows:
+        for j, second_b, *at_b in rows[:i]:
+            if abs(second - second_b) <= 900 and km(at, at_b) <= 0.3 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame(rows, "id long, second long, longitude double, latitude double")
+    links = events.links_nearby(df, 900, 0.3)
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert [found.get(i, i) for i in range(len(rows))] == group and len(set(group)) > 20

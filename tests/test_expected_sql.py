@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from sirenstat.plans import borough, context, cross_city, quality, reports_run, sf_reports, stations, traffic, zips
+from sirenstat.plans import borough, context, cross_city, events, quality, reports_run, sf_reports, stations, traffic, zips
 from sirenstat.plans.expected_sql import BY_QUERY
 from sirenstat.streaming import jobs
 from tests.compare import assert_same_bag, duckdb_rows
 
-MODULES = (borough, traffic, zips, cross_city, quality, sf_reports, jobs, context, stations, reports_run)
+MODULES = (borough, traffic, zips, cross_city, quality, sf_reports, jobs, context, stations, reports_run, events)
 
 
 def _report(name):
