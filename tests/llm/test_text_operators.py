@@ -264,6 +264,18 @@ def test_frequent_ids_count_in_similarity():
     assert sum(len(x) > 1 for x in kinds.values()) <= 1
 
 
+def test_bm25_scores_equal_the_formula():
+    rng = np.random.default_rng(6)
+    docs = [rng.integers(0, 60, rng.integers(1, 80)).astype(np.uint32) for _ in range(50)]
+    index = packing.BM25Index(docs)
+    mean = np.mean([len(d) for d in docs])
+    found = {t: sum(t in d for d in docs) for t in range(60)}
+    for i in range(0, 50, 7):
+        want = [sum(math.log1p((50 - found[t] + 0.5) / (found[t] + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * len(d) / mean))
+                    for t in set(docs[i].tolist()) for n in [np.count_nonzero(d == t)] if n) for d in docs]
+        assert np.allclose(index.scores(i), want, rtol=1e-4)
+
+
 def test_secrets(spark, docs, nothing):
     # Invented credentials.
     texts = [f"{prose(i, 20)} password=ab12cd34ef{i}x {prose(i + 1, 20)}" for i in range(40)]
