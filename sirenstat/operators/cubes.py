@@ -63,11 +63,11 @@ def trim_cube(cube: DataFrame, value: str, k: float = 1.5) -> DataFrame:
 def mark_sequential_trim(cube: DataFrame, values: Sequence[str], k: float = 1.5) -> DataFrame:
     """Add ``kept`` to a cube of several values: whether a cell survives Tukey
     trims of one value after the other, each with the survivors' quartiles. The
-    cube is read once per value, so it should be checkpointed."""
+    cube is read once per value to find two numbers, so it should be checkpointed."""
     kept = F.lit(True)
     for value in values:
-        fences = cube_fences(cube.where(kept), value, k)
-        kept = kept & F.col(value).between(fences.select("lower").scalar(), fences.select("upper").scalar())
+        fences = cube_fences(cube.where(kept), value, k).first()
+        kept = kept & F.col(value).between(fences["lower"], fences["upper"])
     return cube.withColumn("kept", F.coalesce(kept, F.lit(False)))
 
 
