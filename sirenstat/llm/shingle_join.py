@@ -19,18 +19,25 @@ threshold. The join is exact and never compares all pairs:
    Either comparison is made only if the sets share as many keys as a link
    of their sizes implies.
 4. Two sets x and y compared with the same representative r are not compared
-   with each other for what they have from r. If they link and share nothing
-   that r lacks, their intersection is within ``x & r`` and their union holds
-   y and ``x - r``, so ``|y| <= |x & r| / t - |x - r|``, and the same the other
-   way round. Few sets meet these bounds; the rest are found by the shingles
-   that they share and r lacks.
-
+   with each other for what they have from r. With Dx and Dy as their symmetric
+   differences from r, ``x ^ y = Dx ^ Dy``. If x does not link with r, a link of
+   x and y implies (triangle inequality) that Dx and Dy overlap, and at least by
+   ``(|Dx| + |Dy| - most) / 2``, where ``most`` is what linked sets of their
+   sizes differ in. So the few differences are the join keys, each set leaves
+   out the commonest ones up to that overlap, and they also settle whether the
+   two link. Sets with little from r link only if they share shingles that it
+   lacks; those are their keys.
 5. Linked sets share more keys than one: a twelfth of the smaller set's size
    more. So before step 3 compares sets of different components, each set
    leaves out that many of its keys, those that most sets have. What is shared
    and left out is at most what the set with more keys left out has lost, so a
    key remains in common. A passage in thousands of documents that are
    otherwise different is thereby no key for most of them.
+6. Where many sets still meet under a key (``BUSY_KEY``), the key is left out, and
+   the sets that have it are joined on their shingles themselves. Linked sets
+   share at least ``t`` of either's shingles, so each keeps only its rarest,
+   ``1 - t`` of them and one more, and a shared passage shorter than that
+   brings no two sets together.
 
 So a group of thousands of near copies costs about as many comparisons as it
 has members, linked or not, while no link between different components is
@@ -57,6 +64,9 @@ MEMBER_BITS = 24
 LED_SHARE = 0.1
 #: Linked sets share one key and one more for so many shingles of the smaller.
 SHINGLES_PER_SPARE = 12
+#: Pairs that may meet under one key before its sets are joined on shingles. The
+#: result does not depend on it.
+BUSY_KEY = 200
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -213,48 +223,67 @@ def _chosen_sets(width: int, bits: np.ndarray):
     return run
 
 
-COMPARED = "a long, b long, linked boolean, size long, kept long, bound long, added array<long>"
+COMPARED = "a long, b long, linked boolean, lead_size long, size long, kept long, added array<long>, missing array<long>"
 
 
 def _compared(threshold: float):
     """For each pair (a, b) with both sets' shingles: whether they link, the
-    size of b, how many shingles it has from a, the largest set that b can link
-    with by those alone, and its other shingles."""
+    sizes of a and b, how many shingles b has from a and which others. If most
+    of b is from a, also which ones of a it lacks."""
     share = round(threshold * 100)
 
-    def unpack(value: bytes) -> np.ndarray:
-        wide = np.zeros((len(value) // 6, 8), dtype=np.uint8)
-        wide[:, :6] = np.frombuffer(value, dtype=np.uint8).reshape(-1, 6)
-        return wide.view(np.uint64).ravel()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, size, kept, bound, added = [], [], [], [], []
+            linked, counts, added, missing = [], [], [], []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = unpack(x.as_py()), unpack(y.as_py())
+                x, y = _unpack(x.as_py()), _unpack(y.as_py())
                 more = np.setdiff1d(y, x, assume_unique=True)
                 both = len(y) - len(more)
                 linked.append(100 * both >= share * (len(x) + len(more)))
-                size.append(len(y))
-                kept.append(both)
-                bound.append(100 * both // share - len(more))
+                counts.append((len(x), len(y), both))
                 added.append(more.view(np.int64))
+                close = 100 * both >= share * len(y)
+                missing.append((np.setdiff1d(x, y, assume_unique=True) if close else x[:0]).view(np.int64))
+            numbers = np.array(counts, dtype=np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), *[pa.array(c, pa.int64()) for c in (size, kept, bound)],
-                 pa.array(added, pa.list_(pa.int64()))], ["a", "b", "linked", "size", "kept", "bound", "added"])
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), *[pa.array(c) for c in numbers.T],
+                 pa.array(added, pa.list_(pa.int64())), pa.array(missing, pa.list_(pa.int64()))],
+                ["a", "b", "linked", "lead_size", "size", "kept", "added", "missing"])
     return run
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Compare the candidate pairs (a, b) of set ids, see :func:`_compared`."""
-    members = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id")))
-    sets = (texts.mapInArrow(_chosen_sets(width, _bitmap(members)), "set_id long, shingles binary")
+def _unpack(value: bytes) -> np.ndarray:
+    wide = np.zeros((len(value) // 6, 8), dtype=np.uint8)
+    wide[:, :6] = np.frombuffer(value, dtype=np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).ravel()
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The shingles of the sets named by ``ids`` (and of a few others)."""
+    return (texts.mapInArrow(_chosen_sets(width, _bitmap(ids)), "set_id long, shingles binary")
             .groupBy("set_id").agg(F.min("shingles").alias("shingles")))
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare the candidate pairs (a, b) of set ids, see :func:`_compared`."""
     return (pairs.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .select("a", "b", "of_a", "of_b").mapInArrow(_compared(threshold), COMPARED))
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, 500):
+            part = batch.slice(low, 500)
+            sets = [_unpack(value.as_py()).view(np.int64) for value in part.column(1)]
+            row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), part.column(0).take(pa.array(row))], ["key", "set_id"])
+
+
 def _spare(size: Column, threshold: float) -> Column:
     """Keys that a set can leave out and still share one with any it links with."""
     return F.floor(F.ceil(size * threshold - 1e-9) / SHINGLES_PER_SPARE)
@@ -293,28 +322,48 @@ def _sides(rows: DataFrame, *columns: str) -> list[DataFrame]:
     return [rows.select(columns[0], *[F.col(c).alias(f"{c}_{side}") for c in columns[1:]]) for side in "ab"]
 
 
-def _pairs_by_key(rows: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets with different labels under the same key that could link.
-
-    Under each key, the sets compared with its most frequent representative
-    (``own``) meet each other only within the bounds of their sizes."""
-    most = (rows.where("rep is not null").groupBy("key", "rep").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
-            .groupBy("key").agg(F.max(F.struct("n", "rep", "smallest")).alias("top")))
-    head = F.col("set_id") == F.col("top.rep")
-    rows = (rows.join(most, "key", "left")
-            .withColumn("own", F.coalesce(head | (F.col("rep") == F.col("top.rep")), F.lit(False)))
-            .withColumn("linked", head | F.col("linked"))
-            .withColumn("bound", F.when(head, F.floor(F.col("size") / threshold + 1e-9)).otherwise(F.col("bound")))
-            .withColumn("open", F.col("own") & ~F.col("linked") & (F.col("bound") >= F.col("top.smallest"))))
-    one, two = _sides(rows, "key", "set_id", "size", "least", "label", "own", "linked", "bound", "open")
-    others = one.where("not own_a").join(two, "key").where("label_a <> label_b and (own_b or label_a < label_b)")
-    within = (one.where("open_a").join(two.where("own_b and (open_b or linked_b)"), "key")
-              .where("label_a <> label_b and size_b <= bound_a and size_a <= bound_b and (linked_b or label_a < label_b)"))
+def _with_own(rows: DataFrame) -> DataFrame:
+    """Mark under each key the sets compared with its most frequent
+    representative, and that one: ``own``. They need not meet each other."""
+    most = (rows.where("rep is not null").groupBy("key", "rep").agg(F.count("*").alias("n"))
+            .groupBy("key").agg(F.max_by("rep", F.struct("n", "rep")).alias("top")))
+    return (rows.join(most, "key", "left")
+            .withColumn("own", F.coalesce((F.col("set_id") == F.col("top")) | (F.col("rep") == F.col("top")), F.lit(False))).drop("top"))
+
+
+def _busy_keys(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("key").agg((F.count("*") * F.count_if(~F.col("own"))).alias("met"))
+            .where(F.col("met") > BUSY_KEY).select("key"))
+
+
+def _met(rows: DataFrame, threshold: float) -> DataFrame:
+    """One row for each key that two sets (a, b) of different labels share, if
+    their sizes allow a link and they were compared neither with each other
+    nor with the same representative."""
+    one, two = _sides(rows, "key", "set_id", "size", "least", "label", "rep", "own")
+    known = F.coalesce(F.expr("rep_a = rep_b"), F.lit(False)) | F.coalesce(F.expr("rep_a = set_id_b"), F.lit(False)) | F.coalesce(F.expr("rep_b = set_id_a"), F.lit(False))
+    met = (one.where("not own_a").join(two, "key").where("label_a <> label_b and (own_b or label_a < label_b)").where(~known)
+           .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9))
     side = [F.struct(F.col(f"set_id_{s}").alias("id"), F.col(f"size_{s}").alias("size"), F.col(f"least_{s}").alias("least")) for s in "ab"]
-    met = others.union(within).select(F.least(*side).alias("x"), F.greatest(*side).alias("y"))
-    return _enough(met.select(F.col("x.id").alias("a"), F.col("x.size").alias("size_a"), F.col("x.least").alias("least_a"),
-                              F.col("y.id").alias("b"), F.col("y.size").alias("size_b"), F.col("y.least").alias("least_b")), threshold,
-                   _spare(F.greatest("size_a", "size_b"), threshold)).select("a", "b")
+    met = met.select(F.least(*side).alias("x"), F.greatest(*side).alias("y"))
+    return met.select(F.col("x.id").alias("a"), F.col("x.size").alias("size_a"), F.col("x.least").alias("least_a"),
+                      F.col("y.id").alias("b"), F.col("y.size").alias("size_b"), F.col("y.least").alias("least_b"))
+
+
+def _pairs_by_key(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets with different labels under the same key that could link."""
+    return _enough(_met(rows, threshold), threshold, _spare(F.greatest("size_a", "size_b"), threshold)).select("a", "b")
+
+
+def _pairs_by_shingle(busy: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of the ``busy`` sets (set_id, size, label, rep) that share one of
+    the rarest shingles of both."""
+    rows = sets.join(busy.select("set_id"), "set_id", "left_semi").select("set_id", "shingles").mapInArrow(_each_shingle, "key long, set_id long").join(busy, "set_id")
+    held = (rows.groupBy("key").agg(F.count("*").alias("held"), F.min("label").alias("low"), F.max("label").alias("high"))
+            .where("low <> high").select("key", "held"))
+    placed = rows.join(held, "key").withColumn("place", F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("held"), "key")))
+    rarest = placed.where(F.col("place") >= threshold * F.col("size") - 1e-6).withColumn("least", F.lit(0))
+    return _met(_with_own(rarest), threshold).select("a", "b").distinct()
 
 
 def _pairs_of_scant(rows: DataFrame, threshold: float) -> DataFrame:
@@ -326,23 +375,54 @@ def _pairs_of_scant(rows: DataFrame, threshold: float) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
-def _pairs_by_addition(near: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets with different labels and the same representative that
-    share shingles it lacks, and enough of them for a link."""
-    rows = (near.join(labels, near.b == labels.node, "left")
-            .select(F.explode("added").alias("shingle"), F.col("a").alias("rep"), F.col("b").alias("set_id"), "size", "kept",
-                    F.coalesce("component", "b").alias("label"))
-            .withColumn("key", F.xxhash64("rep", "shingle")))
-    mixed = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-    one, two = _sides(rows.join(mixed, "key"), "key", "set_id", "size", "kept", "label")
+def _labelled(near: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Sets compared with their representative, with their labels and whether
+    most of them is from it (``close``)."""
+    return (near.join(labels, near.b == labels.node, "left")
+            .select(F.col("a").alias("rep"), F.col("b").alias("set_id"), "linked", "lead_size", "size", "kept", "added", "missing",
+                    F.coalesce("component", "b").alias("label"),
+                    (100 * F.col("kept") >= round(threshold * 100) * F.col("size")).alias("close")))
+
+
+def _pairs_by_addition(compared: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets with different labels and the same representative, not both
+    close to it, that share enough shingles it lacks for a link."""
+    rows = compared.select(F.explode("added").alias("shingle"), "rep", "set_id", "size", "kept", "label", "close").withColumn("key", F.xxhash64("rep", "shingle"))
+    mixed = (rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("close").alias("all_close"))
+             .where("low <> high and not all_close").select("key"))
+    one, two = _sides(rows.join(mixed, "key"), "key", "set_id", "size", "kept", "label", "close")
     total = F.col("size_a") + F.col("size_b")
-    return (one.join(two, "key").where("label_a < label_b")
+    return (one.where("not close_a").join(two, "key").where("label_a <> label_b and (close_b or label_a < label_b)")
             .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
             .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "size_a", "size_b", "kept_a", "kept_b").agg(F.count("*").alias("more"))
             .where(F.col("more") + F.least("kept_a", "kept_b") >= total * (threshold / (1 + threshold)) - 1e-6)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
+def _links_by_difference(compared: DataFrame, threshold: float) -> DataFrame:
+    """Links between sets with different labels that are close to the same
+    representative, found and settled by their differences from it."""
+    part = (1 - threshold) / (1 + threshold)
+    close = compared.where("close").withColumn("apart", F.size("added") + F.size("missing"))
+    rows = (close.select(F.explode(F.concat("added", "missing")).alias("shingle"), "rep", "set_id", "linked", "lead_size", "size", "apart", "label")
+            .withColumn("key", F.xxhash64("rep", "shingle")))
+    mixed = (rows.groupBy("key").agg(F.count("*").alias("held"), F.min("label").alias("low"), F.max("label").alias("high"), F.min("linked").alias("all_linked"))
+             .where("low <> high and not all_linked").select("key", "held"))
+    placed = rows.join(mixed, "key").withColumn("place", F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("held"), "key")))
+    one, two = _sides(placed, "key", "set_id", "size", "apart", "label", "linked", "place", "lead_size")
+    # of the differences that two sets share, the rarest has the others behind it in both
+    overlap = (F.col("apart_a") + F.col("apart_b") - part * (F.col("size_a") + F.col("size_b"))) / 2 - 1e-6
+    pairs = (one.where("not linked_a")
+             .join(two.where(F.col("place_b") >= (F.col("apart_b") + part * (F.col("lead_size_b") - F.col("size_b"))) / 2 - 1e-6), "key")
+             .where("label_a <> label_b").where(F.least("place_a", "place_b") >= overlap)
+             .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+    one, two = (close.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "apart", "added", "missing")]) for s in "ab")
+    shared = F.size(F.array_intersect("added_a", "added_b")) + F.size(F.array_intersect("missing_a", "missing_b"))
+    total = F.col("size_a") + F.col("size_b")
+    both = (total - F.col("apart_a") - F.col("apart_b") + 2 * shared) / 2
+    return pairs.join(one, "a").join(two, "b").where(100 * both >= round(threshold * 100) * (total - both)).select("a", "b")
+
+
 def shingle_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents connected by shingle similarity of ``threshold`` or more.
 
@@ -371,19 +451,25 @@ def shingle_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
                .where(F.col("common") >= LED_SHARE * F.col("least")).select("a", "b", "common"))
         chosen = scratch.save(_representatives(scratch.save(led)))
         near = chosen.select(F.explode(F.array_distinct(F.array("closest", "hub"))).alias("a"), "b")
-        near = scratch.save(_compare(near, texts, width, threshold))
+        near = scratch.save(_compare(near, _sets_of(_members(near), texts, width), threshold))
         links = near.where("linked").select("a", "b")
         groups = scratch.save(connected_components(links))
         labelled = (shared.join(groups, shared.set_id == groups.node, "left")
                     .select("key", "set_id", "size", "least", "scant", F.coalesce("component", "set_id").alias("label")))
         mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
         near = near.join(chosen.select(F.col("hub").alias("a"), "b"), ["a", "b"])
-        met = near.select(F.col("b").alias("set_id"), F.col("a").alias("rep"), "linked", "bound")
+        met = near.select(F.col("b").alias("set_id"), F.col("a").alias("rep"))
         left = scratch.save(labelled.join(mixed, "key").drop("low", "high"))
-        fewer = scratch.save(_without_frequent(left, threshold).join(met, "set_id", "left"))
-        pairs = scratch.save(_pairs_by_key(fewer, threshold).union(_pairs_of_scant(left, threshold))
-                             .union(_pairs_by_addition(near, groups, threshold)).distinct())
-        more = scratch.save(_compare(pairs, texts, width, threshold).where("linked").select("a", "b"))
+        fewer = scratch.save(_with_own(_without_frequent(left, threshold).join(met, "set_id", "left")))
+        busy_keys = scratch.save(_busy_keys(fewer))
+        busy = scratch.save(fewer.join(busy_keys, "key", "left_semi").select("set_id", "size", "label", "rep").distinct())
+        compared = _labelled(near, groups, threshold)
+        pairs = scratch.save(_pairs_by_key(fewer.join(busy_keys, "key", "left_anti"), threshold)
+                             .union(_pairs_of_scant(left, threshold)).union(_pairs_by_addition(compared, threshold)))
+        sets = scratch.save(_sets_of(_members(pairs).union(busy.select("set_id")), texts, width))
+        pairs = scratch.save(pairs.union(_pairs_by_shingle(busy, sets, threshold)).distinct())
+        more = scratch.save(_compare(pairs, sets, threshold).where("linked").select("a", "b")
+                            .union(_links_by_difference(compared, threshold)))
         groups = connected_components(links.union(more))
         joined = (described.join(groups, described.set_id == groups.node, "left")
                   .select("doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("group_id")))

@@ -76,6 +76,30 @@ def test_near_duplicates_equal_all_pairs(spark, docs, nothing):
     assert shingle_join.shingle_groups(nothing).count() == 0
 
 
+def test_near_duplicates_below_shared_passages_and_hubs(spark, monkeypatch):
+    """Groups around one text whose outer members link only with each other, and
+    texts that share a long passage, compared on shingles from the first pair on."""
+    monkeypatch.setattr(shingle_join, "BUSY_KEY", 3)
+    rng, base, passage = random.Random(8), prose(60, 150).split(), prose(61, 70)
+    texts = [" ".join(base)]
+    for i in range(70):
+        words, places = list(base), random.Random(i // 2).sample(range(150), 2 + i % 7)
+        for at in places:
+            words[at] = f"edit{rng.randrange(5)}"
+        texts.append(" ".join(words))
+    texts += [prose(300 + i // 2, 40 + 5 * (i % 5)) + " " + passage + " " + prose(400 + i // 3, 12) for i in range(70)]
+    sets = [shingles(t) for t in texts]
+    least = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 80 * len(one | sets[j]) and least[i] != least[j]:
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+    got = shingle_join.shingle_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(least))
+    assert 5 < len(set(least)) < len(texts) - 5
+
+
 def test_linked_sets_share_spare_keys():
     rng = np.random.default_rng(3)
     scant = 0
