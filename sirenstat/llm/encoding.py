@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from sirenstat.llm.text import SPACE, TextBlock, blocks
+from sirenstat.llm.text import SPACE, TextBlock, blocks, release_memory
 
 KNOWN_WORDS = 1 << 20
 
@@ -141,7 +141,8 @@ _encoders: dict[int, Encoder] = {}
 
 
 def encoder(spec: str) -> Encoder:
-    """The worker process's encoder for a tokenizer, kept between tasks."""
+    """The worker process's encoder for a tokenizer, kept until the task ends: an
+    idle worker's memory is missing elsewhere on its machine."""
     key = hash(spec)
     if key not in _encoders:
         _encoders.clear()
@@ -149,6 +150,12 @@ def encoder(spec: str) -> Encoder:
     return _encoders[key]
 
 
+def release_encoder() -> None:
+    """Forget the encoder at the end of a task."""
+    _encoders.clear()
+    release_memory()
+
+
 def encode_column(column: pa.Array, spec: str, end_id: int):
     """Each row's ids with the end id appended."""
     coder = encoder(spec)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenstat.llm.encoding import encode_column, read_spec
+from sirenstat.llm.encoding import encode_column, read_spec, release_encoder
 from sirenstat.llm.scratch import Scratch
 from sirenstat.llm.text import blocks, release_memory, shingle_hashes
 from sirenstat.sources.storage import checkpointed
@@ -180,6 +180,7 @@ def _pack(spec: str, end_id: int, window: int):
                     packed = shard()
                     yield packed
                     sequence, names, docs, size = packed.column(5)[-1].as_py() + 1, [], [], 0
+        release_encoder()
         if docs:
             yield shard()
     return run

@@ -85,8 +85,11 @@ class TextBlock:
 
 
 def release_memory() -> None:
-    """Return freed memory to the machine. Python workers live on between tasks
-    and would otherwise keep the most that any of them needed."""
+    """Return freed memory to the machine, with tables made for a very long
+    text. Python workers live on between tasks and would otherwise keep the most
+    that any of them needed."""
+    if len(_powers[0]) > 2 * BLOCK_BYTES:
+        _powers[:] = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim is not None:
