@@ -217,6 +217,27 @@ def test_text_scores(docs, nothing):
     assert {r.n_known for r in suffix_tree.score_texts(docs, nothing).collect()} == {0}
 
 
+def test_text_scores_know_the_order_of_words(spark):
+    rng = random.Random(8)
+    pairs = [("red", "fox"), ("old", "owl"), ("big", "elk"), ("shy", "eel")]
+    texts = [" ".join(w for _ in range(30) for w in rng.choice(pairs)) for _ in range(200)]
+    # after "x" and "y" comes "z" in one half and "w" in the other, which only the word before tells
+    texts += [" ".join(rng.choice(["one x z", "two x w"]) for _ in range(20)) for _ in range(200)]
+    asked = ["red fox old owl", "fox red owl old", "one x z", "one x w", "two x w", "two x z"]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(list(enumerate(asked)), training.schema), training).collect()}
+    assert score[0] > score[1] + 3
+    assert score[2] > score[3] + 1 and score[4] > score[5] + 1
+
+
+def test_text_scores_follow_the_shares_of_next_words(spark):
+    training = spark.createDataFrame([(i, f"a {'bbbccd'[i % 6]}") for i in range(600)], "doc_id long, text string")
+    asked = spark.createDataFrame(list(enumerate(["a b", "a c", "a d", "a a", "b a", "a", ""])), training.schema)
+    chance = {r.doc_id: 10**r.score for r in suffix_tree.score_texts(asked, training).collect()}
+    assert all(math.isclose(chance[i], share, rel_tol=0.05) for i, share in enumerate([1 / 2, 1 / 3, 1 / 6]))
+    assert sum(chance.values()) <= 1
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     return os.environ["TOKENIZER_DIR"]
