@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -67,16 +67,34 @@ RESPONSE_FEATURE_SETS = (
 RESPONSE_REG_PARAMS = (0.01, 1.0, 10.0)
 
 
-def _linear_pipeline(features, reg: float) -> Pipeline:
+def response_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rows counted per combination of ``features``, with the sum and the squares
+    of their response. Least squares and its errors need no more of them."""
+    return rows.groupBy(*features).agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares"))
+
+
+def fit_response(cells: DataFrame, features: Sequence[str], reg: float) -> PipelineModel:
+    """Linear regression of the mean response of each cell, weighted by its
+    rows. The L2 strength is scaled to what it would be on single rows, as Spark
+    takes it relative to the spread of outcome and features."""
+    rows, uneven, total, squares, between = cells.agg(
+        F.sum("n"), F.sum(F.col("n").cast("double") ** 2), F.sum("total"), F.sum("squares"), F.sum(F.col("total") ** 2 / F.col("n"))).first()
+    middle = total**2 / rows
+    freedom = rows - uneven / rows  # of the cells, as Spark counts it
+    if rows > 1 and freedom > 0 and squares > middle:
+        row_spread, cell_spread = ((squares - middle) / (rows - 1)) ** 0.5, (max(between - middle, 0.0) / freedom) ** 0.5
+        reg *= cell_spread / row_spread * freedom / (rows - 1)
     return Pipeline(stages=[
         _hashed(features),
-        LinearRegression(featuresCol="features", labelCol="actual_s", predictionCol="predicted_s",
+        LinearRegression(featuresCol="features", labelCol="mean_s", weightCol="n", predictionCol="predicted_s",
                          regParam=reg, elasticNetParam=0.0, maxIter=50, solver="l-bfgs"),
-    ])
+    ]).fit(cells.withColumn("mean_s", F.col("total") / F.col("n")))
 
 
-def _rmse(scored: DataFrame, label: str, prediction: str) -> float:
-    return scored.select(F.sqrt(F.avg((F.col(label) - F.col(prediction)) ** 2))).first()[0]
+def response_error(scored: DataFrame) -> float:
+    """Root-mean-square error over all rows that the scored cells count."""
+    p = F.col("predicted_s")
+    return scored.select(F.sqrt(F.sum(F.col("squares") - 2 * p * F.col("total") + F.col("n") * p * p) / F.sum("n"))).first()[0]
 
 
 def response_time_model(spark: SparkSession, root: str) -> DataFrame:
@@ -86,19 +104,22 @@ def response_time_model(spark: SparkSession, root: str) -> DataFrame:
     Model selection is by time: every candidate (feature set x L2 strength)
     is fitted on 2013-2019 and scored on 2020-2021; the best one is refitted
     on 2013-2021, saved, and scores every 2022-2023 row of the clean
-    population."""
+    population. The rows to learn from are read once and counted per combination
+    of features, of which there are only so many however many the incidents."""
     feats = response_features(ny_clean(ny_raw(spark, root)))
-    train = checkpointed(feats.filter(F.col("year") <= TRAIN_LAST_YEAR))
-    fit_part = train.filter(F.col("year") < VALID_FIRST_YEAR)
-    valid_part = train.filter(F.col("year") >= VALID_FIRST_YEAR)
+    y = F.col("actual_s").cast("double")
+    single = feats.filter(F.col("year") <= TRAIN_LAST_YEAR).select(
+        "*", F.lit(1).alias("n"), y.alias("total"), (y * y).alias("squares"), (F.col("year") < VALID_FIRST_YEAR).alias("early"))
+    train = checkpointed(response_cells(single, ["early", *dict.fromkeys(c for names in RESPONSE_FEATURE_SETS for c in names)]))
     best = None
     for features in RESPONSE_FEATURE_SETS:
+        fit_part = checkpointed(response_cells(train.filter("early"), features))
+        valid_part = checkpointed(response_cells(train.filter("not early"), features))
         for reg in RESPONSE_REG_PARAMS:
-            model = _linear_pipeline(features, reg).fit(fit_part)
-            err = _rmse(model.transform(valid_part), "actual_s", "predicted_s")
+            err = response_error(fit_response(fit_part, features, reg).transform(valid_part))
             if best is None or err < best[0]:
                 best = (err, features, reg)
-    model = _linear_pipeline(best[1], best[2]).fit(train)
+    model = fit_response(checkpointed(response_cells(train, best[1])), best[1], best[2])
     model.write().overwrite().save(output_path(spark, "models", "response_time", source_tag(root)))
     test = feats.filter(F.col("year") > TRAIN_LAST_YEAR)
     return model.transform(test).select(
@@ -112,14 +133,15 @@ CLASSIFIER_REG_PARAMS = (0.001, 0.01, 0.1, 1.0)
 def _logistic_pipeline(features, reg: float) -> Pipeline:
     return Pipeline(stages=[
         _hashed(features),
-        LogisticRegression(featuresCol="features", labelCol="critical", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="critical", weightCol="n", regParam=reg, maxIter=50),
     ])
 
 
 def _log_loss(scored: DataFrame) -> float:
+    """Mean loss over all rows that the scored cells count."""
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
     y = F.col("critical")
-    return scored.select(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
+    return scored.select(F.sum(-(y * F.log(p) + (1 - y) * F.log(1 - p)) * F.col("n")) / F.sum("n")).first()[0]
 
 
 def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +163,7 @@ def critical_alarm_classifier(spark: SparkSession, root: str) -> DataFrame:
         F.hour(alarm).cast("string").alias("hour"),
     ).filter(F.col("year").isNotNull())
     cats = ["incident_type", "borough", "zip", "hour"]
-    train = checkpointed(df.filter(F.col("year") <= TRAIN_LAST_YEAR))
+    train = checkpointed(df.filter(F.col("year") <= TRAIN_LAST_YEAR).groupBy("year", "critical", *cats).agg(F.count(F.lit(1)).alias("n")))
     fit_part = train.filter(F.col("year") < VALID_FIRST_YEAR)
     valid_part = train.filter(F.col("year") >= VALID_FIRST_YEAR)
     best = min(((_log_loss(_logistic_pipeline(cats, reg).fit(fit_part).transform(valid_part)), reg)

@@ -35,6 +35,21 @@ def test_response_model_beats_cell_mean_baseline(spark, sf001):
     assert model <= base
 
 
+def test_response_model_learns_the_same_from_counted_rows(spark):
+    rows = spark.range(4000).select(
+        F.concat(F.lit("b"), F.col("id") % 3).alias("borough"), F.concat(F.lit("h"), F.pmod(F.xxhash64("id"), F.lit(7))).alias("hour"), F.lit(1).alias("n"),
+        (200.0 + 30 * (F.col("id") % 3) + F.pmod(F.xxhash64("id"), F.lit(7)) * 5 + F.pmod(F.hash("id"), F.lit(100))).alias("total"))
+    rows = rows.withColumn("squares", F.col("total") ** 2).cache()
+    features = ["borough", "hour"]
+    cells = models.response_cells(rows, features)
+    assert cells.count() == 21
+    for reg in (0.01, 10.0):
+        one, all_ = models.fit_response(cells, features, reg), models.fit_response(rows, features, reg)
+        assert math.isclose(models.response_error(one.transform(cells)), models.response_error(all_.transform(rows)), rel_tol=1e-6)
+        predicted = [{(r.borough, r.hour): r.predicted_s for r in m.transform(cells).collect()} for m in (one, all_)]
+        assert all(math.isclose(p, predicted[1][k], rel_tol=1e-4) for k, p in predicted[0].items())
+
+
 def test_stratified_sample_counts_and_membership(spark, sf001):
     sample = borough.stratified_incident_sample(spark, sf001)
     clean = ny_clean(ny_raw(spark, sf001))
