@@ -100,6 +100,32 @@ def test_near_duplicates_below_shared_passages_and_hubs(spark, monkeypatch):
     assert 5 < len(set(least)) < len(texts) - 5
 
 
+def test_sets_write_only_shingles_that_join(spark):
+    """A passage in 200 sets with a rest of their own joins none of them; two
+    linked sets among them still share a shingle."""
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 1 << 48, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([passage, rng.integers(0, 1 << 48, 60, dtype=np.uint64)])) for _ in range(200)]
+    sets.append(np.unique(np.concatenate([sets[0][:-8], rng.integers(0, 1 << 48, 8, dtype=np.uint64)])))
+    packed = [(i, bytearray(x.view(np.uint8).reshape(-1, 8)[:, :6].tobytes())) for i, x in enumerate(sets)]
+    table = spark.createDataFrame(packed, "set_id long, shingles binary")
+    rows = shingle_join._rarest(table, table, 0.8).collect()
+    own = [{row.key for row in rows if row.set_id == i} for i in (0, 200)]
+    assert own[0] & own[1]
+    assert len(rows) <= sum(map(len, own)) + 10
+
+
+def test_additions_of_many_sets_join_only_what_may_link(spark):
+    """300 sets have the same 20 shingles that their representative lacks, too
+    few for a link; two of them share 80 more. Only those two are a pair."""
+    rows = [(0, i, 100, 10, [*range(20), *range(1000 * i, 1000 * i + 70)], i, False) for i in range(1, 301)]
+    rows += [(0, i, 110, 10, [*range(20), *range(900, 980)], i, False) for i in (501, 502)]
+    compared = spark.createDataFrame(rows, "rep long, set_id long, size long, kept long, added array<long>, label long, close boolean")
+    assert {row.set_id for row in shingle_join._late_additions(compared, 0.8).collect()} == {501, 502}
+    pairs = shingle_join._pairs_by_addition(compared, 0.8)
+    assert [tuple(row) for row in pairs.collect()] == [(501, 502)]
+
+
 def test_linked_sets_share_spare_keys():
     rng = np.random.default_rng(3)
     scant = 0
