@@ -335,6 +335,17 @@ def test_frequent_ids_count_in_similarity():
     assert sum(len(x) > 1 for x in kinds.values()) <= 1
 
 
+def test_best_neighbours_come_first_without_a_full_sort(monkeypatch):
+    rng = np.random.default_rng(8)
+    near, score = np.sort(rng.permutation(9000)[:5000]), rng.integers(0, 300, 5000) / 7
+    assert list(packing.best_first(near, score)) == near[np.argsort(-score, kind="stable")].tolist()
+    assert list(packing.best_first(near[:0], score[:0])) == []
+    sizes, sort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda x, **how: sizes.append(len(x)) or sort(x, **how))
+    next(packing.best_first(near, score))
+    assert max(sizes) < 100
+
+
 def test_bm25_scores_equal_the_formula():
     rng = np.random.default_rng(6)
     docs = [rng.integers(0, 60, rng.integers(1, 80)).astype(np.uint32) for _ in range(50)]
