@@ -204,3 +204,11 @@ def test_links_nearby_connect_like_all_pairs(spark):
     links = events.links_nearby(df, 900, 0.3)
     found = {r.node: r.component for r in components.connected_components(links).collect()}
     assert [found.get(i, i) for i in range(len(rows))] == group and len(set(group)) > 20
+
+
+def test_components_join_without_a_broadcast(spark):
+    links = spark.range(40).select((F.col("id") + F.expr("if(id % 10 = 9, 0, 1)")).alias("a"), F.col("id").alias("b"))
+    plan = components._star(links, F.col("b") < F.col("a"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert {node: lowest for node, lowest in found.items() if node != lowest} == {i: i - i % 10 for i in range(40) if i % 10}
